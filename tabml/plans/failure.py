@@ -9,7 +9,6 @@ labelled rows before the split.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from tabml.operators import classification as clf
 from tabml.operators import metrics, prepare, profile, split, vocab
 from tabml.operators.encode import features_array, vector_indexer
+from tabml.operators.layout import cache_for_training
 from tabml.session import new_path, path_exists
 from tabml.sources import reading_export, sinks
 from tabml.sources.tables import READING_COLUMNS, READING_FIELDS, reading_lines, unit_readings
@@ -119,9 +119,8 @@ class TunedFailureModel:
         self.encoding = clf.fit_failure_encoding(table)
         sided = split.keyed_split(table, KEY, TRAIN_FRACTION)
         encoded = split.assign_folds(self.encoding.model.transform(sided), KEY, FOLDS)
-        train = (encoded.where(F.col("side") == "train")
-                 .select(clf.LABEL_INDEX, "features", "fold")
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+        train = cache_for_training(encoded.where(F.col("side") == "train")
+                                   .select(KEY, clf.LABEL_INDEX, "features", "fold"), KEY)
         try:
             self.cv_model = clf.cross_validate(train, "fold", FOLDS, parallelism=parallelism)
         finally:
@@ -170,7 +169,7 @@ def failure_forest_vector_indexed(spark: SparkSession, data_dir: str) -> DataFra
     sided = split.keyed_split(table, KEY, TRAIN_FRACTION)
     rf = clf.forest_classifier("indexed_features", max_bins=VECTOR_MAX_CATEGORIES, num_trees=100,
                                max_depth=5)
-    encoded = enc.model.transform(sided).persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = cache_for_training(enc.model.transform(sided), KEY)
     try:
         # Category maps cover every labelled row, like the vocabularies; only the forest sees the split.
         slots = vector_indexer("features", "indexed_features", VECTOR_MAX_CATEGORIES).fit(encoded)

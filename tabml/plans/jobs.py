@@ -8,7 +8,6 @@ before the split, and every model is compared by the relative error (see
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabml.operators import metrics, prepare, profile, regression, split, text, vocab
 from tabml.operators.encode import encode_frame, encoder_stages, features_array, index_col
+from tabml.operators.layout import cache_for_training
 from tabml.session import new_path
 from tabml.sources import job_export, sinks
 from tabml.sources.tables import JOB_CATEGORIES, JOB_COLUMNS, JOB_NUMERICS, job_lines, job_records
@@ -187,7 +187,7 @@ def score_open_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = prepare.usable_jobs(records.withColumn("_any", F.lit(1)), "_any",
                                      JOB_CATEGORIES, JOB_NUMERICS).drop("_any")
     labels = _job_labels(candidates)
-    train = candidates.where(F.col(LABEL).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    train = cache_for_training(candidates.where(F.col(LABEL).isNotNull()), KEY)
     try:
         model = _fit_forest_pipeline(train, labels)
     finally:
@@ -201,7 +201,7 @@ def save_and_reload_job_model(spark: SparkSession, data_dir: str, path: str | No
     usable = usable_job_rows(spark, data_dir)
     labels = _job_labels(usable)
     train, test = split.train_test(usable, KEY, TRAIN_FRACTION)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = cache_for_training(train, KEY)
     try:
         model = _fit_forest_pipeline(train, labels)
     finally:
@@ -224,7 +224,7 @@ def job_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     enc = encode_frame(usable, labels, JOB_CATEGORIES, JOB_NUMERICS, ["index", "one_hot"])
     encoded = split.keyed_split(enc, KEY, TRAIN_FRACTION).select(
         KEY, F.col(LABEL).cast("double").alias("y"), "side", "f_index", "f_one_hot", *JOB_NUMERICS)
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = cache_for_training(encoded, KEY)
     try:
         train = encoded.where(F.col("side") == "train")
         test = encoded.where(F.col("side") == "test")
@@ -373,7 +373,7 @@ def _export_encoded(spark: SparkSession, data_dir: str, encodings: list[str]) ->
 def tool_days_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export to hold-out error (divided by the prediction) of a 10-tree forest on indexed c1-c5 and x1-x4."""
     encoded, arity = _export_encoded(spark, data_dir, ["index"])
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = cache_for_training(encoded, KEY)
     try:
         train = encoded.where(F.col("side") == "train")
         test = encoded.where(F.col("side") == "test")
@@ -391,7 +391,7 @@ def tool_days_encoding_comparison(spark: SparkSession, data_dir: str) -> DataFra
     spread = job_export_cardinality(spark, data_dir).collect()
     distinct = {r["column_name"]: r["distinct_values"] for r in spread}
     encoded, arity = _export_encoded(spark, data_dir, ["index", "one_hot"])
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = cache_for_training(encoded, KEY)
     rows = []
     try:
         train = encoded.where(F.col("side") == "train")
