@@ -137,6 +137,13 @@ class TunedFailureModel:
         return self.score(split.keyed_split(self.table, KEY, TRAIN_FRACTION))
 
 
+def save_failure_model(spark: SparkSession, data_dir: str, path: str) -> TunedFailureModel:
+    """Tune the classifier on the readings table and save its fitted stages to ``path``."""
+    tuned = TunedFailureModel(failure_training_table(spark, data_dir))
+    sinks.save_model(tuned.model, path)
+    return tuned
+
+
 def failure_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     tuned = TunedFailureModel(failure_training_table(spark, data_dir))
     return clf.candidate_table(tuned.cv_model, spark)

@@ -52,29 +52,29 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return body.join(headers, on="value", how="left_anti")
 
 
-def csv_fields(lines: DataFrame, fields=READING_FIELDS) -> DataFrame:
-    """Data lines with their CSV fields as text (struct ``f``) and their field count ``n_fields``."""
+def parse_fields(data: DataFrame, fields=READING_FIELDS) -> DataFrame:
+    """Data lines with their CSV fields as text (struct ``f``) and their field count ``n_fields``.
+
+    Row-local, so it runs the same on a batch or a stream of lines.
+    """
     text = F.from_csv(F.col("value"), _text_schema(fields), _CSV_OPTIONS)
     unquoted = F.regexp_replace(F.col("value"), _QUOTED, "")
     n_fields = F.size(F.split(unquoted, ",", -1)).cast("int")
-    return data_lines(lines).select("file_name", "line_no", "value", text.alias("f"),
-                                    n_fields.alias("n_fields"))
+    return data.select("file_name", "line_no", "value", text.alias("f"), n_fields.alias("n_fields"))
 
 
-def load_reading_lines(lines: DataFrame, fields=READING_FIELDS) -> DataFrame:
-    """Typed readings, one per data line, with its file_name and line_no.
+def csv_fields(lines: DataFrame, fields=READING_FIELDS) -> DataFrame:
+    return parse_fields(data_lines(lines), fields)
 
-    Missing trailing fields are NULL, extra fields are ignored, an empty field
-    is NULL and a number that does not parse is NULL; text is kept as written.
-    """
-    parsed = csv_fields(lines, fields)
+
+def typed_readings(parsed: DataFrame, fields=READING_FIELDS) -> DataFrame:
+    """Typed readings from parsed lines: empty or unparsable numbers are NULL, text is kept as written."""
     typed = [_convert(F.col(f"f.`{name}`"), kind).alias(name) for name, kind in fields]
     return parsed.select("file_name", "line_no", *typed)
 
 
-def validate_reading_lines(lines: DataFrame, fields=READING_FIELDS) -> DataFrame:
-    """Quarantine of data lines with missing or extra fields ('field_count') or a bad number ('bad_number')."""
-    parsed = csv_fields(lines, fields)
+def flagged_lines(parsed: DataFrame, fields=READING_FIELDS) -> DataFrame:
+    """Parsed lines with missing or extra fields ('field_count') or a bad number ('bad_number')."""
     bad = F.lit(False)
     for name, kind in fields:
         if kind == "string":
@@ -85,3 +85,17 @@ def validate_reading_lines(lines: DataFrame, fields=READING_FIELDS) -> DataFrame
               .when(bad, F.lit("bad_number")))
     return (parsed.select("file_name", "line_no", reason.alias("reason"), "n_fields")
             .where(F.col("reason").isNotNull()))
+
+
+def load_reading_lines(lines: DataFrame, fields=READING_FIELDS) -> DataFrame:
+    """Typed readings, one per data line, with its file_name and line_no.
+
+    Missing trailing fields are NULL, extra fields are ignored, an empty field
+    is NULL and a number that does not parse is NULL; text is kept as written.
+    """
+    return typed_readings(csv_fields(lines, fields), fields)
+
+
+def validate_reading_lines(lines: DataFrame, fields=READING_FIELDS) -> DataFrame:
+    """Quarantine of data lines with missing or extra fields or a bad number."""
+    return flagged_lines(csv_fields(lines, fields), fields)
