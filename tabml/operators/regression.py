@@ -1,8 +1,9 @@
 """Regression models of a numeric label.
 
-* :func:`least_squares` / :func:`ridge` -- ``pyspark.ml`` ``LinearRegression``
-  with the normal-equation solver: one distributed pass builds ``X'X`` and
-  ``X'y``, the driver solves a k x k system.
+* :func:`least_squares` -- ``pyspark.ml`` ``LinearRegression`` with the
+  normal-equation solver: one distributed pass builds ``X'X`` and ``X'y``, the
+  driver solves a k x k system.
+* :func:`ridge` -- the same normal equations with ``reg`` added to the diagonal.
 * :func:`gradient_descent` -- the fixed-step, no-intercept descent
   ``w -= step / sqrt(t) * X'(Xw - y) / n``.  Every step only needs ``X'X``,
   ``X'y`` and ``n``, so one Spark aggregation replaces hundreds of scans and
@@ -33,11 +34,17 @@ def least_squares(df: DataFrame, features_col: str, label_col: str):
                             solver="normal").fit(df)
 
 
-def ridge(df: DataFrame, features_col: str, label_col: str, reg: float):
-    """No-intercept ridge: minimises (1/2n) sum (w.x - y)^2 + (reg/2) |w|^2 on unscaled features."""
-    return LinearRegression(featuresCol=features_col, labelCol=label_col, fitIntercept=False,
-                            regParam=reg, elasticNetParam=0.0, standardization=False,
-                            solver="normal").fit(df)
+def ridge(df: DataFrame, features: Sequence[str], label: str, reg: float) -> np.ndarray:
+    """No-intercept ridge weights minimising (1/2n) sum (w.x - y)^2 + (reg/2) |w|^2, unscaled.
+
+    Solved from one moments aggregation: ``(X'X/n + reg I) w = X'y/n``.
+    (``LinearRegression`` would scale the penalty by the label's spread.)
+    """
+    m = moments(df, features, label)
+    if m.n == 0:
+        raise ValueError("no training rows")
+    a = m.xtx / m.n + reg * np.eye(len(features))
+    return np.linalg.lstsq(a, m.xty / m.n, rcond=None)[0]
 
 
 @dataclass(frozen=True)

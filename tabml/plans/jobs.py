@@ -148,8 +148,9 @@ def least_squares_job_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_job_model(spark: SparkSession, data_dir: str, reg: float = RIDGE_REG) -> DataFrame:
     """No-intercept ridge weights of tool days on x1-x4 over the training side."""
-    model = regression.ridge(_train_vectors(spark, data_dir), "x", "y", reg)
-    return _weights_frame(spark, model.coefficients.toArray())
+    usable = usable_job_rows(spark, data_dir)
+    train, _ = split.train_test(usable, KEY, TRAIN_FRACTION)
+    return _weights_frame(spark, regression.ridge(train, JOB_NUMERICS, LABEL, reg))
 
 
 def _descent_on_records(spark: SparkSession, data_dir: str) -> regression.DescentResult:
