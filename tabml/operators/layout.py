@@ -25,5 +25,11 @@ def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFr
 
 
 def cache_for_training(df: DataFrame, key: str) -> DataFrame:
-    """Spread and persist a table that training will scan repeatedly (spills to disk if needed)."""
-    return spread(df, key).persist(StorageLevel.MEMORY_AND_DISK)
+    """Spread, persist and fill a table that training will scan repeatedly (spills to disk if needed).
+
+    The cache is filled before training starts: parallel fits (cross-validation
+    runs several at once) would otherwise each compute the same uncached input.
+    """
+    cached = spread(df, key).persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached

@@ -43,24 +43,33 @@ def category_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "column_name", "value", "n_rows", "idx")
 
 
-def vocabulary_labels(vocab: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Labels of each column in index order (vocabulary metadata only reaches the driver)."""
-    rows = (vocab.select("column_name", "value", "idx")
-            .limit(MAX_INDEXER_LABELS + 1).collect())
+def labels_from_counts(counts: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Labels of each column in index order, from ``(column_name, value, n_rows)`` counts.
+
+    The counts are vocabulary metadata (one row per distinct value) and are
+    size-checked before they reach the driver; ordering them there (count
+    descending, then UTF-8 bytes) avoids a distributed sort for a list the
+    indexers hold in memory anyway.
+    """
+    rows = (counts.where(F.col("column_name").isin(*columns))
+            .select("column_name", "value", "n_rows").limit(MAX_INDEXER_LABELS + 1).collect())
     if len(rows) > MAX_INDEXER_LABELS:
         raise ValueError(f"vocabulary has more than {MAX_INDEXER_LABELS} values; "
                          "encode such columns by joining the vocabulary table instead")
-    labels: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
+    grouped: dict[str, list[tuple[int, bytes, str]]] = {c: [] for c in columns}
     for r in rows:
-        if r["column_name"] in labels:
-            labels[r["column_name"]].append((r["idx"], r["value"]))
-    out = {}
-    for c, pairs in labels.items():
-        pairs.sort()
-        if [i for i, _ in pairs] != list(range(len(pairs))):
-            raise ValueError(f"vocabulary of {c} is not numbered 0..k-1")
-        out[c] = [v for _, v in pairs]
-    return out
+        grouped[r["column_name"]].append((-r["n_rows"], r["value"].encode("utf-8"), r["value"]))
+    return {c: [v for _, _, v in sorted(items)] for c, items in grouped.items()}
+
+
+def vocabulary_labels(vocab: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Labels of each column in index order from a vocabulary or count table."""
+    return labels_from_counts(vocab, columns)
+
+
+def fit_labels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Frequency-ordered labels of ``columns`` over all rows of ``df``, in one counting pass."""
+    return labels_from_counts(category_counts(df, columns), columns)
 
 
 def indexer_models(labels: dict[str, list[str]], columns: Sequence[str],

@@ -74,7 +74,7 @@ def numeric_bin_edges(spark: SparkSession, data_dir: str, bins: int = MIN_TREE_B
 
 
 def _job_labels(usable: DataFrame) -> dict[str, list[str]]:
-    return vocab.vocabulary_labels(vocab.category_vocabulary(usable, JOB_CATEGORIES), JOB_CATEGORIES)
+    return vocab.fit_labels(usable, JOB_CATEGORIES)
 
 
 def _encoded_jobs(usable: DataFrame, encoding: str) -> DataFrame:

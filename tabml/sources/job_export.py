@@ -124,7 +124,9 @@ def validate_job_lines(lines: DataFrame, header: str | None = None) -> DataFrame
     when a value at positions 7-12 does not parse.
     """
     header = header_line(lines) if header is None else header
-    fields = F.split("value", ",", -1)
+    # Split once; the optimizer keeps the array rather than re-splitting for every field.
+    split = lines.select("file_name", "line_no", "value", F.split("value", ",", -1).alias("_f"))
+    fields = F.col("_f")
     n = F.size(fields)
     bad = None
     for i in NUMBER_POSITIONS:
@@ -134,7 +136,7 @@ def validate_job_lines(lines: DataFrame, header: str | None = None) -> DataFrame
     reason = (F.when(F.col("value") == F.lit(header), F.lit("header"))
               .when(n != JOB_FIELD_COUNT, F.lit("field_count"))
               .when(bad, F.lit("bad_number")))
-    return (lines.select("file_name", "line_no", reason.alias("reason"), n.cast("int").alias("n_fields"))
+    return (split.select("file_name", "line_no", reason.alias("reason"), n.cast("int").alias("n_fields"))
             .where(F.col("reason").isNotNull()))
 
 

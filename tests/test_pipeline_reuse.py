@@ -70,3 +70,12 @@ def test_frequency_ties_use_binary_order(spark):
     v = vocab.category_vocabulary(spark.createDataFrame(rows, "c string"), ["c"])
     got = [(r["value"], r["idx"]) for r in v.orderBy("idx").collect()]
     assert got == [("a", 0), ("Z", 1), ("z", 2), ("é", 3)]
+
+
+def test_driver_ordering_equals_distributed_ranking(spark, data_root):
+    df = spark.read.parquet(f"{data_root}/odd/job_records.parquet")
+    cols = ["c1", "c2", "c3", "c4", "c5"]
+    ranked = vocab.category_vocabulary(df, cols).collect()
+    by_rank = {c: [r["value"] for r in sorted((r for r in ranked if r["column_name"] == c),
+                                               key=lambda r: r["idx"])] for c in cols}
+    assert vocab.fit_labels(df, cols) == by_rank
