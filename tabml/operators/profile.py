@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import VectorIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabml.operators.ranking import number_within_groups
-
 
 def category_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact distinct values per column, NULL counted as one more value, and whether NULL occurs.
@@ -55,16 +54,17 @@ def quantile_edges(df: DataFrame, columns: Sequence[str], bins: int = 120,
 
 
 def vector_category_map(df: DataFrame, features_col: str, max_categories: int) -> DataFrame:
-    """Slots of an array column with at most ``max_categories`` distinct values, numbered ascending.
+    """Slots of a vector column with at most ``max_categories`` distinct values, numbered ascending.
 
     One row per (slot, value) of a categorical slot: category = position of the
-    value in ascending order from 0.  Distinct pairs are found with one
-    partially aggregated shuffle; slots over the limit are dropped before ranking.
+    value in ascending order from 0.  ``VectorIndexer`` finds the slots: each
+    partition keeps at most ``max_categories + 1`` values per slot and the
+    sets are merged, so continuous slots never shuffle their values.  The
+    result is bounded by slots x ``max_categories`` rows.
     """
-    slots = df.select(F.posexplode(features_col).alias("slot", "value"))
-    pairs = slots.groupBy("slot", "value").agg(F.lit(1).alias("_one")).select("slot", "value")
-    sizes = pairs.groupBy("slot").agg(F.count("*").alias("_k")).where(F.col("_k") <= max_categories)
-    kept = pairs.join(sizes.select("slot"), "slot", "left_semi")
-    numbered = number_within_groups(kept.withColumnRenamed("slot", "column_name"), "column_name",
-                                    [F.col("value").asc()], out="category")
-    return numbered.select(F.col("column_name").cast("int").alias("slot"), "value", "category")
+    model = VectorIndexer(inputCol=features_col, outputCol="_indexed",
+                          maxCategories=max_categories).fit(df.select(features_col))
+    rows = [(int(slot), float(value), i)
+            for slot, values in sorted(model.categoryMaps.items())
+            for i, value in enumerate(sorted(values))]
+    return df.sparkSession.createDataFrame(rows, "slot int, value double, category int")

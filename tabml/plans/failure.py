@@ -89,9 +89,7 @@ def failure_vector_index_map(spark: SparkSession, data_dir: str,
     """Categorical slots of the indexed failure vectors and the numbering of their values."""
     table = failure_training_table(spark, data_dir)
     enc = clf.fit_failure_encoding(table, one_hot=False)
-    out = enc.model.transform(table)
-    return profile.vector_category_map(out.select(features_array("features", out)), "features",
-                                       max_categories)
+    return profile.vector_category_map(enc.model.transform(table), "features", max_categories)
 
 
 def _rule_scored_test(spark: SparkSession, data_dir: str) -> DataFrame:

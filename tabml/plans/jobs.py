@@ -96,7 +96,9 @@ def encode_jobs_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_index_jobs(spark: SparkSession, data_dir: str,
                       max_categories: int = VECTOR_MAX_CATEGORIES) -> DataFrame:
     """Category numbering of the low-cardinality slots of the indexed job vectors."""
-    return profile.vector_category_map(encode_jobs_indexed(spark, data_dir), "features", max_categories)
+    usable = usable_job_rows(spark, data_dir)
+    encoded = encode_frame(usable, _job_labels(usable), JOB_CATEGORIES, JOB_NUMERICS, ["index"])
+    return profile.vector_category_map(encoded, "f_index", max_categories)
 
 
 def export_encoded_jobs_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
