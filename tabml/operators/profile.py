@@ -30,8 +30,13 @@ def value_spread(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count("*").alias("distinct_values"), F.max("count").alias("max_count"))
 
 
-def approx_category_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of non-NULL values, all columns in one pass and no shuffle of values."""
+def approx_category_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ distinct counts of non-NULL values, all columns in one pass and no shuffle of values.
+
+    ``rsd`` 0.02 keeps 4096 registers per column: small counts come out exact
+    (linear counting) and large ones within a few percent, while a smaller
+    ``rsd`` makes each partition's sketch much slower to build and merge.
+    """
     agg = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns])
     return agg.unpivot([], list(columns), "column_name", "approx_distinct").select(
         "column_name", F.col("approx_distinct").cast("bigint"))
