@@ -96,3 +96,18 @@ def failure_class_counts(readings: DataFrame) -> DataFrame:
     labelled = failure_horizon_labels(pre_failure_readings(readings))
     return labelled.groupBy("failure_class").agg(
         F.count("*").alias("n_rows"), F.count_distinct("unit_id").alias("n_units"))
+
+
+def subtract_rows(df: DataFrame, other: DataFrame) -> DataFrame:
+    """Rows of ``df`` that occur nowhere in ``other``; other rows keep all their repeats.
+
+    NULLs compare equal.  ``other`` is reduced to distinct rows first (partial
+    aggregation collapses repeats before the shuffle); unlike
+    ``DataFrame.subtract``, the remaining rows of ``df`` are not deduplicated.
+    """
+    keys = other.select(*df.columns).distinct()
+    cond = None
+    for c in df.columns:
+        e = df[c].eqNullSafe(keys[c])
+        cond = e if cond is None else (cond & e)
+    return df.join(keys, cond, "left_anti")

@@ -212,10 +212,20 @@ def failure_classification_job(spark: SparkSession, data_dir: str, export_path:
 
     Fails before any work if ``export_path`` exists.
     """
+    return classification_job(reading_lines(spark, data_dir), export_path)
+
+
+def classification_job(lines: DataFrame, export_path: str | None = None) -> DataFrame:
+    """Tuned forest predictions for the test side of telemetry CSV lines, exported as CSV and returned.
+
+    ``lines`` is a line table of the exports (see :func:`tabml.sources.lines.read_lines`).
+    Fails before any work if ``export_path`` exists.
+    """
+    spark = lines.sparkSession
     export_path = export_path or new_path(spark, "failure_predictions_csv")
     if path_exists(spark, export_path):
         raise FileExistsError(export_path)
-    loaded = reading_export.load_reading_lines(reading_lines(spark, data_dir)).select(*READING_COLUMNS)
+    loaded = reading_export.load_reading_lines(lines).select(*READING_COLUMNS)
     table = prepare.failure_training_table(loaded)
     tuned = TunedFailureModel(table)
     scored = tuned.scored_with_side().where(F.col("side") == "test")

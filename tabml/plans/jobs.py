@@ -323,9 +323,9 @@ def index_export_with_records_vocab(spark: SparkSession, data_dir: str) -> DataF
                           *[F.col(index_col(c)).cast("int").alias(f"idx_{c}") for c in JOB_CATEGORIES])
 
 
-def _export_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_training_rows(lines: DataFrame) -> DataFrame:
     """Parsed export rows with Tool Days and x1-x4, under the typed table's names."""
-    rows = _export_records(spark, data_dir)
+    rows = job_export.as_job_records(job_export.parse_job_lines(lines), JOB_COLUMNS)
     cond = F.col(LABEL).isNotNull()
     for c in JOB_NUMERICS:
         cond = cond & F.col(c).isNotNull()
@@ -334,16 +334,21 @@ def _export_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_export_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values and the largest value count of c1-c5 in the parsed export's training rows."""
-    return profile.value_spread(_export_training_rows(spark, data_dir), JOB_CATEGORIES)
+    return profile.value_spread(export_training_rows(job_lines(spark, data_dir)), JOB_CATEGORIES)
 
 
 def tool_days_linear_job(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Export to hold-out error of the fixed-step linear model (error divided by the label).
+    """Export to hold-out error of the fixed-step linear model (error divided by the label)."""
+    return linear_job(job_lines(spark, data_dir), quarantine_path)
 
+
+def linear_job(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+    """Hold-out error of the fixed-step, no-intercept linear model of Tool Days on x1-x4.
+
+    ``lines`` is a line table of the export (see :func:`tabml.sources.lines.read_lines`).
     Lines with unparsable values are kept out of training; with
     ``quarantine_path`` they are also written there with their reasons.
     """
-    lines = job_lines(spark, data_dir)
     header = job_export.header_line(lines)
     if quarantine_path:
         job_export.validate_job_lines(lines, header).write.mode("errorifexists").parquet(quarantine_path)
@@ -362,8 +367,8 @@ def tool_days_linear_job(spark: SparkSession, data_dir: str, quarantine_path: st
                       F.lit(result.steps).cast("int").alias("steps"), "relative_error")
 
 
-def _export_encoded(spark: SparkSession, data_dir: str, encodings: list[str]) -> tuple[DataFrame, int]:
-    rows = _export_training_rows(spark, data_dir)
+def _export_encoded(lines: DataFrame, encodings: list[str]) -> tuple[DataFrame, int]:
+    rows = export_training_rows(lines)
     labels = _job_labels(rows)
     arity = max(len(v) for v in labels.values())
     encoded = encode_frame(rows, labels, JOB_CATEGORIES, JOB_NUMERICS, encodings)
@@ -375,7 +380,13 @@ def _export_encoded(spark: SparkSession, data_dir: str, encodings: list[str]) ->
 
 def tool_days_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export to hold-out error (divided by the prediction) of a 10-tree forest on indexed c1-c5 and x1-x4."""
-    encoded, arity = _export_encoded(spark, data_dir, ["index"])
+    return forest_job(job_lines(spark, data_dir))
+
+
+def forest_job(lines: DataFrame) -> DataFrame:
+    """Hold-out error, divided by the prediction, of a regression forest of Tool Days on an export's lines."""
+    spark = lines.sparkSession
+    encoded, arity = _export_encoded(lines, ["index"])
     encoded = cache_for_training(encoded, KEY)
     try:
         train = encoded.where(F.col("side") == "train")
@@ -391,9 +402,15 @@ def tool_days_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tool_days_encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same 3-round booster on one-hot and on indexed c1-c5, one shared split; hold-out errors."""
-    spread = job_export_cardinality(spark, data_dir).collect()
+    return encoding_comparison(job_lines(spark, data_dir))
+
+
+def encoding_comparison(lines: DataFrame) -> DataFrame:
+    """Boosted trees under one-hot and index encodings of an export's lines, with one split."""
+    spark = lines.sparkSession
+    spread = profile.value_spread(export_training_rows(lines), JOB_CATEGORIES).collect()
     distinct = {r["column_name"]: r["distinct_values"] for r in spread}
-    encoded, arity = _export_encoded(spark, data_dir, ["index", "one_hot"])
+    encoded, arity = _export_encoded(lines, ["index", "one_hot"])
     encoded = cache_for_training(encoded, KEY)
     rows = []
     try:
