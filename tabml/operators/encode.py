@@ -116,3 +116,25 @@ def encode_frame(df: DataFrame, labels: dict[str, list[str]], categories: Sequen
         out = VectorAssembler(inputCols=oh_cols + list(numerics), outputCol="f_one_hot").transform(
             ohe.transform(named))
     return out
+
+
+def cap_categorical(df: DataFrame, features_col: str, max_arity: int) -> DataFrame:
+    """Mark categorical slots with more than ``max_arity`` values as continuous in the metadata.
+
+    Tree learners need at least as many bins as a slot has categories, and
+    never use more bins than training rows; a slot with more categories than
+    rows is therefore treated as an ordered number instead.
+    """
+    meta = df.schema[features_col].metadata
+    attr = meta.get("ml_attr", {})
+    attrs = attr.get("attrs", {})
+    nominal = attrs.get("nominal", [])
+    keep = [a for a in nominal if int(a.get("num_vals", len(a.get("vals", [])))) <= max_arity]
+    moved = [{k: v for k, v in a.items() if k in ("idx", "name")} for a in nominal if a not in keep]
+    if not moved:
+        return df
+    new_attrs = dict(attrs, nominal=keep, numeric=attrs.get("numeric", []) + moved)
+    if not keep:
+        new_attrs.pop("nominal")
+    new_meta = dict(meta, ml_attr=dict(attr, attrs=new_attrs))
+    return df.withColumn(features_col, F.col(features_col).alias(features_col, metadata=new_meta))

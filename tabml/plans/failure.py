@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabml.operators import classification as clf
 from tabml.operators import metrics, prepare, profile, split, vocab
-from tabml.operators.encode import features_array, vector_indexer
+from tabml.operators.encode import cap_categorical, features_array, vector_indexer
 from tabml.operators.layout import cache_for_training
 from tabml.session import new_path, path_exists
 from tabml.sources import reading_export, sinks
@@ -178,7 +178,8 @@ def failure_forest_vector_indexed(spark: SparkSession, data_dir: str) -> DataFra
     try:
         # Category maps cover every labelled row, like the vocabularies; only the forest sees the split.
         slots = vector_indexer("features", "indexed_features", VECTOR_MAX_CATEGORIES).fit(encoded)
-        forest = rf.fit(slots.transform(encoded.where(F.col("side") == "train")))
+        train = encoded.where(F.col("side") == "train")
+        forest = rf.fit(cap_categorical(slots.transform(train), "indexed_features", train.count()))
     finally:
         encoded.unpersist()
     model = PipelineModel(stages=list(enc.model.stages) + [slots, forest,

@@ -79,3 +79,17 @@ def test_driver_ordering_equals_distributed_ranking(spark, data_root):
     by_rank = {c: [r["value"] for r in sorted((r for r in ranked if r["column_name"] == c),
                                                key=lambda r: r["idx"])] for c in cols}
     assert vocab.fit_labels(df, cols) == by_rank
+
+
+def test_cap_categorical_moves_wide_slots_to_numeric(spark):
+    from tabml.operators.encode import cap_categorical, categorical_arities
+
+    rows = [(f"v{i % 7}", f"w{i % 2}", float(i)) for i in range(30)]
+    df = spark.createDataFrame(rows, "a string, b string, x double")
+    labels = vocab.fit_labels(df, ["a", "b"])
+    stages = vocab.indexer_models(labels, ["a", "b"], ["ia", "ib"])
+    out = VectorAssembler(inputCols=["ia", "ib", "x"], outputCol="f").transform(PipelineModel(stages=stages).transform(df))
+    assert categorical_arities(out, "f") == {0: 7, 1: 2}
+    capped = cap_categorical(out, "f", 5)
+    assert categorical_arities(capped, "f") == {1: 2}
+    assert capped.collect() == out.collect()
