@@ -12,24 +12,25 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when it has fewer partitions than the cluster has cores.
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Deal ``df``'s rows evenly over as many partitions as the cluster has cores, if it has fewer.
 
-    Hashing a near-unique key balances the partitions and, unlike round-robin,
-    puts every row in the same partition again if a lost partition is recomputed.
+    Round-robin rather than hashing a key: many copies of one key would
+    otherwise all land in one partition.  Spark sorts each input partition
+    before dealing its rows, so a recomputed partition gets the same rows.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, key)
+    return df.repartition(target)
 
 
-def cache_for_training(df: DataFrame, key: str) -> DataFrame:
+def cache_for_training(df: DataFrame) -> DataFrame:
     """Spread, persist and fill a table that training will scan repeatedly (spills to disk if needed).
 
     The cache is filled before training starts: parallel fits (cross-validation
     runs several at once) would otherwise each compute the same uncached input.
     """
-    cached = spread(df, key).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(df).persist(StorageLevel.MEMORY_AND_DISK)
     cached.count()
     return cached

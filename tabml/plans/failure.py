@@ -118,7 +118,7 @@ class TunedFailureModel:
         sided = split.keyed_split(table, KEY, TRAIN_FRACTION)
         encoded = split.assign_folds(self.encoding.model.transform(sided), KEY, FOLDS)
         train = cache_for_training(encoded.where(F.col("side") == "train")
-                                   .select(KEY, clf.LABEL_INDEX, "features", "fold"), KEY)
+                                   .select(KEY, clf.LABEL_INDEX, "features", "fold"))
         try:
             self.cv_model = clf.cross_validate(train, "fold", FOLDS, parallelism=parallelism)
         finally:
@@ -174,7 +174,7 @@ def failure_forest_vector_indexed(spark: SparkSession, data_dir: str) -> DataFra
     sided = split.keyed_split(table, KEY, TRAIN_FRACTION)
     rf = clf.forest_classifier("indexed_features", max_bins=VECTOR_MAX_CATEGORIES, num_trees=100,
                                max_depth=5)
-    encoded = cache_for_training(enc.model.transform(sided), KEY)
+    encoded = cache_for_training(enc.model.transform(sided))
     try:
         # Category maps cover every labelled row, like the vocabularies; only the forest sees the split.
         slots = vector_indexer("features", "indexed_features", VECTOR_MAX_CATEGORIES).fit(encoded)

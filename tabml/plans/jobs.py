@@ -190,7 +190,7 @@ def score_open_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = prepare.usable_jobs(records.withColumn("_any", F.lit(1)), "_any",
                                      JOB_CATEGORIES, JOB_NUMERICS).drop("_any")
     labels = _job_labels(candidates)
-    train = cache_for_training(candidates.where(F.col(LABEL).isNotNull()), KEY)
+    train = cache_for_training(candidates.where(F.col(LABEL).isNotNull()))
     try:
         model = _fit_forest_pipeline(train, labels)
     finally:
@@ -204,7 +204,7 @@ def save_and_reload_job_model(spark: SparkSession, data_dir: str, path: str | No
     usable = usable_job_rows(spark, data_dir)
     labels = _job_labels(usable)
     train, test = split.train_test(usable, KEY, TRAIN_FRACTION)
-    train = cache_for_training(train, KEY)
+    train = cache_for_training(train)
     try:
         model = _fit_forest_pipeline(train, labels)
     finally:
@@ -227,7 +227,7 @@ def job_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     enc = encode_frame(usable, labels, JOB_CATEGORIES, JOB_NUMERICS, ["index", "one_hot"])
     encoded = split.keyed_split(enc, KEY, TRAIN_FRACTION).select(
         KEY, F.col(LABEL).cast("double").alias("y"), "side", "f_index", "f_one_hot", *JOB_NUMERICS)
-    encoded = cache_for_training(encoded, KEY)
+    encoded = cache_for_training(encoded)
     try:
         train = encoded.where(F.col("side") == "train")
         test = encoded.where(F.col("side") == "test")
@@ -387,7 +387,7 @@ def forest_job(lines: DataFrame) -> DataFrame:
     """Hold-out error, divided by the prediction, of a regression forest of Tool Days on an export's lines."""
     spark = lines.sparkSession
     encoded, arity = _export_encoded(lines, ["index"])
-    encoded = cache_for_training(encoded, KEY)
+    encoded = cache_for_training(encoded)
     try:
         train = encoded.where(F.col("side") == "train")
         test = encoded.where(F.col("side") == "test")
@@ -411,7 +411,7 @@ def encoding_comparison(lines: DataFrame) -> DataFrame:
     spread = profile.value_spread(export_training_rows(lines), JOB_CATEGORIES).collect()
     distinct = {r["column_name"]: r["distinct_values"] for r in spread}
     encoded, arity = _export_encoded(lines, ["index", "one_hot"])
-    encoded = cache_for_training(encoded, KEY)
+    encoded = cache_for_training(encoded)
     rows = []
     try:
         train = encoded.where(F.col("side") == "train")
