@@ -367,8 +367,8 @@ def linear_job(lines: DataFrame, quarantine_path: str | None = None) -> DataFram
                       F.lit(result.steps).cast("int").alias("steps"), "relative_error")
 
 
-def _export_encoded(lines: DataFrame, encodings: list[str]) -> tuple[DataFrame, int]:
-    rows = export_training_rows(lines)
+def _export_encoded(rows: DataFrame, encodings: list[str]) -> tuple[DataFrame, int]:
+    """Encoded, split export rows and the largest arity; vocabularies cover all rows before the split."""
     labels = _job_labels(rows)
     arity = max(len(v) for v in labels.values())
     encoded = encode_frame(rows, labels, JOB_CATEGORIES, JOB_NUMERICS, encodings)
@@ -386,16 +386,17 @@ def tool_days_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_job(lines: DataFrame) -> DataFrame:
     """Hold-out error, divided by the prediction, of a regression forest of Tool Days on an export's lines."""
     spark = lines.sparkSession
-    encoded, arity = _export_encoded(lines, ["index"])
-    encoded = cache_for_training(encoded)
+    # Parsed once and kept: the vocabularies, the forest and the evaluation all read it.
+    rows = cache_for_training(export_training_rows(lines))
     try:
+        encoded, arity = _export_encoded(rows, ["index"])
         train = encoded.where(F.col("side") == "train")
         test = encoded.where(F.col("side") == "test")
         model = regression.forest("f_index", "y", max(MIN_TREE_BINS, arity), seed=SEED).fit(train)
         n_train = train.count()
         err = metrics.relative_error(model.transform(test), "y", "prediction", "prediction").first()
     finally:
-        encoded.unpersist()
+        rows.unpersist()
     return spark.createDataFrame([(n_train, err["n_test"], err["relative_error"])],
                                  "n_train bigint, n_test bigint, relative_error double")
 
@@ -408,12 +409,12 @@ def tool_days_encoding_comparison(spark: SparkSession, data_dir: str) -> DataFra
 def encoding_comparison(lines: DataFrame) -> DataFrame:
     """Boosted trees under one-hot and index encodings of an export's lines, with one split."""
     spark = lines.sparkSession
-    spread = profile.value_spread(export_training_rows(lines), JOB_CATEGORIES).collect()
-    distinct = {r["column_name"]: r["distinct_values"] for r in spread}
-    encoded, arity = _export_encoded(lines, ["index", "one_hot"])
-    encoded = cache_for_training(encoded)
+    parsed = cache_for_training(export_training_rows(lines))
     rows = []
     try:
+        spread = profile.value_spread(parsed, JOB_CATEGORIES).collect()
+        distinct = {r["column_name"]: r["distinct_values"] for r in spread}
+        encoded, arity = _export_encoded(parsed, ["index", "one_hot"])
         train = encoded.where(F.col("side") == "train")
         test = encoded.where(F.col("side") == "test")
         n_train = train.count()
@@ -427,6 +428,6 @@ def encoding_comparison(lines: DataFrame) -> DataFrame:
             err = metrics.relative_error(model.transform(test), "y", "prediction", "prediction").first()
             rows.append((name, n_features, n_train, err["n_test"], err["relative_error"]))
     finally:
-        encoded.unpersist()
+        parsed.unpersist()
     return spark.createDataFrame(rows, "encoding string, n_features int, n_train bigint, "
                                        "n_test bigint, relative_error double")
