@@ -325,11 +325,8 @@ def index_export_with_records_vocab(spark: SparkSession, data_dir: str) -> DataF
 
 def export_training_rows(lines: DataFrame) -> DataFrame:
     """Parsed export rows with Tool Days and x1-x4, under the typed table's names."""
-    rows = job_export.as_job_records(job_export.parse_job_lines(lines), JOB_COLUMNS)
-    cond = F.col(LABEL).isNotNull()
-    for c in JOB_NUMERICS:
-        cond = cond & F.col(c).isNotNull()
-    return rows.where(cond)
+    parsed = job_export.rows_with_numbers(lines, job_export.MODEL_POSITIONS)
+    return job_export.as_job_records(parsed, JOB_COLUMNS)
 
 
 def job_export_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,11 +349,8 @@ def linear_job(lines: DataFrame, quarantine_path: str | None = None) -> DataFram
     header = job_export.header_line(lines)
     if quarantine_path:
         job_export.validate_job_lines(lines, header).write.mode("errorifexists").parquet(quarantine_path)
-    rows = job_export.as_job_records(job_export.parse_job_lines(lines, header), JOB_COLUMNS)
-    cond = F.col(LABEL).isNotNull()
-    for c in JOB_NUMERICS:
-        cond = cond & F.col(c).isNotNull()
-    rows = rows.where(cond).select(KEY, LABEL, *JOB_NUMERICS)
+    parsed = job_export.rows_with_numbers(lines, job_export.MODEL_POSITIONS, header)
+    rows = job_export.as_job_records(parsed, JOB_COLUMNS).select(KEY, LABEL, *JOB_NUMERICS)
     train, test = split.train_test(rows, KEY, TRAIN_FRACTION)
     m = regression.moments(train, JOB_NUMERICS, LABEL)
     result = regression.descend(m)

@@ -22,6 +22,8 @@ JOB_FIELD_COUNT = 18
 INT_POSITIONS = (7, 8)
 FLOAT_POSITIONS = (9, 10, 11, 12)
 NUMBER_POSITIONS = INT_POSITIONS + FLOAT_POSITIONS
+# Positions a tool-days model needs: the label (Tool Days) and x1-x4.
+MODEL_POSITIONS = (7, 9, 10, 11, 12)
 
 
 def position_type(position: int) -> str:
@@ -116,6 +118,25 @@ def parse_job_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
     return split.select("file_name", "line_no", *_typed_fields("fields", names))
 
 
+def _numbers_parse(fields, positions=NUMBER_POSITIONS):
+    """Whether every value at ``positions`` of a field array parses as its declared type."""
+    ok = F.lit(True)
+    for i in positions:
+        raw = F.get(fields, i)
+        parsed = parse_int_strict(raw) if i in INT_POSITIONS else parse_float_strict(raw)
+        ok = ok & parsed.isNotNull()
+    return ok
+
+
+def _once(array_col, fn):
+    """``fn`` applied to an array-valued expression that is evaluated only once per row.
+
+    Filters are moved below projections by substituting expressions; wrapping
+    the work in one lambda keeps the line split from being repeated per field.
+    """
+    return F.transform(F.array(array_col), fn)[0]
+
+
 def validate_job_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
     """Quarantine: every line that does not become a fully typed job row, with its reason.
 
@@ -124,32 +145,30 @@ def validate_job_lines(lines: DataFrame, header: str | None = None) -> DataFrame
     when a value at positions 7-12 does not parse.
     """
     header = header_line(lines) if header is None else header
-    # Split once; the optimizer keeps the array rather than re-splitting for every field.
-    split = lines.select("file_name", "line_no", "value", F.split("value", ",", -1).alias("_f"))
-    fields = F.col("_f")
-    n = F.size(fields)
-    bad = None
-    for i in NUMBER_POSITIONS:
-        raw = F.get(fields, i)
-        parsed = parse_int_strict(raw) if i in INT_POSITIONS else parse_float_strict(raw)
-        bad = parsed.isNull() if bad is None else (bad | parsed.isNull())
-    reason = (F.when(F.col("value") == F.lit(header), F.lit("header"))
-              .when(n != JOB_FIELD_COUNT, F.lit("field_count"))
-              .when(bad, F.lit("bad_number")))
-    return (split.select("file_name", "line_no", reason.alias("reason"), n.cast("int").alias("n_fields"))
+
+    def reason_of(fields):
+        return (F.when(F.col("value") == F.lit(header), F.lit("header"))
+                .when(F.size(fields) != JOB_FIELD_COUNT, F.lit("field_count"))
+                .when(~_numbers_parse(fields), F.lit("bad_number")))
+
+    split = F.split("value", ",", -1)
+    return (lines.select("file_name", "line_no", _once(split, reason_of).alias("reason"),
+                         F.size(split).cast("int").alias("n_fields"))
             .where(F.col("reason").isNotNull()))
 
 
-def clean_job_rows(lines: DataFrame, header: str | None = None) -> DataFrame:
-    """Parsed rows with no NULL among Tool Days, crew size and x1-x4 (the lines not quarantined)."""
+def rows_with_numbers(lines: DataFrame, positions, header: str | None = None) -> DataFrame:
+    """Parsed rows whose values at ``positions`` all parse (are not NULL once typed)."""
     header = header_line(lines) if header is None else header
     names = header_names(header)
-    parsed = parse_job_lines(lines, header)
-    cond = None
-    for i in NUMBER_POSITIONS:
-        c = F.col(f"`{names[i]}`").isNotNull()
-        cond = c if cond is None else (cond & c)
-    return parsed.where(cond)
+    split = split_job_fields(lines, header)
+    ok = _once(F.col("fields"), lambda f: (F.size(f) == JOB_FIELD_COUNT) & _numbers_parse(f, positions))
+    return split.where(ok).select("file_name", "line_no", *_typed_fields("fields", names))
+
+
+def clean_job_rows(lines: DataFrame, header: str | None = None) -> DataFrame:
+    """Parsed rows with no NULL among Tool Days, crew size and x1-x4 (the lines not quarantined)."""
+    return rows_with_numbers(lines, NUMBER_POSITIONS, header)
 
 
 def as_job_records(parsed: DataFrame, job_columns: list[str]) -> DataFrame:

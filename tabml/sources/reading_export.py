@@ -74,15 +74,24 @@ def typed_readings(parsed: DataFrame, fields=READING_FIELDS) -> DataFrame:
 
 
 def flagged_lines(parsed: DataFrame, fields=READING_FIELDS) -> DataFrame:
-    """Parsed lines with missing or extra fields ('field_count') or a bad number ('bad_number')."""
-    bad = F.lit(False)
-    for name, kind in fields:
-        if kind == "string":
-            continue
-        raw = F.col(f"f.`{name}`")
-        bad = bad | (raw.isNotNull() & _convert(raw, kind).isNull())
-    reason = (F.when(F.col("n_fields") != len(fields), F.lit("field_count"))
-              .when(bad, F.lit("bad_number")))
+    """Parsed lines with missing or extra fields ('field_count') or a bad number ('bad_number').
+
+    The reason is computed inside one function of the parsed struct, so that
+    the filter on it (which the optimizer moves below the parse) parses each
+    line once instead of once per field.
+    """
+    def reason_of(row):
+        f = row["f"]
+        bad = F.lit(False)
+        for name, kind in fields:
+            if kind != "string":
+                raw = f[name]
+                bad = bad | (raw.isNotNull() & _convert(raw, kind).isNull())
+        return (F.when(row["n"] != len(fields), F.lit("field_count"))
+                .when(bad, F.lit("bad_number")))
+
+    packed = F.array(F.struct(F.col("f").alias("f"), F.col("n_fields").alias("n")))
+    reason = F.transform(packed, reason_of)[0]
     return (parsed.select("file_name", "line_no", reason.alias("reason"), "n_fields")
             .where(F.col("reason").isNotNull()))
 
