@@ -226,7 +226,11 @@ def classification_job(lines: DataFrame, export_path: str | None = None) -> Data
     export_path = export_path or new_path(spark, "failure_predictions_csv")
     if path_exists(spark, export_path):
         raise FileExistsError(export_path)
-    loaded = reading_export.load_reading_lines(lines).select(*READING_COLUMNS)
+    # The typed readings are written once as a table: every later pass (vocabularies, training,
+    # scoring, export) reads Parquet with pushed-down filters instead of parsing CSV again.
+    typed_path = new_path(spark, "typed_readings")
+    reading_export.load_reading_lines(lines).write.mode("errorifexists").parquet(typed_path)
+    loaded = spark.read.parquet(typed_path).select(*READING_COLUMNS)
     table = prepare.failure_training_table(loaded)
     tuned = TunedFailureModel(table)
     scored = tuned.scored_with_side().where(F.col("side") == "test")

@@ -1,4 +1,4 @@
-"""The tuned failure classifier on the sf0.01 tables, judged by its contracts' rules."""
+"""The tuned failure classifier on the sf0.01 tables: tuning table, hold-out metrics, scores, export."""
 
 from __future__ import annotations
 

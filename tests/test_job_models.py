@@ -1,4 +1,4 @@
-"""Tool-days models on the sf0.01 tables, judged against simple baselines and brute-force references."""
+"""Tool-days models on the sf0.01 tables, checked against simple baselines and brute-force recomputation."""
 
 from __future__ import annotations
 
