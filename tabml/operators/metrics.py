@@ -38,6 +38,24 @@ def both_relative_errors(df: DataFrame, label: str, prediction: str) -> DataFram
         F.try_divide(F.coalesce("_by_prediction", F.lit(0.0)), F.col("n_test")).alias("error_by_prediction"))
 
 
+def relative_errors_of(df: DataFrame, label: str, predictions: dict[str, str]) -> DataFrame:
+    """One row: n_test, then ``<name>_by_label`` and ``<name>_by_prediction`` for every prediction column.
+
+    All models are measured in one aggregation over the scored rows.
+    """
+    sums = []
+    for name, col in predictions.items():
+        sums.append(relative_error_sum(label, col, "label").alias(f"_{name}_l"))
+        sums.append(relative_error_sum(label, col, "prediction").alias(f"_{name}_p"))
+    agg = df.agg(F.count("*").alias("n_test"), *sums)
+    out = [F.col("n_test")]
+    for name in predictions:
+        for tag, suffix in (("l", "by_label"), ("p", "by_prediction")):
+            out.append(F.try_divide(F.coalesce(f"_{name}_{tag}", F.lit(0.0)), F.col("n_test"))
+                       .cast("double").alias(f"{name}_{suffix}"))
+    return agg.select(*out)
+
+
 def confusion(df: DataFrame, label: str, prediction: str,
               label_out: str = "failure_class", prediction_out: str = "predicted") -> DataFrame:
     """Rows per (true, predicted) pair that occurs."""

@@ -233,21 +233,23 @@ def job_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         test = encoded.where(F.col("side") == "test")
         lin = regression.least_squares(
             VectorAssembler(inputCols=JOB_NUMERICS, outputCol="x").transform(train), "x", "y")
-        preds = {"linear": regression.linear_prediction(lin.coefficients.toArray(), JOB_NUMERICS)}
-        models = {
-            "forest": regression.forest("f_index", "y", max(MIN_TREE_BINS, arity), seed=SEED).fit(train),
-            "gbt_one_hot": regression.boosted_trees("f_one_hot", "y", GBT_ONE_HOT_BINS, seed=SEED).fit(train),
-            "gbt_indexed": regression.boosted_trees("f_index", "y", max(MIN_TREE_BINS, arity), seed=SEED).fit(train),
+        bins = max(MIN_TREE_BINS, arity)
+        trees = {
+            "forest": regression.forest("f_index", "y", bins, seed=SEED, prediction_col="p_forest"),
+            "gbt_one_hot": regression.boosted_trees("f_one_hot", "y", GBT_ONE_HOT_BINS, seed=SEED,
+                                                    prediction_col="p_gbt_one_hot"),
+            "gbt_indexed": regression.boosted_trees("f_index", "y", bins, seed=SEED,
+                                                    prediction_col="p_gbt_indexed"),
         }
-        rows = []
+        scored = test.withColumn("p_linear", regression.linear_prediction(lin.coefficients.toArray(),
+                                                                          JOB_NUMERICS))
+        for estimator in trees.values():
+            scored = estimator.fit(train).transform(scored)
         n_train = train.count()
-        for name in ["linear", "forest", "gbt_one_hot", "gbt_indexed"]:
-            if name in preds:
-                scored = test.select("y", preds[name].alias("p"))
-            else:
-                scored = models[name].transform(test).select("y", F.col("prediction").alias("p"))
-            r = metrics.both_relative_errors(scored, "y", "p").first()
-            rows.append((name, n_train, r["n_test"], r["error_by_label"], r["error_by_prediction"]))
+        names = ["linear", "forest", "gbt_one_hot", "gbt_indexed"]
+        # Every model's errors in one pass over the test side.
+        r = metrics.relative_errors_of(scored, "y", {n: f"p_{n}" for n in names}).first()
+        rows = [(n, n_train, r["n_test"], r[f"{n}_by_label"], r[f"{n}_by_prediction"]) for n in names]
     finally:
         encoded.unpersist()
     return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, "
@@ -415,12 +417,16 @@ def encoding_comparison(lines: DataFrame) -> DataFrame:
         settings = [("one_hot", "f_one_hot", GBT_ONE_HOT_BINS,
                      sum(distinct[c] - 1 for c in JOB_CATEGORIES) + len(JOB_NUMERICS)),
                     ("indexed", "f_index", max(MIN_TREE_BINS, arity), len(JOB_CATEGORIES) + len(JOB_NUMERICS))]
+        scored = test
         for name, col, bins, n_features in settings:
-            model = regression.boosted_trees(col, "y", bins, seed=SEED).fit(train)
+            model = regression.boosted_trees(col, "y", bins, seed=SEED, prediction_col=f"p_{name}").fit(train)
             if model.numFeatures != n_features:
-                raise AssertionError(f"{name}: {model.numFeatures} features, expected {n_features}")
-            err = metrics.relative_error(model.transform(test), "y", "prediction", "prediction").first()
-            rows.append((name, n_features, n_train, err["n_test"], err["relative_error"]))
+                raise ValueError(f"{name}: {model.numFeatures} features, expected {n_features}")
+            scored = model.transform(scored)
+        # Both encodings measured in one pass over the test side.
+        err = metrics.relative_errors_of(scored, "y", {name: f"p_{name}" for name, *_ in settings}).first()
+        rows = [(name, n_features, n_train, err["n_test"], err[f"{name}_by_prediction"])
+                for name, _, _, n_features in settings]
     finally:
         parsed.unpersist()
     return spark.createDataFrame(rows, "encoding string, n_features int, n_train bigint, "

@@ -45,3 +45,14 @@ def test_confusion_sums_to_rows(spark):
     df = spark.createDataFrame([("a", "a"), ("a", "b"), ("b", "b"), ("a", "a")], "t string, p string")
     got = {(r["failure_class"], r["predicted"]): r["n_rows"] for r in metrics.confusion(df, "t", "p").collect()}
     assert got == {("a", "a"): 2, ("a", "b"): 1, ("b", "b"): 1}
+
+
+def test_errors_of_several_models_in_one_pass(spark):
+    rows = [(y, p, 2 * p) for y, p in PAIRS]
+    df = spark.createDataFrame(rows, "y double, a double, b double")
+    r = metrics.relative_errors_of(df, "y", {"m1": "a", "m2": "b"}).first()
+    single = metrics.both_relative_errors(df.select("y", df.b.alias("p")), "y", "p").first()
+    assert r["n_test"] == 5
+    assert r["m1_by_label"] == pytest.approx(0.25) and r["m1_by_prediction"] == pytest.approx(0.24)
+    assert r["m2_by_label"] == pytest.approx(single["error_by_label"])
+    assert r["m2_by_prediction"] == pytest.approx(single["error_by_prediction"])
