@@ -337,8 +337,12 @@ def job_export_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tool_days_linear_job(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Export to hold-out error of the fixed-step linear model (error divided by the label)."""
-    return linear_job(job_lines(spark, data_dir), quarantine_path)
+    """Export to hold-out error of the fixed-step linear model (error divided by the label).
+
+    The lines kept out of training are written, with their reasons, to
+    ``quarantine_path`` (a new folder under the shared folder by default).
+    """
+    return linear_job(job_lines(spark, data_dir), quarantine_path or new_path(spark, "job_quarantine"))
 
 
 def linear_job(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:

@@ -137,3 +137,35 @@ def test_score_open_jobs(spark, data_dir):
     labelled = records[ok & records.tool_days.notna()]
     assert len(got) == (ok & records.tool_days.isna()).sum()
     assert got.predicted_days.between(labelled.tool_days.min(), labelled.tool_days.max()).all()
+
+
+def test_linear_job_writes_its_quarantine(spark, data_dir):
+    from tabml.session import new_path
+
+    path = new_path(spark, "test_quarantine")
+    jobs.tool_days_linear_job(spark, data_dir, quarantine_path=path).collect()
+    written = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    assert written == sorted(tuple(r) for r in jobs.validate_job_lines(spark, data_dir).collect())
+
+
+def test_export_indexing_laws(spark, data_dir):
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from tabml.operators import vocab
+    from tabml.operators.encode import index_col
+
+    labels = vocab.fit_labels(jobs.usable_job_rows(spark, data_dir), ["c1", "c2", "c3", "c4", "c5"])
+    stages = vocab.indexer_models(labels, ["c1", "c2", "c3", "c4", "c5"],
+                                  [index_col(c) for c in ["c1", "c2", "c3", "c4", "c5"]], "keep")
+    parsed = jobs.parse_job_lines(spark, data_dir)
+    cols = ["file_name", "line_no"] + [index_col(c) for c in ["c1", "c2", "c3", "c4", "c5"]]
+    one_by_one = parsed
+    for stage in stages:
+        one_by_one = stage.transform(one_by_one)
+    sequence = PipelineModel(stages=stages).transform(parsed)
+    refitted = Pipeline(stages=stages).fit(spark.range(3)).transform(parsed)
+    a, b, c = (sorted(tuple(r) for r in df.select(*cols).collect()) for df in (one_by_one, sequence, refitted))
+    assert a == b == c
+    got = {(r["file_name"], r["line_no"]): r for r in jobs.index_export_with_records_vocab(spark, data_dir).collect()}
+    for r in a[:200]:
+        assert tuple(got[(r[0], r[1])])[2:] == tuple(int(v) for v in r[2:])
