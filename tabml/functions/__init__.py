@@ -8,7 +8,6 @@ from tabml.functions.columns import (
     parse_int_strict,
     parse_float_strict,
     relative_error_sum,
-    unpivot,
 )
 
 __all__ = [
@@ -19,5 +18,4 @@ __all__ = [
     "parse_int_strict",
     "parse_float_strict",
     "relative_error_sum",
-    "unpivot",
 ]

@@ -6,9 +6,7 @@ push, fold and code-generate it; nothing runs in Python per row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TWO_POW_32 = 4294967296.0
@@ -79,9 +77,3 @@ def relative_error_sum(actual: str | Column, predicted: str | Column, denominato
     else:
         raise ValueError("denominator must be 'label' or 'prediction'")
     return F.sum(F.when(d != 0, F.abs(p - y) / d))
-
-
-def unpivot(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
-            name_col: str = "column_name", value_col: str = "value") -> DataFrame:
-    """Long form of ``columns``: one row per (input row, column) with the column's name and value."""
-    return df.unpivot(list(ids), list(columns), name_col, value_col)

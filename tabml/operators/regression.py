@@ -118,11 +118,6 @@ def linear_prediction(weights: Sequence[float], features: Sequence[str]):
     return expr
 
 
-def tree_bins(arities: dict[int, int], floor: int) -> int:
-    """``maxBins`` large enough for every categorical slot."""
-    return max([floor] + list(arities.values()))
-
-
 def forest(features_col: str, label_col: str, max_bins: int, num_trees: int = 10, max_depth: int = 5,
            seed: int = DEFAULT_SEED, prediction_col: str = "prediction") -> RandomForestRegressor:
     """Variance-split regression forest; each node considers a third of the features."""

@@ -89,3 +89,11 @@ def test_clean_rows_are_the_unlisted_lines(lines):
     listed = {(r["file_name"], r["line_no"]) for r in job_export.validate_job_lines(lines).collect()}
     everything = {(f, n) for f, n, _ in LINES}
     assert clean == everything - listed
+
+
+def test_export_schema_types_by_position():
+    schema = job_export.export_schema(HEADER)
+    assert schema.names == HEADER.split(",")
+    kinds = [f.dataType.simpleString() for f in schema.fields]
+    assert kinds[7:9] == ["int", "int"] and kinds[9:13] == ["float"] * 4
+    assert set(kinds[:7] + kinds[13:]) == {"string"} and all(f.nullable for f in schema.fields)
