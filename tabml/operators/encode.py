@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabml.operators.vocab import indexer_models
+from tabml.operators.vocab import indexer_models, require_columns
 
 ENCODINGS = ("one_hot", "index")
 
@@ -99,6 +99,7 @@ def encode_frame(df: DataFrame, labels: dict[str, list[str]], categories: Sequen
 
     Works for any category text, the empty string included.
     """
+    require_columns(df, list(categories) + list(numerics))
     idx_cols = [index_col(c) for c in categories]
     out = PipelineModel(stages=indexer_models(labels, categories, idx_cols, handle_invalid)).transform(df)
     if "index" in encodings:

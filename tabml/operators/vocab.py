@@ -69,9 +69,21 @@ def vocabulary_labels(vocab: DataFrame, columns: Sequence[str]) -> dict[str, lis
 
 def fit_labels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Frequency-ordered labels of ``columns`` over all rows of ``df``, in one counting pass."""
+    require_columns(df, columns)
     return labels_from_counts(category_counts(df, columns), columns)
 
 
+def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
+    """Fail early, naming them, if any of ``columns`` is missing.
+
+    Fitted indexers skip a missing input column with only a warning, so the
+    check is made before encoding.
+    """
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns {missing}; the table has {df.columns}")
+
+
 def indexer_models(labels: dict[str, list[str]], columns: Sequence[str],
                    output_cols: Sequence[str], handle_invalid: str = "error") -> list[StringIndexerModel]:
     """One fitted ``StringIndexerModel`` per column from precomputed labels.

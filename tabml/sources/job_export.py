@@ -90,32 +90,36 @@ def split_job_fields(lines: DataFrame, header: str | None = None) -> DataFrame:
                        F.size(fields).cast("int").alias("n_fields"))
 
 
-def _typed_fields(fields: str, names: list[str]) -> list:
+def _typed_fields(fields: str, names: list[str], strict: bool = False) -> list:
     out = []
     for i, name in enumerate(names):
         raw = F.get(F.col(fields), i)
         kind = position_type(i)
-        if kind == "int":
-            out.append(parse_int_strict(raw, "int").alias(name))
-        elif kind == "float":
-            out.append(parse_float_strict(raw, "float").alias(name))
-        else:
+        if kind == "string":
             out.append(raw.alias(name))
+            continue
+        value = parse_int_strict(raw, "int") if kind == "int" else parse_float_strict(raw, "float")
+        if strict:
+            message = F.concat(F.lit(f"bad number for {name}: '"), raw, F.lit("' in "),
+                               F.col("file_name"), F.lit(" line "), F.col("line_no").cast("string"))
+            value = F.when(value.isNull(), F.raise_error(message)).otherwise(value)
+        out.append(value.alias(name))
     return out
 
 
-def parse_job_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
+def parse_job_lines(lines: DataFrame, header: str | None = None, strict: bool = False) -> DataFrame:
     """Typed job rows from the export: lines with exactly 18 fields, numbers parsed by position.
 
     Columns: file_name, line_no, then the 18 header names.  Unparsable numbers
-    are NULL; text fields are never NULL (an empty field is ``''``).
+    are NULL, or with ``strict`` fail the job naming the line; text fields are
+    never NULL (an empty field is ``''``).
     """
     header = header_line(lines) if header is None else header
     names = header_names(header)
     if len(names) != JOB_FIELD_COUNT:
         raise ValueError(f"the header has {len(names)} fields, expected {JOB_FIELD_COUNT}")
     split = split_job_fields(lines, header).where(F.col("n_fields") == JOB_FIELD_COUNT)
-    return split.select("file_name", "line_no", *_typed_fields("fields", names))
+    return split.select("file_name", "line_no", *_typed_fields("fields", names, strict))
 
 
 def _numbers_parse(fields, positions=NUMBER_POSITIONS):

@@ -97,3 +97,10 @@ def test_export_schema_types_by_position():
     kinds = [f.dataType.simpleString() for f in schema.fields]
     assert kinds[7:9] == ["int", "int"] and kinds[9:13] == ["float"] * 4
     assert set(kinds[:7] + kinds[13:]) == {"string"} and all(f.nullable for f in schema.fields)
+
+
+def test_strict_parse_fails_on_bad_numbers(lines, spark):
+    good_only = lines.where(lines.line_no.isin(1, 2, 4, 9))
+    assert job_export.parse_job_lines(good_only, HEADER, strict=True).count() == 4
+    with pytest.raises(Exception, match="bad number"):
+        job_export.parse_job_lines(lines, HEADER, strict=True).collect()

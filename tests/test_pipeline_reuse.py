@@ -93,3 +93,13 @@ def test_cap_categorical_moves_wide_slots_to_numeric(spark):
     capped = cap_categorical(out, "f", 5)
     assert categorical_arities(capped, "f") == {1: 2}
     assert capped.collect() == out.collect()
+
+
+def test_missing_columns_are_named(spark):
+    from tabml.operators.encode import encode_frame
+
+    df = spark.createDataFrame([("a", 1.0)], "c1 string, x1 double")
+    with pytest.raises(ValueError, match="c2"):
+        encode_frame(df, {"c1": ["a"], "c2": ["b"]}, ["c1", "c2"], ["x1"])
+    with pytest.raises(ValueError, match="x9"):
+        vocab.fit_labels(df, ["x9"])
