@@ -47,10 +47,12 @@ def encoder_stages(labels: dict[str, list[str]], categories: Sequence[str],
     idx_cols = [index_col(c) for c in categories]
     stages: list = indexer_models(labels, categories, idx_cols, handle_invalid)
     if encoding == "one_hot":
-        oh_cols = [one_hot_col(c) for c in categories]
-        stages.append(OneHotEncoder(inputCols=idx_cols, outputCols=oh_cols, dropLast=True,
-                                    handleInvalid="error"))
-        cat_cols = oh_cols
+        # A column with one category has a block of k - 1 = 0 slots; OneHotEncoder rejects it.
+        varied = [c for c in categories if len(labels[c]) > 1]
+        cat_cols = [one_hot_col(c) for c in varied]
+        if varied:
+            stages.append(OneHotEncoder(inputCols=[index_col(c) for c in varied], outputCols=cat_cols,
+                                        dropLast=True, handleInvalid="error"))
     else:
         cat_cols = idx_cols
     inputs = list(numerics) + cat_cols if categories_last else cat_cols + list(numerics)
@@ -105,11 +107,14 @@ def encode_frame(df: DataFrame, labels: dict[str, list[str]], categories: Sequen
     if "index" in encodings:
         out = VectorAssembler(inputCols=idx_cols + list(numerics), outputCol="f_index").transform(out)
     if "one_hot" in encodings:
-        oh_cols = [one_hot_col(c) for c in categories]
-        named = nameless_nominal(out, idx_cols, [len(labels[c]) for c in categories])
-        ohe = OneHotEncoder(inputCols=idx_cols, outputCols=oh_cols, dropLast=True).fit(named)
-        out = VectorAssembler(inputCols=oh_cols + list(numerics), outputCol="f_one_hot").transform(
-            ohe.transform(named))
+        # A column with one category has a block of k - 1 = 0 slots; OneHotEncoder rejects it.
+        varied = [c for c in categories if len(labels[c]) > 1]
+        oh_cols = [one_hot_col(c) for c in varied]
+        out = nameless_nominal(out, [index_col(c) for c in varied], [len(labels[c]) for c in varied])
+        if varied:
+            out = OneHotEncoder(inputCols=[index_col(c) for c in varied], outputCols=oh_cols,
+                                dropLast=True).fit(out).transform(out)
+        out = VectorAssembler(inputCols=oh_cols + list(numerics), outputCol="f_one_hot").transform(out)
     return out
 
 
