@@ -27,10 +27,12 @@ ENCODINGS = ("one_hot", "index")
 
 
 def index_col(c: str) -> str:
+    """Name of the index column of category column ``c``."""
     return f"idx_{c}"
 
 
 def one_hot_col(c: str) -> str:
+    """Name of the one-hot column of category column ``c``."""
     return f"onehot_{c}"
 
 

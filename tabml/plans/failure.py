@@ -31,30 +31,37 @@ TRAINING_SCHEMA = ", ".join(f"{n} {t}" for n, t in READING_FIELDS) + ", failure_
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed telemetry readings, nine columns."""
     return unit_readings(spark, data_dir).select(*READING_COLUMNS)
 
 
 def failure_class_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of units filed under the selected components (exact, case-sensitive text)."""
     return prepare.failure_class_filter(readings(spark, data_dir))
 
 
 def pre_failure_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of failed units under a selected component, taken no later than the failure."""
     return prepare.pre_failure_readings(readings(spark, data_dir))
 
 
 def failure_horizon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-failure readings labelled with the component when the failure is within 24 hours, else all_good."""
     return prepare.failure_horizon_labels(prepare.pre_failure_readings(readings(spark, data_dir)))
 
 
 def fill_reading_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readings with NULL numbers as 0 and NULL text as 'empty'; NaN and other values untouched."""
     return prepare.fill_reading_nulls(readings(spark, data_dir))
 
 
 def failure_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filtered, labelled and filled readings the failure classifier trains on."""
     return prepare.failure_training_table(readings(spark, data_dir))
 
 
 def failure_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and distinct units per failure class, to show the label balance before training."""
     return prepare.failure_class_counts(readings(spark, data_dir))
 
 
@@ -66,11 +73,13 @@ def failure_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled reading with its keyed 90/10 side and the hash value u."""
     sided = split.keyed_split(failure_training_table(spark, data_dir), KEY, TRAIN_FRACTION)
     return sided.select(KEY, "failure_class", "side", "u")
 
 
 def cv_fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validation fold (0-2) of every training-side reading, from its record_id alone."""
     train, _ = split.train_test(failure_training_table(spark, data_dir), KEY, TRAIN_FRACTION)
     return split.assign_folds(train, KEY, FOLDS).select(KEY, "fold")
 
@@ -105,6 +114,7 @@ def failure_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the fixed warning/error rule on the test side."""
     return metrics.confusion(_rule_scored_test(spark, data_dir), "failure_class", "predicted")
 
 
@@ -143,16 +153,19 @@ def save_failure_model(spark: SparkSession, data_dir: str, path: str) -> TunedFa
 
 
 def failure_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean 3-fold accuracy of every forest candidate, and which one is chosen."""
     tuned = TunedFailureModel(failure_training_table(spark, data_dir))
     return clf.candidate_table(tuned.cv_model, spark)
 
 
 def failure_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trees, depth, nodes, features and classes of the tuned and refitted forest."""
     tuned = TunedFailureModel(failure_training_table(spark, data_dir))
     return clf.forest_summary(tuned.forest, tuned.encoding.num_features, spark)
 
 
 def failure_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out accuracy, test error and class-weighted precision, recall and F1 of the tuned forest."""
     tuned = TunedFailureModel(failure_training_table(spark, data_dir))
     test = tuned.scored_with_side().where(F.col("side") == "test")
     m = metrics.weighted_class_metrics(test, "failure_class", "predicted_label")
@@ -161,6 +174,7 @@ def failure_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_labelled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled reading scored by the tuned forest: side, predicted class and class probabilities."""
     tuned = TunedFailureModel(failure_training_table(spark, data_dir))
     scored = tuned.scored_with_side()
     return scored.select(KEY, "unit_id", "side", "failure_class", "predicted_label",
@@ -198,6 +212,7 @@ def load_reading_lines(spark: SparkSession, data_dir: str, path: str | None = No
 
 
 def validate_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of telemetry CSV lines with missing, extra or unparsable fields."""
     return reading_export.validate_reading_lines(reading_lines(spark, data_dir))
 
 

@@ -34,6 +34,7 @@ SEED = regression.DEFAULT_SEED
 # ---------------------------------------------------------------- typed job table
 
 def usable_job_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed job rows with a label, c1-c5 and x1-x4 (not NaN): the rows every tool-days model uses."""
     return prepare.usable_jobs(job_records(spark, data_dir), LABEL, JOB_CATEGORIES, JOB_NUMERICS)
 
 
@@ -277,18 +278,22 @@ def parse_job_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's schema, one row per header field: names from the header, types by position."""
     return job_export.job_export_schema(job_lines(spark, data_dir))
 
 
 def drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's lines without any copy of the header, repeated and blank lines kept."""
     return job_export.drop_header_lines(job_lines(spark, data_dir))
 
 
 def split_job_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each non-header export line split at every comma, with its field count."""
     return job_export.split_job_fields(job_lines(spark, data_dir))
 
 
 def validate_job_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of export lines that do not become fully typed job rows, with the reason."""
     return job_export.validate_job_lines(job_lines(spark, data_dir))
 
 

@@ -50,6 +50,7 @@ def header_line(lines: DataFrame) -> str:
 
 
 def header_names(header: str) -> list[str]:
+    """Column names of the export, as written in the header."""
     return header.split(",")
 
 

@@ -64,6 +64,7 @@ def parse_fields(data: DataFrame, fields=READING_FIELDS) -> DataFrame:
 
 
 def csv_fields(lines: DataFrame, fields=READING_FIELDS) -> DataFrame:
+    """Data lines of a line table with their CSV fields as text and their field count."""
     return parse_fields(data_lines(lines), fields)
 
 

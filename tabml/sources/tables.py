@@ -27,16 +27,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def job_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed tool-job table."""
     return read_table(spark, data_dir, "job_records")
 
 
 def unit_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed telemetry readings table."""
     return read_table(spark, data_dir, "unit_readings")
 
 
 def job_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of the tool-job exports."""
     return read_table(spark, data_dir, "job_lines")
 
 
 def reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of the telemetry exports."""
     return read_table(spark, data_dir, "reading_lines")

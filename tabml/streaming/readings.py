@@ -89,6 +89,7 @@ def tolerant(model: PipelineModel) -> tuple[PipelineModel, dict[str, list[str]]]
 
 
 def guard_categories(df: DataFrame, guards: dict[str, list[str]]) -> DataFrame:
+    """Replace values outside each column's labels with that column's last label."""
     return df.withColumns({c: F.when(F.col(c).isin(labels), F.col(c)).otherwise(F.lit(labels[-1]))
                            for c, labels in guards.items()})
 
