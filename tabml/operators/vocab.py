@@ -91,6 +91,9 @@ def indexer_models(labels: dict[str, list[str]], columns: Sequence[str],
     ``handle_invalid='keep'`` sends values outside the vocabulary to one extra
     index, k; ``'error'`` raises on them.
     """
+    empty = [c for c in columns if not labels.get(c)]
+    if empty:
+        raise ValueError(f"no values to index in {empty}: the rows given are empty or all NULL")
     return [StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=o,
                                            handleInvalid=handle_invalid)
             for c, o in zip(columns, output_cols)]

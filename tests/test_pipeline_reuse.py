@@ -103,3 +103,12 @@ def test_missing_columns_are_named(spark):
         encode_frame(df, {"c1": ["a"], "c2": ["b"]}, ["c1", "c2"], ["x1"])
     with pytest.raises(ValueError, match="x9"):
         vocab.fit_labels(df, ["x9"])
+
+
+def test_empty_input_is_refused_clearly(spark):
+    from tabml.operators import classification as clf
+
+    empty = spark.createDataFrame([], "failure_class string, event_type string, channel string, component string, "
+                                      "record_id bigint, failed int, acq_time bigint, fail_time double, reading int")
+    with pytest.raises(ValueError, match="no values to index"):
+        clf.fit_failure_encoding(empty)
