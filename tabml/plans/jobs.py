@@ -415,7 +415,6 @@ def encoding_comparison(lines: DataFrame) -> DataFrame:
     """Boosted trees under one-hot and index encodings of an export's lines, with one split."""
     spark = lines.sparkSession
     parsed = cache_for_training(export_training_rows(lines))
-    rows = []
     try:
         spread = profile.value_spread(parsed, JOB_CATEGORIES).collect()
         distinct = {r["column_name"]: r["distinct_values"] for r in spread}
