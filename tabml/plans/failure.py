@@ -123,17 +123,17 @@ def failure_rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 class TunedFailureModel:
     """Encoding fitted on all labelled rows, forest tuned by keyed 3-fold CV on the training side."""
 
-    def __init__(self, table: DataFrame, parallelism: int = 4):
+    def __init__(self, table: DataFrame, parallelism: int | None = None):
         self.encoding = clf.fit_failure_encoding(table)
         sided = split.keyed_split(table, KEY, TRAIN_FRACTION)
         encoded = split.assign_folds(self.encoding.model.transform(sided), KEY, FOLDS)
         train = cache_for_training(encoded.where(F.col("side") == "train")
                                    .select(KEY, clf.LABEL_INDEX, "features", "fold"))
         try:
-            self.cv_model = clf.cross_validate(train, "fold", FOLDS, parallelism=parallelism)
+            self.tuning = clf.cross_validate(train, "fold", FOLDS, parallelism=parallelism)
         finally:
             train.unpersist()
-        self.forest = self.cv_model.bestModel
+        self.forest = self.tuning.best_model
         self.model = clf.scoring_model(self.encoding, self.forest)
         self.table = table
 
@@ -155,7 +155,7 @@ def save_failure_model(spark: SparkSession, data_dir: str, path: str) -> TunedFa
 def failure_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold accuracy of every forest candidate, and which one is chosen."""
     tuned = TunedFailureModel(failure_training_table(spark, data_dir))
-    return clf.candidate_table(tuned.cv_model, spark)
+    return clf.candidate_table(tuned.tuning, spark)
 
 
 def failure_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
