@@ -53,3 +53,20 @@ def test_jobs_run_on_raw_files(spark, data_root):
     from_table = jobs.tool_days_linear_job(spark, f"{data_root}/odd").first()
     assert from_files[:3] == from_table[:3]
     assert from_files["relative_error"] == pytest.approx(from_table["relative_error"], rel=1e-12)
+
+
+def test_classification_job_on_raw_files(spark, data_root):
+    from tabml.plans import failure
+    from tabml.session import new_path
+
+    table = spark.read.parquet(f"{data_root}/odd/reading_lines.parquet")
+    folder = tempfile.mkdtemp(prefix="readings-")
+    for (name,) in table.select("file_name").distinct().collect():
+        rows = table.where(table.file_name == name).orderBy("line_no").collect()
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(r["value"] for r in rows) + "\n")
+    lines = read_lines(spark, folder)
+    assert sorted(tuple(r) for r in lines.collect()) == sorted(tuple(r) for r in table.collect())
+    from_files = failure.classification_job(lines, new_path(spark, "test_raw_export")).collect()
+    from_table = failure.failure_classification_job(spark, f"{data_root}/odd").collect()
+    assert sorted(r["record_id"] for r in from_files) == sorted(r["record_id"] for r in from_table)
