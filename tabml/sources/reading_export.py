@@ -25,6 +25,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # Standard CSV: a quote inside a quoted field is written twice ("a ""b"" c").
+    "escape": '"',
 }
 # A quoted field, with "" standing for a quote inside it.
 _QUOTED = r'"(?:[^"]|"")*"'

@@ -17,6 +17,7 @@ LINES = [
     ("a.csv", 7, HEADER),                                             # header again
     ("a.csv", 8, "5,1,1004, Status,can0,LABEL1,1e3,12.0,9"),          # text kept as written
     ("a.csv", 9, "1,1,1000,heartbeat,can0,label1,2000.5,17,9"),       # repeated line
+    ("a.csv", 10, '6,1,1005,"say ""hi"", then",can0,label3,,1,9'),    # doubled quotes and a comma
 ]
 
 
@@ -27,7 +28,8 @@ def lines(spark):
 
 def test_load_binds_by_position(lines):
     rows = {r["line_no"]: r for r in reading_export.load_reading_lines(lines).collect()}
-    assert set(rows) == {2, 3, 4, 5, 8, 9}
+    assert set(rows) == {2, 3, 4, 5, 8, 9, 10}
+    assert rows[10]["event_type"] == 'say "hi", then' and rows[10]["channel"] == "can0"
     assert rows[2]["fail_time"] == 2000.5 and rows[2]["reading"] == 17 and rows[2]["unit_id"] == 9
     assert rows[3]["event_type"] == "warning, retried"
     assert rows[3]["fail_time"] is None and rows[3]["reading"] is None and rows[3]["unit_id"] == 9
