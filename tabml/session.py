@@ -1,8 +1,9 @@
 """Where jobs keep intermediate tables, exports and saved models.
 
 Jobs never pick a machine-local folder: they write under the shared folder the
-cluster names in ``spark.checkpoint.dir``.  Each call gets a fresh sub-folder,
-so concurrent jobs never collide and nothing is ever overwritten.
+cluster names in ``spark.checkpoint.dir``, or under the SQL warehouse when it names
+none.  Each call gets a fresh sub-folder, so concurrent jobs never collide and
+nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -13,17 +14,16 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder configured as ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return path.rstrip("/")
+    """The folder configured as ``spark.checkpoint.dir``, otherwise the SQL warehouse.
+
+    Every executor can reach either, so results of one task can be read by another.
+    """
+    return next(path for path in (
+        spark.conf.get("spark.checkpoint.dir", None),
+        spark.sparkContext.getConf().get("spark.checkpoint.dir", None),
+        spark.sparkContext.getCheckpointDir(),
+        spark.conf.get("spark.sql.warehouse.dir"),
+    ) if path).rstrip("/")
 
 
 def new_path(spark: SparkSession, name: str) -> str:
