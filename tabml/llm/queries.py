@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm.packing import pack_documents
+from tabml.llm.substring_dups import drop_repeated_passages
+from tabml.llm.suffix_dups import drop_repeated_bytes
 from tabml.llm.token_files import read_token_files, write_token_files
 from tabml.session import new_path
 
@@ -38,3 +40,15 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
                                  new_path(spark, "token-files"), END_ID)
     return read_token_files(spark, manifest).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def drop_earlier_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without runs of 50 words that an earlier document holds."""
+    return drop_repeated_passages(documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def drop_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 400-byte strings that occur twice in the corpus."""
+    return drop_repeated_bytes(documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
