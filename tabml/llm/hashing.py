@@ -143,3 +143,12 @@ def least_in_window(values: np.ndarray, width: int) -> np.ndarray:
     least = np.minimum(tails[:n], heads[width - 1:width - 1 + n])
     begin = np.arange(n)
     return begin + (((least & place).astype(np.int64) - begin) & ((1 << 24) - 1))
+
+
+def long_word_hashes(texts: list[bytes], lower: bool = False, part: int = 1 << 18) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` with bounded memory: a single long text is hashed in parts of ``part`` words."""
+    if len(texts) > 1 or not texts or len(texts[0]) <= 8 * part:
+        return word_hashes(texts, lower)
+    words = texts[0].split()
+    hashes = [word_hashes([b" ".join(words[at:at + part])], lower)[0] for at in range(0, len(words), part)]
+    return np.concatenate([np.empty(0, np.uint64), *hashes]), np.array([0, len(words)])

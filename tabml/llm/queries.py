@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.llm.licenses import license_scan
 from tabml.llm.packing import pack_documents
+from tabml.llm.quality import quality_table
 from tabml.llm.substring_dups import drop_repeated_passages
 from tabml.llm.suffix_dups import drop_repeated_bytes
 from tabml.llm.token_files import read_token_files, write_token_files
@@ -52,3 +54,16 @@ def drop_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without 400-byte strings that occur twice in the corpus."""
     return drop_repeated_bytes(documents(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures of each document and whether it and its host are good enough to keep it."""
+    texts = documents(spark, data_dir).select("doc_id", "text", "source")
+    return quality_table(texts).select(
+        "doc_id", "quality.n_words", "quality.word_chars", "quality.n_symbols", "quality.n_dup_lines",
+        "quality.n_repeat_words", "quality.base_failed", "quality.kept", "quality.host_rate")
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence statements in each document."""
+    return license_scan(documents(spark, data_dir))
