@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm.licenses import license_scan
+from tabml.llm.near_dups import near_duplicates
 from tabml.llm.packing import pack_documents
 from tabml.llm.quality import quality_table
 from tabml.llm.substring_dups import drop_repeated_passages
@@ -67,3 +68,8 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence statements in each document."""
     return license_scan(documents(spark, data_dir))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of documents, by 4-word shingles and a similarity of 0.8."""
+    return near_duplicates(documents(spark, data_dir))
