@@ -8,13 +8,14 @@ and asks the library only for new ones.  The memory is bounded: it is emptied wh
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Chunks remembered per Python worker (about 150 bytes each).
-REMEMBERED_CHUNKS = 400_000
+# Chunks remembered per Python worker (about 200 bytes each).
+REMEMBERED_CHUNKS = 1_200_000
 # How the vocabulary splits lower-cased ASCII text.
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
@@ -29,28 +30,31 @@ class ChunkIds(dict):
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.limit = limit
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
         self.specials = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
 
     def __missing__(self, chunk: bytes) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        ids = self[chunk] = np.array(self.encode(chunk.decode()), self.dtype).tobytes()
+        ids = self[chunk] = self.encode(chunk.decode())
         return ids
 
-    def encode(self, chunk: str) -> list[int]:
+    def packed(self, ids: list[int]) -> bytes:
+        return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
+
+    def encode(self, chunk: str) -> bytes:
         plain = chunk.isascii() and chunk.isprintable() and not any(s in chunk for s in self.specials)
         if not plain:
-            return self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        ids: list[int] = []
+            return self.packed(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        ids = []
         for piece in ASCII_PIECES.findall(chunk.lower()):
             known = self.pieces.get(piece)
             if known is None:
-                if len(self.pieces) >= self.limit // 4:
+                if len(self.pieces) >= self.limit // 2:
                     self.pieces.clear()
-                known = self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(piece)]
-            ids += known
-        return ids
+                known = self.pieces[piece] = self.packed([t.id for t in self.tokenizer.model.tokenize(piece)])
+            ids.append(known)
+        return ids[0] if len(ids) == 1 else b"".join(ids)
 
     def text(self, text: bytes, end: int | None = None) -> bytes:
         """Packed ids of a whole text, then ``end`` if given."""
