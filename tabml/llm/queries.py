@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.llm.bpe import encode_and_decode
 from tabml.llm.licenses import license_scan
 from tabml.llm.near_dups import near_duplicates
+from tabml.llm.neighbours import nearest_neighbours
 from tabml.llm.packing import pack_documents
 from tabml.llm.quality import quality_table
 from tabml.llm.substring_dups import drop_repeated_passages
@@ -73,3 +75,17 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of documents, by 4-word shingles and a similarity of 0.8."""
     return near_duplicates(documents(spark, data_dir))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_neighbours(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id % 20 = 0")
+
+
+def round_trip_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's BPE ids and of the text decoded from them."""
+    coded = encode_and_decode(documents(spark, data_dir), vocabulary(BYTE_BPE))
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
