@@ -119,6 +119,18 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
                         identity("least").alias("component_id"), (F.col("doc") == F.col("least")).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without all but one document of each near-duplicate group.
+
+    The document with the smallest ``doc_id`` stays, and of repeated rows one.
+    """
+    last = F.lit((1 << 63) - 1)
+    kept = near_duplicates(docs, width, percent).where("kept").select(F.coalesce("doc_id", last).alias("kept_id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), last).alias("kept_id"),
+                       F.xxhash64("text").alias("copy"))
+    return rows.join(kept, "kept_id", "left_semi").dropDuplicates(["kept_id", "copy"]).select("row.*")
+
+
 def _links(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between nodes (different shingle sets), ``a`` and ``b``, enough to connect every group."""
     banded = sets.select("node", F.explode("bands").alias("bucket"))

@@ -91,12 +91,12 @@ def quality_table(docs: DataFrame, host: str = "source", soft_rules: dict[str, s
 
     rates = host_rates(judged.select(F.col(host).alias("host"), (
         F.col("quality.base_failed") | (F.col("quality.soft_failures") > 0)).alias("failed")))
-    joined = judged.join(rates.select(F.col("host").alias("_host"), F.col("rate").alias("_rate")),
-                         F.col(host).eqNullSafe(F.col("_host")), "left")
-    allowed = F.when(F.col("_rate") < host_limit, 1).otherwise(0)
-    kept = ~F.col("quality.base_failed") & (F.col("quality.soft_failures") <= allowed)
-    return joined.withColumn("quality", F.struct("quality.*", F.col("_rate").alias("host_rate"), kept.alias("kept"))
-                             ).drop("_host", "_rate")
+    joined = judged.select(F.struct("*").alias("row")).join(
+        rates.select("host", "rate"), F.col(f"row.{host}").eqNullSafe(F.col("host")), "left")
+    allowed = F.when(F.col("rate") < host_limit, 1).otherwise(0)
+    kept = ~F.col("row.quality.base_failed") & (F.col("row.quality.soft_failures") <= allowed)
+    quality = F.struct("row.quality.*", F.col("rate").alias("host_rate"), kept.alias("kept"))
+    return joined.select(F.col("row").withField("quality", quality).alias("row")).select("row.*")
 
 
 def _qualified(rule: str) -> str:

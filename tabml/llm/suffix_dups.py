@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabml.llm.arrow import flushed, text_bytes, text_slices
 from tabml.llm.repeats import Repeat, covered, keyed, repeated_spans
@@ -33,3 +34,24 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     return (keyed(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "doc", "copy", "text")
             .join(spans, ["doc", "copy"], "left").select("doc_id", "text", "spans")
             .mapInArrow(keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+
+
+def without_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
+    """``docs`` with what ``drop_repeated_bytes`` keeps as ``text``, and all other columns as they are.
+
+    Characters that were cut in the middle are dropped, and texts that lose nothing stay unchanged,
+    NULL included.
+    """
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            texts, spans = text_bytes(batch), batch.column("spans")
+            kept = [np.frombuffer(text, np.uint8)[~covered(spans[i], len(text))].tobytes().decode("utf-8", "ignore")
+                    if spans[i].is_valid else None for i, text in enumerate(texts)]
+            yield pa.record_batch([batch.column("row"), pa.array(kept, pa.string())], names=["row", "kept"])
+
+    packed = keyed(docs.select(F.struct("*").alias("row"), "doc_id", "text")).select("row", "doc", "copy", "text")
+    spans = repeated_spans(docs, Repeat(length, words=False, later_only=False))
+    rows = packed.join(spans, ["doc", "copy"], "left").select("row", "text", "spans")
+    schema = T.StructType([rows.schema["row"], T.StructField("kept", T.StringType())])
+    text = F.coalesce("kept", F.col("row.text"))
+    return rows.mapInArrow(keep, schema).select(F.col("row").withField("text", text).alias("row")).select("row.*")
