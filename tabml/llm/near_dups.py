@@ -6,7 +6,7 @@ later turns cannot win and are skipped.  The turns of one shingle are correlated
 estimate of similarity less noisy than with independent hashes.
 
 Documents with equal shingle sets are handled as one.  The others are compared where bands of their
-signatures agree: in small buckets all of them, in large ones each with the most central document, so
+signatures agree: in small buckets all of them, in large ones each with the most central documents, so
 that the number of comparisons follows the number of documents whatever the size of a group.
 """
 
@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from tabml.llm.arrow import flushed, text_bytes, text_slices
 from tabml.llm.components import connected_components
 from tabml.llm.hashing import long_word_hashes, mix, run_hashes
-from tabml.llm.tables import stored
+from tabml.llm.tables import discard, stored
 
 SLOTS = 127  # prime, so that any step visits every slot
 BANDS, ROWS = 25, 5
-# In buckets of up to this many different shingle sets, all pairs are compared.
-SMALL_BUCKET = 8
+# In buckets of up to this many different shingle sets, all pairs are compared.  In larger ones every
+# set is compared with so many central ones.
+SMALL_BUCKET = 16
+LEADERS = 16
 SLICE = 1 << 20
 
 SIGNED = pa.schema([("size", pa.int64()), ("node", pa.int64()), ("bands", pa.list_(pa.int64()))])
@@ -109,6 +111,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     named = sets.select("node", "doc").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("doc").alias("least"))
     named = stored(named.join(least, "component").select("node", "least"), "components")
+    discard(sets)
     whole = signed.select("doc", "size", "node").join(named, "node", "left").withColumn(
         "least", F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc")))
 
@@ -140,27 +143,31 @@ def _links(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataF
     # The document whose bands agree with most others is the likely origin of its group.
     central = shared.groupBy("node").agg(F.sum("members").alias("weight"))
     ranked = stored(shared.join(central, "node"), "ranked-buckets")
-    leaders = ranked.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("leader"))
-    to_leader = ranked.join(leaders, "bucket").where("node != leader.node").groupBy(
-        "node", F.col("leader.node").alias("other")).agg(F.count("*").alias("bands"), F.first("leader.weight").alias("weight"))
-    to_leader = stored(to_leader, "leader-pairs")
+    large = ranked.where(F.col("members") > SMALL_BUCKET)
+    leaders = (large.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(LEADERS))).agg(F.max(F.struct("weight", "node")).alias("leader"))
+               .select("bucket", F.col("leader.node").alias("other"), F.col("leader.weight").alias("other_weight")))
     small = ranked.where(F.col("members") <= SMALL_BUCKET)
-    among = (small.select("bucket", "node").join(small.select("bucket", F.col("node").alias("other")), "bucket")
-             .where("node < other").groupBy("node", "other").agg(F.count("*").alias("bands")))
+    members = small.select("bucket", F.col("node").alias("other"), F.col("weight").alias("other_weight"))
+    met = large.join(leaders, "bucket").select("node", "other", "other_weight").unionByName(
+        small.join(members, "bucket").select("node", "other", "other_weight"))
+    pairs = stored(met.where("node != other").groupBy("node", "other").agg(
+        F.count("*").alias("bands"), F.first("other_weight").alias("weight")), "candidate-pairs")
 
     wanted = sets.join(shared.select("node").distinct(), "node", "left_semi").select("node", "doc")
     full = _full_sets(texts, wanted, width)
 
-    best = to_leader.groupBy("node").agg(F.max_by("other", F.struct("bands", "weight", "other")).alias("other"))
+    # First each set with the one it resembles most; after that only pairs in different groups matter.
+    best = pairs.groupBy("node").agg(F.max_by("other", F.struct("bands", "weight", "other")).alias("other"))
     first = _verified(best, full, percent)
     groups = connected_components(first)
-    others = to_leader.select("node", "other", "bands").unionByName(among).where("bands > 1").select(
-        F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
+    others = pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
     for side in ("node", "other"):
         label = groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
         others = others.join(label, side, "left")
     apart = others.where("coalesce(node_group, node) != coalesce(other_group, other)").select("node", "other")
-    return first.unionByName(_verified(apart, full, percent))
+    rest = _verified(apart, full, percent)
+    discard(shared, ranked, pairs, full)
+    return first.unionByName(rest)
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
