@@ -13,7 +13,9 @@ TWO_POW_32 = 4294967296.0
 
 # Integer text as a row parser accepts it: optional sign, digits, optional surrounding blanks.
 INT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
-# Decimal or exponent text, plus the special words nan / inf / infinity in any case.
+# Decimal or exponent text.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# The same, plus the special words nan / inf / infinity in any case.
 FLOAT_PATTERN = (
     r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*$"
 )
@@ -56,14 +58,19 @@ def parse_int_strict(c: str | Column, to: str = "int") -> Column:
     return F.when(x.rlike(INT_PATTERN), F.trim(x).try_cast(to))
 
 
-def parse_float_strict(c: str | Column, to: str = "float") -> Column:
-    """Text to floating point; NULL unless the text is a decimal or exponent number."""
+def parse_float_strict(c: str | Column, to: str = "float", finite: bool = False) -> Column:
+    """Text to floating point; NULL unless the text is a decimal or exponent number.
+
+    With ``finite``, the words for NaN and infinity and numbers beyond the type's range give NULL too.
+    """
     x = _col(c)
-    return F.when(x.rlike(FLOAT_PATTERN), F.trim(x).try_cast(to))
+    value = F.when(x.rlike(DECIMAL_PATTERN if finite else FLOAT_PATTERN), F.trim(x).try_cast(to))
+    return F.when(F.abs(value) < float("inf"), value) if finite else value
 
 
-def relative_error_sum(actual: str | Column, predicted: str | Column, denominator: str) -> Column:
-    """Sum of ``|predicted - actual| / d`` over rows where ``d`` is not 0.
+def relative_error_sum(actual: str | Column, predicted: str | Column, denominator: str,
+                       weight: str | Column | None = None) -> Column:
+    """Sum of ``|predicted - actual| / d`` over rows where ``d`` is not 0, each counted ``weight`` times.
 
     ``denominator`` is ``'label'`` (d = actual) or ``'prediction'`` (d = predicted).
     Zero denominators add nothing but still count in the caller's row count,
@@ -76,4 +83,5 @@ def relative_error_sum(actual: str | Column, predicted: str | Column, denominato
         d = p
     else:
         raise ValueError("denominator must be 'label' or 'prediction'")
-    return F.sum(F.when(d != 0, F.abs(p - y) / d))
+    error = F.abs(p - y) / d
+    return F.sum(F.when(d != 0, error if weight is None else error * _col(weight)))

@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from tabml.operators.vocab import indexer_models, require_columns
 
-ENCODINGS = ("one_hot", "index")
-
 
 def index_col(c: str) -> str:
     """Name of the index column of category column ``c``."""
@@ -36,30 +34,12 @@ def one_hot_col(c: str) -> str:
     return f"onehot_{c}"
 
 
-def encoder_stages(labels: dict[str, list[str]], categories: Sequence[str],
-                   numerics: Sequence[str], encoding: str = "one_hot",
-                   features_col: str = "features", handle_invalid: str = "error",
-                   categories_last: bool = False) -> list:
-    """Stages that index ``categories`` with ``labels`` and assemble them with ``numerics``.
-
-    Categories come first unless ``categories_last`` is set (the classifier's order).
-    """
-    if encoding not in ENCODINGS:
-        raise ValueError(f"encoding must be one of {ENCODINGS}")
+def index_stages(labels: dict[str, list[str]], categories: Sequence[str], numerics: Sequence[str],
+                 features_col: str = "features", handle_invalid: str = "error") -> list:
+    """Stages that index ``categories`` with ``labels`` and assemble them, followed by ``numerics``."""
     idx_cols = [index_col(c) for c in categories]
-    stages: list = indexer_models(labels, categories, idx_cols, handle_invalid)
-    if encoding == "one_hot":
-        # A column with one category has a block of k - 1 = 0 slots; OneHotEncoder rejects it.
-        varied = [c for c in categories if len(labels[c]) > 1]
-        cat_cols = [one_hot_col(c) for c in varied]
-        if varied:
-            stages.append(OneHotEncoder(inputCols=[index_col(c) for c in varied], outputCols=cat_cols,
-                                        dropLast=True, handleInvalid="error"))
-    else:
-        cat_cols = idx_cols
-    inputs = list(numerics) + cat_cols if categories_last else cat_cols + list(numerics)
-    stages.append(VectorAssembler(inputCols=inputs, outputCol=features_col, handleInvalid="error"))
-    return stages
+    return [*indexer_models(labels, categories, idx_cols, handle_invalid),
+            VectorAssembler(inputCols=[*idx_cols, *numerics], outputCol=features_col, handleInvalid="error")]
 
 
 def features_array(col: str, df: DataFrame, name: str | None = None):
@@ -120,23 +100,12 @@ def encode_frame(df: DataFrame, labels: dict[str, list[str]], categories: Sequen
     return out
 
 
-def cap_categorical(df: DataFrame, features_col: str, max_arity: int) -> DataFrame:
-    """Mark categorical slots with more than ``max_arity`` values as continuous in the metadata.
+def require_rows_for_categories(df: DataFrame, features_col: str, n_rows: int) -> None:
+    """Fail, naming the slot, if a categorical slot has more values than there are training rows.
 
-    Tree learners need at least as many bins as a slot has categories, and
-    never use more bins than training rows; a slot with more categories than
-    rows is therefore treated as an ordered number instead.
+    Tree learners use no more bins than training rows, and need one bin for each value of a slot.
     """
-    meta = df.schema[features_col].metadata
-    attr = meta.get("ml_attr", {})
-    attrs = attr.get("attrs", {})
-    nominal = attrs.get("nominal", [])
-    keep = [a for a in nominal if int(a.get("num_vals", len(a.get("vals", [])))) <= max_arity]
-    moved = [{k: v for k, v in a.items() if k in ("idx", "name")} for a in nominal if a not in keep]
-    if not moved:
-        return df
-    new_attrs = dict(attrs, nominal=keep, numeric=attrs.get("numeric", []) + moved)
-    if not keep:
-        new_attrs.pop("nominal")
-    new_meta = dict(meta, ml_attr=dict(attr, attrs=new_attrs))
-    return df.withColumn(features_col, F.col(features_col).alias(features_col, metadata=new_meta))
+    for slot, arity in sorted(categorical_arities(df, features_col).items()):
+        if arity > n_rows:
+            raise ValueError(f"slot {slot} of {features_col} has {arity} categories but only {n_rows} training "
+                             "rows; train on more rows or lower the number of categories a slot may have")

@@ -1,9 +1,8 @@
 """Partition layout of tables that are read many times, such as training sets.
 
 Tree learners and cross-validation scan their cached input once per tree
-level and per candidate, with one task per partition.  A small input file can
-arrive as a single partition, which would train on one core; a large one
-arrives already spread and is left alone.
+level and per candidate, with one task per partition.  Input can arrive in one
+partition, which would train on one core.
 """
 
 from __future__ import annotations
@@ -13,16 +12,15 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Deal ``df``'s rows evenly over as many partitions as the cluster has cores, if it has fewer.
+    """Deal ``df``'s rows evenly over the cluster's cores, or over as many partitions as shuffles use.
 
     Round-robin rather than hashing a key: many copies of one key would
     otherwise all land in one partition.  Spark sorts each input partition
     before dealing its rows, so a recomputed partition gets the same rows.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    spark = df.sparkSession
+    return df.repartition(min_partitions or max(spark.sparkContext.defaultParallelism,
+                                                int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def cache_for_training(df: DataFrame) -> DataFrame:

@@ -19,10 +19,15 @@ from tabml.functions.columns import relative_error_sum
 
 
 def relative_error(df: DataFrame, label: str, prediction: str, denominator: str,
-                   n_col: str = "n_test", error_col: str = "relative_error") -> DataFrame:
-    """One row: the number of scored rows and the relative error (NULL when there are none)."""
-    return df.agg(F.count("*").alias(n_col),
-                  relative_error_sum(label, prediction, denominator).alias("_sum")).select(
+                   n_col: str = "n_test", error_col: str = "relative_error",
+                   weight: str | None = None) -> DataFrame:
+    """One row: the number of scored rows and the relative error (NULL when there are none).
+
+    ``weight`` names a column that tells how many scored rows a row stands for.
+    """
+    n = F.count("*") if weight is None else F.coalesce(F.sum(weight), F.lit(0))
+    return df.agg(n.alias(n_col),
+                  relative_error_sum(label, prediction, denominator, weight).alias("_sum")).select(
         n_col, F.try_divide(F.coalesce("_sum", F.lit(0.0)), F.col(n_col)).cast("double").alias(error_col))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import is_usable_number, trunc_seconds
@@ -43,6 +43,13 @@ def failure_class_filter(readings: DataFrame,
     return readings.where(F.col("component").isin(*components))
 
 
+def is_pre_failure(components: Sequence[str] = SELECTED_COMPONENTS) -> Column:
+    """Whether a reading is of a failed unit under a selected component and no later than the failure."""
+    return (F.col("component").isin(*components)
+            & (F.col("failed") == 1)
+            & (trunc_seconds("fail_time") >= F.col("acq_time")))
+
+
 def pre_failure_readings(readings: DataFrame,
                          components: Sequence[str] = SELECTED_COMPONENTS) -> DataFrame:
     """Readings of failed units under a selected component, taken no later than the failure.
@@ -50,11 +57,7 @@ def pre_failure_readings(readings: DataFrame,
     The failure time is truncated to whole seconds first; a NULL in any of the
     four columns drops the row.
     """
-    return readings.where(
-        F.col("component").isin(*components)
-        & (F.col("failed") == 1)
-        & (trunc_seconds("fail_time") >= F.col("acq_time"))
-    )
+    return readings.where(is_pre_failure(components))
 
 
 def horizon_label(horizon: int = HORIZON_SECONDS, healthy: str = HEALTHY_CLASS):
@@ -98,16 +101,19 @@ def failure_class_counts(readings: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"), F.count_distinct("unit_id").alias("n_units"))
 
 
-def subtract_rows(df: DataFrame, other: DataFrame) -> DataFrame:
+def subtract_rows(df: DataFrame, other: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows of ``df`` that occur nowhere in ``other``; other rows keep all their repeats.
 
+    Rows are compared in ``columns``, by default all of ``df``.
+
     NULLs compare equal.  ``other`` is reduced to distinct rows first (partial
     aggregation collapses repeats before the shuffle); unlike
     ``DataFrame.subtract``, the remaining rows of ``df`` are not deduplicated.
     """
-    keys = other.select(*df.columns).distinct()
+    columns = list(columns or df.columns)
+    keys = other.select(*columns).distinct()
     cond = None
-    for c in df.columns:
+    for c in columns:
         e = df[c].eqNullSafe(keys[c])
         cond = e if cond is None else (cond & e)
     return df.join(keys, cond, "left_anti")

@@ -30,12 +30,11 @@ def value_spread(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count("*").alias("distinct_values"), F.max("count").alias("max_count"))
 
 
-def approx_category_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.02) -> DataFrame:
+def approx_category_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct counts of non-NULL values, all columns in one pass and no shuffle of values.
 
-    ``rsd`` 0.02 keeps 4096 registers per column: small counts come out exact
-    (linear counting) and large ones within a few percent, while a smaller
-    ``rsd`` makes each partition's sketch much slower to build and merge.
+    ``rsd`` is the relative standard error.  At 0.01 an estimate that is off by
+    5% is five standard errors out, and small counts come out exact.
     """
     agg = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns])
     return agg.unpivot([], list(columns), "column_name", "approx_distinct").select(
@@ -59,17 +58,16 @@ def quantile_edges(df: DataFrame, columns: Sequence[str], bins: int = 120,
 
 
 def vector_category_map(df: DataFrame, features_col: str, max_categories: int) -> DataFrame:
-    """Slots of a vector column with at most ``max_categories`` distinct values, numbered ascending.
+    """Slots of a vector column with at most ``max_categories`` distinct values, and their numbering.
 
-    One row per (slot, value) of a categorical slot: category = position of the
-    value in ascending order from 0.  ``VectorIndexer`` finds the slots: each
-    partition keeps at most ``max_categories + 1`` values per slot and the
-    sets are merged, so continuous slots never shuffle their values.  The
-    result is bounded by slots x ``max_categories`` rows.
+    One row per (slot, value) of a categorical slot, numbered from 0: first 0.0
+    if it occurs, then the other values in ascending order.  ``VectorIndexer``
+    finds and numbers them: each partition keeps at most ``max_categories + 1``
+    values per slot and the sets are merged, so continuous slots never shuffle
+    their values.  The result is bounded by slots x ``max_categories`` rows.
     """
     model = VectorIndexer(inputCol=features_col, outputCol="_indexed",
                           maxCategories=max_categories).fit(df.select(features_col))
-    rows = [(int(slot), float(value), i)
-            for slot, values in sorted(model.categoryMaps.items())
-            for i, value in enumerate(sorted(values))]
+    rows = [(int(slot), float(value), int(i))
+            for slot, values in sorted(model.categoryMaps.items()) for value, i in values.items()]
     return df.sparkSession.createDataFrame(rows, "slot int, value double, category int")

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 WHITESPACE = r"(?U)\s+"
 DEFAULT_BUCKETS = 1 << 18
 
-_SPARSE_SCHEMA = ("struct<v: struct<type: tinyint, size: int, indices: array<int>, "
-                  "values: array<double>>>")
-
 
 def tokens(text: str | Column) -> Column:
     """Lower-cased maximal runs of non-white-space characters, in order; NULL text gives NULL."""
@@ -35,9 +32,8 @@ def tokenize(df: DataFrame, key: str, text: str) -> DataFrame:
 
 def sparse_entries(vector_col: str) -> Column:
     """(index, value) pairs of a sparse ML vector column, as an array of structs."""
-    unpacked = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _SPARSE_SCHEMA)
-    return F.arrays_zip(unpacked["v"]["indices"].alias("bucket"),
-                        unpacked["v"]["values"].alias("n"))
+    fields = F.unwrap_udt(vector_col)
+    return F.arrays_zip(fields["indices"].alias("bucket"), fields["values"].alias("n"))
 
 
 def term_buckets(df: DataFrame, key: str, text: str, num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:

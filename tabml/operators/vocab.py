@@ -15,12 +15,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.operators.ranking import number_within_groups
 
-# Largest vocabulary, over all columns, that is turned into in-memory indexer stages.
+# Largest vocabulary, over all columns, that encoders may hold in memory unless they are told otherwise.
 MAX_INDEXER_LABELS = 5_000_000
 
 
@@ -43,7 +43,18 @@ def category_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "column_name", "value", "n_rows", "idx")
 
 
-def labels_from_counts(counts: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def merge_spellings(counts: DataFrame) -> DataFrame:
+    """Add ``merged_value`` to vocabulary counts: the most frequent spelling of each category.
+
+    Values of a column are spellings of one category when they are equal without spaces at either end
+    and in lower case.  Ties go to the smaller value in binary order.
+    """
+    spellings = Window.partitionBy("column_name", F.lower(F.trim("value"))).orderBy(F.desc("n_rows"), "value")
+    return counts.withColumn("merged_value", F.first("value").over(spellings))
+
+
+def labels_from_counts(counts: DataFrame, columns: Sequence[str],
+                       max_labels: int = MAX_INDEXER_LABELS) -> dict[str, list[str]]:
     """Labels of each column in index order, from ``(column_name, value, n_rows)`` counts.
 
     The counts are vocabulary metadata (one row per distinct value) and are
@@ -52,25 +63,40 @@ def labels_from_counts(counts: DataFrame, columns: Sequence[str]) -> dict[str, l
     indexers hold in memory anyway.
     """
     rows = (counts.where(F.col("column_name").isin(*columns))
-            .select("column_name", "value", "n_rows").limit(MAX_INDEXER_LABELS + 1).collect())
-    if len(rows) > MAX_INDEXER_LABELS:
-        raise ValueError(f"vocabulary has more than {MAX_INDEXER_LABELS} values; "
-                         "encode such columns by joining the vocabulary table instead")
+            .select("column_name", "value", "n_rows").limit(max_labels + 1).collect())
+    if len(rows) > max_labels:
+        raise ValueError(f"the vocabularies have more than {max_labels} values; index such columns with "
+                         "index_by_vocabulary, or raise max_labels if the driver can hold more")
     grouped: dict[str, list[tuple[int, bytes, str]]] = {c: [] for c in columns}
     for r in rows:
         grouped[r["column_name"]].append((-r["n_rows"], r["value"].encode("utf-8"), r["value"]))
     return {c: [v for _, _, v in sorted(items)] for c, items in grouped.items()}
 
 
-def vocabulary_labels(vocab: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Labels of each column in index order from a vocabulary or count table."""
-    return labels_from_counts(vocab, columns)
+def fit_labels(df: DataFrame, columns: Sequence[str],
+               max_labels: int = MAX_INDEXER_LABELS) -> dict[str, list[str]]:
+    """Frequency-ordered labels of ``columns`` over all rows of ``df``, in one counting pass.
+
+    They are collected for encoders that hold them in memory; more than ``max_labels`` raise an error.
+    """
+    require_columns(df, columns)
+    return labels_from_counts(category_counts(df, columns), columns, max_labels)
 
 
-def fit_labels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Frequency-ordered labels of ``columns`` over all rows of ``df``, in one counting pass."""
+def index_by_vocabulary(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str],
+                        output_cols: Sequence[str]) -> DataFrame:
+    """Add the vocabulary index of each of ``columns``; a value that is missing from it gets k, its size.
+
+    The vocabulary table is joined, never collected, so its size does not matter.
+    """
     require_columns(df, columns)
-    return labels_from_counts(category_counts(df, columns), columns)
+    sizes = {r["column_name"]: r["k"] for r in vocabulary.groupBy("column_name").agg(F.count("*").alias("k")).collect()}
+    for column, output in zip(columns, output_cols):
+        indices = vocabulary.where(F.col("column_name") == column).select(
+            F.col("value").alias("_value"), F.col("idx").cast("int").alias("_idx"))
+        df = df.join(indices, F.col(column) == F.col("_value"), "left").withColumn(
+            output, F.coalesce("_idx", F.lit(sizes.get(column, 0)))).drop("_value", "_idx")
+    return df
 
 
 def require_columns(df: DataFrame, columns: Sequence[str]) -> None:

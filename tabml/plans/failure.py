@@ -10,12 +10,13 @@ labelled rows before the split.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabml.functions.columns import keyed_bucket, trunc_seconds
 from tabml.operators import classification as clf
 from tabml.operators import metrics, prepare, profile, split, vocab
-from tabml.operators.encode import cap_categorical, features_array, vector_indexer
+from tabml.operators.encode import features_array, require_rows_for_categories, vector_indexer
 from tabml.operators.layout import cache_for_training
 from tabml.session import new_path, path_exists
 from tabml.sources import reading_export, sinks
@@ -193,7 +194,9 @@ def failure_forest_vector_indexed(spark: SparkSession, data_dir: str) -> DataFra
         # Category maps cover every labelled row, like the vocabularies; only the forest sees the split.
         slots = vector_indexer("features", "indexed_features", VECTOR_MAX_CATEGORIES).fit(encoded)
         train = encoded.where(F.col("side") == "train")
-        forest = rf.fit(cap_categorical(slots.transform(train), "indexed_features", train.count()))
+        indexed = slots.transform(train)
+        require_rows_for_categories(indexed, "indexed_features", train.count())
+        forest = rf.fit(indexed)
     finally:
         encoded.unpersist()
     model = PipelineModel(stages=list(enc.model.stages) + [slots, forest,
@@ -202,6 +205,74 @@ def failure_forest_vector_indexed(spark: SparkSession, data_dir: str) -> DataFra
     return scored.select(KEY, "failure_class", "predicted_label")
 
 
+def failure_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each source column contributes to the tuned forest; a share near 1 may give the answer away."""
+    tuned = TunedFailureModel(failure_training_table(spark, data_dir))
+    return spark.createDataFrame(clf.column_importance(tuned.encoding, tuned.forest),
+                                 "column_name string, n_slots int, importance double")
+
+
+# ---------------------------------------------------------------- running units
+
+def unit_failure_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units that have not failed, rated by how much their latest reading looks like one before a failure."""
+    model = clf.WarningModel(failure_training_table(spark, data_dir))
+    usable = F.col("acq_time").isNotNull() & F.col("component").isin(*prepare.SELECTED_COMPONENTS)
+    row = F.when(usable, F.struct(*READING_COLUMNS))
+    latest = (readings(spark, data_dir).groupBy("unit_id")
+              .agg(F.max(F.coalesce(F.col("failed") == 1, F.lit(False))).alias("has_failed"),
+                   F.max_by(row, F.when(usable, F.struct("acq_time", "record_id"))).alias("latest"))
+              .where("NOT has_failed AND latest IS NOT NULL").select("latest.*"))
+    scored = model.score(prepare.fill_reading_nulls(latest), prepare.HEALTHY_CLASS)
+    return scored.select("unit_id", "record_id", "acq_time", "predicted_label", "risk")
+
+
+def failure_warning_backtest(spark: SparkSession, data_dir: str, groups: int = 3) -> DataFrame:
+    """Per failed unit, how many of its readings a model that never saw the unit would have got right.
+
+    Units are divided into groups by a hash of their id; each group is scored by a model trained on the
+    other groups.
+    """
+    table = failure_training_table(spark, data_dir).withColumn("_group", keyed_bucket("unit_id", groups, "unit"))
+    scored = None
+    for group in range(groups):
+        held_out, others = F.col("_group") == group, F.col("_group") != group
+        if table.where(held_out).isEmpty() or table.where(others).isEmpty():
+            continue
+        part = clf.WarningModel(table.where(others)).score(table.where(held_out), prepare.HEALTHY_CLASS)
+        scored = part if scored is None else scored.unionByName(part)
+    if scored is None:
+        raise ValueError("a backtest needs labelled readings of units in at least two groups")
+    due = F.col("failure_class") != prepare.HEALTHY_CLASS
+    caught = due & (F.col("predicted_label") == F.col("failure_class"))
+    return scored.groupBy("unit_id").agg(
+        F.count_if(due).alias("n_due"), F.count_if(~due).alias("n_early"), F.count_if(caught).alias("n_caught"),
+        F.count_if(~due & (F.col("predicted_label") != prepare.HEALTHY_CLASS)).alias("n_false"),
+        F.max(F.when(caught, trunc_seconds("fail_time") - F.col("acq_time"))).alias("lead_seconds"))
+
+
+def reading_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled reading with what its unit reported in the 24 hours up to it.
+
+    Readings are windowed per unit and day, each day together with the day before, so that a unit that
+    reports a lot is spread over many tasks.
+    """
+    day = prepare.HORIZON_SECONDS
+    once = readings(spark, data_dir).where("acq_time IS NOT NULL").dropDuplicates([KEY])
+    own_day = F.floor(F.col("acq_time") / day)
+    rows = once.select(
+        KEY, "unit_id", "acq_time", F.when(prepare.is_pre_failure(), prepare.horizon_label()).alias("failure_class"),
+        F.coalesce(F.col("event_type").isin(*RULE_EVENTS), F.lit(False)).alias("alert"),
+        F.when(F.col("reading") != -1, F.col("reading")).alias("value"), own_day.alias("own_day"),
+        F.explode(F.array(own_day, own_day + 1)).alias("day"))
+    past = Window.partitionBy("unit_id", "day").orderBy("acq_time").rangeBetween(-day, 0)
+    described = rows.withColumns({
+        "n_readings": F.count("*").over(past), "n_alerts": F.count_if("alert").over(past),
+        "mean_reading": F.avg("value").over(past)})
+    return described.where("day = own_day AND failure_class IS NOT NULL").select(
+        KEY, "unit_id", "failure_class", "n_readings", "n_alerts", "mean_reading")
+
+
 # ---------------------------------------------------------------- telemetry CSV and exports
 
 def load_reading_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -241,13 +312,12 @@ def classification_job(lines: DataFrame, export_path: str | None = None) -> Data
     export_path = export_path or new_path(spark, "failure_predictions_csv")
     if path_exists(spark, export_path):
         raise FileExistsError(export_path)
-    # The typed readings are written once as a table: every later pass (vocabularies, training,
-    # scoring, export) reads Parquet with pushed-down filters instead of parsing CSV again.
-    typed_path = new_path(spark, "typed_readings")
-    reading_export.load_reading_lines(lines).write.mode("errorifexists").parquet(typed_path)
-    loaded = spark.read.parquet(typed_path).select(*READING_COLUMNS)
-    table = prepare.failure_training_table(loaded)
-    tuned = TunedFailureModel(table)
+    # The training table is written once: every later pass (vocabularies, training, scoring, export)
+    # reads these few rows instead of parsing all lines again.
+    table_path = new_path(spark, "failure_training_table")
+    loaded = reading_export.load_reading_lines(lines).select(*READING_COLUMNS)
+    prepare.failure_training_table(loaded).write.mode("errorifexists").parquet(table_path)
+    tuned = TunedFailureModel(spark.read.parquet(table_path))
     scored = tuned.scored_with_side().where(F.col("side") == "test")
     sinks.write_csv(scored, export_path)
     return scored.select(KEY, "failure_class", "predicted_label", clf.probability_array())

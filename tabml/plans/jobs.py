@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.operators import metrics, prepare, profile, regression, split, text, vocab
-from tabml.operators.encode import encode_frame, encoder_stages, features_array, index_col
+from tabml.operators.encode import encode_frame, features_array, index_col, index_stages
 from tabml.operators.layout import cache_for_training
 from tabml.session import new_path
 from tabml.sources import job_export, sinks
@@ -29,6 +29,8 @@ GBT_ONE_HOT_BINS = 32
 RIDGE_REG = 0.01
 VECTOR_MAX_CATEGORIES = 1550
 SEED = regression.DEFAULT_SEED
+# What the models need of a job; the remarks alone can be several KB.
+MODEL_COLUMNS = [KEY, LABEL, *JOB_CATEGORIES, *JOB_NUMERICS]
 
 
 # ---------------------------------------------------------------- typed job table
@@ -59,6 +61,11 @@ def job_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocab.category_vocabulary(usable_job_rows(spark, data_dir), JOB_CATEGORIES)
 
 
+def merge_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of the c1-c5 categories with the one to use for it, so that encodings stay small."""
+    return vocab.merge_spellings(vocab.category_counts(job_records(spark, data_dir), JOB_CATEGORIES))
+
+
 def category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct values of c1-c5 over all rows, NULL counted as a value."""
     return profile.category_cardinality(job_records(spark, data_dir), JOB_CATEGORIES)
@@ -115,19 +122,20 @@ def _baseline_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = usable_job_rows(spark, data_dir)
     train, test = split.train_test(usable, KEY, TRAIN_FRACTION)
     means = train.groupBy("c3").agg(F.avg(F.col(LABEL).cast("double")).alias("p"))
-    # The per-type means are one row per job type; the join is planned at run time (AQE)
-    # and becomes a broadcast only when the measured side is small enough.
-    return test.join(means, "c3", "inner").select(F.col(LABEL).cast("double").alias("y"), "p")
+    # There are only a few job types, so test rows are counted by type and label before the join:
+    # no task then gets all rows of a type.
+    counts = test.groupBy("c3", F.col(LABEL).cast("double").alias("y")).agg(F.count("*").alias("n"))
+    return counts.join(means, "c3", "inner").select("y", "p", "n")
 
 
 def baseline_error_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative error, divided by the label, of predicting each test job by its job type's training mean."""
-    return metrics.relative_error(_baseline_scored(spark, data_dir), "y", "p", "label")
+    return metrics.relative_error(_baseline_scored(spark, data_dir), "y", "p", "label", weight="n")
 
 
 def baseline_error_by_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`baseline_error_by_label`, divided by the prediction."""
-    return metrics.relative_error(_baseline_scored(spark, data_dir), "y", "p", "prediction")
+    return metrics.relative_error(_baseline_scored(spark, data_dir), "y", "p", "prediction", weight="n")
 
 
 def _train_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +187,7 @@ def linear_gd_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tree models on the typed table
 
 def _fit_forest_pipeline(train: DataFrame, labels: dict[str, list[str]]) -> PipelineModel:
-    stages = encoder_stages(labels, JOB_CATEGORIES, JOB_NUMERICS, "index")
+    stages = index_stages(labels, JOB_CATEGORIES, JOB_NUMERICS)
     arity = max(len(v) for v in labels.values())
     rf = regression.forest("features", LABEL, max(MIN_TREE_BINS, arity), seed=SEED)
     return Pipeline(stages=stages + [rf]).fit(train)
@@ -188,8 +196,8 @@ def _fit_forest_pipeline(train: DataFrame, labels: dict[str, list[str]]) -> Pipe
 def score_open_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted tool days of open jobs (no label yet), from a forest trained on all labelled jobs."""
     records = job_records(spark, data_dir)
-    candidates = prepare.usable_jobs(records.withColumn("_any", F.lit(1)), "_any",
-                                     JOB_CATEGORIES, JOB_NUMERICS).drop("_any")
+    candidates = prepare.usable_jobs(records.withColumn("_any", F.lit(1)), "_any", JOB_CATEGORIES,
+                                     JOB_NUMERICS).select(*MODEL_COLUMNS, "status")
     labels = _job_labels(candidates)
     train = cache_for_training(candidates.where(F.col(LABEL).isNotNull()))
     try:
@@ -202,7 +210,7 @@ def score_open_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_and_reload_job_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Fit the forest with its encoding, save it, load it back and score the test side with both."""
-    usable = usable_job_rows(spark, data_dir)
+    usable = usable_job_rows(spark, data_dir).select(*MODEL_COLUMNS)
     labels = _job_labels(usable)
     train, test = split.train_test(usable, KEY, TRAIN_FRACTION)
     train = cache_for_training(train)
@@ -309,6 +317,34 @@ def union_job_sources(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(export.select(F.lit("export").alias("source"), *JOB_COLUMNS)))
 
 
+def append_new_export_jobs(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Append the export's rows that the job table does not hold yet; returns them with their lines.
+
+    Without ``table_path`` the job table is a copy of ``job_records`` in a new folder.
+    """
+    if table_path is None:
+        table_path = new_path(spark, "job_table")
+        job_records(spark, data_dir).select(*JOB_COLUMNS).write.parquet(table_path)
+    return append_new_jobs(job_lines(spark, data_dir), table_path)
+
+
+def append_new_jobs(lines: DataFrame, table_path: str) -> DataFrame:
+    """Append to the table at ``table_path`` the parsed rows of ``lines`` that equal none of its rows.
+
+    A row counts as held only if all 18 columns are equal, NULL being equal to NULL.  The new rows are
+    written to a folder of their own first, so that what is appended and what is returned agree.
+    """
+    spark = lines.sparkSession
+    parsed = job_export.parse_job_lines(lines)
+    places = ["file_name", "line_no"]
+    rows = parsed.toDF(*places, *JOB_COLUMNS)
+    new_rows = new_path(spark, "new_jobs")
+    prepare.subtract_rows(rows, spark.read.parquet(table_path), JOB_COLUMNS).write.parquet(new_rows)
+    found = spark.read.parquet(new_rows)
+    found.select(*JOB_COLUMNS).write.mode("append").parquet(table_path)
+    return found
+
+
 def shared_job_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """c1-c5 vocabularies over records and export together, with each source's counts."""
     both = union_job_sources(spark, data_dir).select("source", *JOB_CATEGORIES)
@@ -322,12 +358,10 @@ def shared_job_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_export_with_records_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the export's c1-c5 with vocabularies fitted on the typed records; unseen values get k."""
-    labels = _job_labels(usable_job_rows(spark, data_dir))
-    stages = vocab.indexer_models(labels, JOB_CATEGORIES, [index_col(c) for c in JOB_CATEGORIES], "keep")
-    model = PipelineModel(stages=stages)
-    indexed = model.transform(parse_job_lines(spark, data_dir))
-    return indexed.select("file_name", "line_no",
-                          *[F.col(index_col(c)).cast("int").alias(f"idx_{c}") for c in JOB_CATEGORIES])
+    outputs = [index_col(c) for c in JOB_CATEGORIES]
+    rows = parse_job_lines(spark, data_dir).select("file_name", "line_no", *JOB_CATEGORIES)
+    return vocab.index_by_vocabulary(rows, job_category_index(spark, data_dir), JOB_CATEGORIES, outputs).select(
+        "file_name", "line_no", *outputs)
 
 
 def export_training_rows(lines: DataFrame) -> DataFrame:
@@ -392,7 +426,7 @@ def forest_job(lines: DataFrame) -> DataFrame:
     """Hold-out error, divided by the prediction, of a regression forest of Tool Days on an export's lines."""
     spark = lines.sparkSession
     # Parsed once and kept: the vocabularies, the forest and the evaluation all read it.
-    rows = cache_for_training(export_training_rows(lines))
+    rows = cache_for_training(export_training_rows(lines).select(*MODEL_COLUMNS))
     try:
         encoded, arity = _export_encoded(rows, ["index"])
         train = encoded.where(F.col("side") == "train")
@@ -414,7 +448,7 @@ def tool_days_encoding_comparison(spark: SparkSession, data_dir: str) -> DataFra
 def encoding_comparison(lines: DataFrame) -> DataFrame:
     """Boosted trees under one-hot and index encodings of an export's lines, with one split."""
     spark = lines.sparkSession
-    parsed = cache_for_training(export_training_rows(lines))
+    parsed = cache_for_training(export_training_rows(lines).select(*MODEL_COLUMNS))
     try:
         spread = profile.value_spread(parsed, JOB_CATEGORIES).collect()
         distinct = {r["column_name"]: r["distinct_values"] for r in spread}

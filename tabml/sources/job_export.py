@@ -4,8 +4,9 @@ The export dialect is naive: a line is split at *every* comma (quotes mean
 nothing), so a quoted comma in the free-text remarks gives 19 fields and the
 line is not a job row.  Empty fields stay as ``''``.  Positions 7-8 are
 integers and 9-12 are 32-bit floats; all others are text.  A number that does
-not parse becomes NULL in the parsed table, and such lines are listed with a
-reason by :func:`validate_job_lines` so they can be kept out of training.
+not parse, ``nan`` and ``inf`` included, becomes NULL in the parsed table, and
+such lines are listed with a reason by :func:`validate_job_lines` so they can be
+kept out of training.
 
 Input is a line table ``(file_name, line_no, value)``, one row per line.
 """
@@ -99,7 +100,7 @@ def _typed_fields(fields: str, names: list[str], strict: bool = False) -> list:
         if kind == "string":
             out.append(raw.alias(name))
             continue
-        value = parse_int_strict(raw, "int") if kind == "int" else parse_float_strict(raw, "float")
+        value = parse_int_strict(raw, "int") if kind == "int" else parse_float_strict(raw, finite=True)
         if strict:
             message = F.concat(F.lit(f"bad number for {name}: '"), raw, F.lit("' in "),
                                F.col("file_name"), F.lit(" line "), F.col("line_no").cast("string"))
@@ -128,7 +129,7 @@ def _numbers_parse(fields, positions=NUMBER_POSITIONS):
     ok = F.lit(True)
     for i in positions:
         raw = F.get(fields, i)
-        parsed = parse_int_strict(raw) if i in INT_POSITIONS else parse_float_strict(raw)
+        parsed = parse_int_strict(raw) if i in INT_POSITIONS else parse_float_strict(raw, finite=True)
         ok = ok & parsed.isNotNull()
     return ok
 

@@ -28,8 +28,8 @@ _CSV_OPTIONS = {
     # Standard CSV: a quote inside a quoted field is written twice ("a ""b"" c").
     "escape": '"',
 }
-# A quoted field, with "" standing for a quote inside it.
-_QUOTED = r'"(?:[^"]|"")*"'
+# A quoted field.  One with doubled quotes inside matches as several of these in a row.
+_QUOTED = r'"[^"]*"'
 
 
 def _text_schema(fields) -> str:

@@ -1,8 +1,10 @@
 """CSV export of scored and encoded tables, and persistence of fitted models.
 
 CSV cannot hold vectors, so vector and array columns are written as JSON
-arrays of numbers.  Writers never overwrite: if the target path exists the
-write fails and leaves it unchanged.
+arrays of numbers.  Text comes back exactly as it was: a quote inside a quoted
+field is doubled, blanks at either end and line breaks stay, and blank text
+(``""``) differs from NULL (nothing).  Writers never overwrite: if the target
+path exists the write fails and leaves it unchanged.
 """
 
 from __future__ import annotations
@@ -14,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+_EXACT_TEXT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Read as NULL: only a field with nothing in it, so the marker is a character that no text holds.
+_NO_NULL_TEXT = "\u0001"
+
 
 def csv_ready(df: DataFrame) -> DataFrame:
     """Turn vector and array columns into JSON text so every column fits in CSV."""
@@ -39,12 +45,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out = csv_ready(df)
     if single_file:
         out = out.repartition(1)
-    out.write.mode("errorifexists").option("header", "true").csv(path)
+    out.write.mode("errorifexists").options(**_EXACT_TEXT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` back with a declared schema."""
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    return spark.read.schema(schema).options(
+        **_EXACT_TEXT, multiLine="true", nullValue=_NO_NULL_TEXT).csv(path)
 
 
 def save_model(model: PipelineModel, path: str) -> None:

@@ -25,10 +25,12 @@ READING_SCHEMA = ", ".join(f"{n} {t}" for n, t in READING_FIELDS)
 DECLARED_HEADER = ",".join(READING_COLUMNS)
 
 
-def _source(spark: SparkSession, source_dir: str, schema: str, max_files_per_trigger: int) -> DataFrame:
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_dir))
+def _source(spark: SparkSession, source_dir: str, schema: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Files as they arrive; every batch takes all that wait unless ``max_files_per_trigger`` is set."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def _sink(df: DataFrame, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -46,7 +48,7 @@ def stream_data_lines(lines: DataFrame) -> DataFrame:
 
 def start_reading_ingest(spark: SparkSession, source_dir: str, readings_path: str, quarantine_path: str,
                          checkpoint_dir: str, available_now: bool = True,
-                         max_files_per_trigger: int = 1) -> list[StreamingQuery]:
+                         max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Two queries over the same landing folder: typed readings, and flagged lines (quarantine)."""
     parsed = reading_export.parse_fields(
         stream_data_lines(_source(spark, source_dir, LINE_SCHEMA, max_files_per_trigger)))
@@ -59,7 +61,7 @@ def start_reading_ingest(spark: SparkSession, source_dir: str, readings_path: st
 
 
 def start_failure_labels(spark: SparkSession, source_dir: str, out_path: str, checkpoint_dir: str,
-                         available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each arriving reading that passes the failure filter, labelled and filled.
 
     The label of a reading depends on that reading alone, so no state is kept
@@ -96,7 +98,7 @@ def guard_categories(df: DataFrame, guards: dict[str, list[str]]) -> DataFrame:
 
 def start_scoring(spark: SparkSession, source_dir: str, model_path: str, out_path: str,
                   checkpoint_dir: str, available_now: bool = True,
-                  max_files_per_trigger: int = 1) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Score arriving readings that pass the failure filter with a saved model, loaded once."""
     model, guards = tolerant(PipelineModel.load(model_path))
     readings = prepare.failure_training_table(

@@ -1,68 +1,62 @@
-"""Fitted stages are reused unchanged, vocabularies span train and test, vector indexing."""
+"""Fitted encodings are reused unchanged, vocabularies span all rows, and indices survive any join order."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 
 from tabml.operators import vocab
-from tabml.operators.encode import vector_indexer
+from tabml.operators.encode import categorical_arities, require_rows_for_categories
 
-
-def test_prefitted_stage_ignores_later_fit_data(spark):
-    df1 = spark.createDataFrame([("a", 1), ("b", 1), ("c", 3), ("c", 4)], "a string, b long")
-    df2 = spark.createDataFrame([("b", 1), ("b", 1), ("c", 3)], "a string, b long")
-    df_out = spark.createDataFrame([("l", 1), ("m", 1), ("n", 3)], "k string, b long")
-    labels = vocab.vocabulary_labels(vocab.category_vocabulary(df1, ["a"]), ["a"])
-    assert labels["a"] == ["c", "a", "b"]
-    stage = vocab.indexer_models(labels, ["a"], ["int_a"])[0]
-    model = Pipeline(stages=[stage]).fit(df_out)
-    assert [r["int_a"] for r in model.transform(df2).collect()] == [2.0, 2.0, 0.0]
+# Made-up jobs: shift and drill model.
+JULY = [("night", "DR-9"), ("day", "DR-9"), ("night", "TX-1"), ("night", "DR-9")]
+AUGUST = [("relief", "TX-1"), ("day", "QQ-4"), ("day", "TX-1")]
 
 
 @pytest.fixture(scope="module")
-def parts(spark):
-    schema = "col1 string, col2 long, col3 string"
-    train = spark.createDataFrame([("b", 1, "a"), ("b", 1, "b"), ("c", 3, "a")], schema)
-    test = spark.createDataFrame([("a", 1, "c"), ("a", 1, "a"), ("c", 3, "a")], schema)
-    return train, test
-
-
-def test_shared_vocabulary_and_vector_index(spark, parts):
-    train, test = parts
-    both = train.union(test)
-    labels = vocab.vocabulary_labels(vocab.category_vocabulary(both, ["col1", "col3"]), ["col1", "col3"])
-    assert labels == {"col1": ["a", "b", "c"], "col3": ["a", "b", "c"]}
-    stages = vocab.indexer_models(labels, ["col1", "col3"], ["int_col1", "int_col3"])
-    one_by_one = both
-    for s in stages:
-        one_by_one = s.transform(one_by_one)
-    as_sequence = PipelineModel(stages=stages).transform(both)
-    assert sorted(one_by_one.collect()) == sorted(as_sequence.collect())
-    assembler = VectorAssembler(inputCols=["int_col1", "col2", "int_col3"], outputCol="features")
-    assembled = assembler.transform(as_sequence)
-    vim = vector_indexer("features", "indexed", 2).fit(assembled)
-    assert vim.categoryMaps == {1: {1.0: 0, 3.0: 1}}
-    model = Pipeline(stages=stages + [assembler, vim]).fit(train)
-    out = model.transform(test).select(vector_to_array("features").alias("f"),
-                                       vector_to_array("indexed").alias("i")).collect()
-    assert [(r["f"], r["i"]) for r in out] == [
-        ([0.0, 1.0, 2.0], [0.0, 0.0, 2.0]),
-        ([0.0, 1.0, 0.0], [0.0, 0.0, 0.0]),
-        ([2.0, 3.0, 0.0], [2.0, 1.0, 0.0])]
-
-
-def test_train_only_vocabulary_rejects_unseen_test_values(spark, parts):
-    train, test = parts
-    labels = vocab.vocabulary_labels(vocab.category_vocabulary(train, ["col1", "col3"]), ["col1", "col3"])
-    stages = vocab.indexer_models(labels, ["col1", "col3"], ["int_col1", "int_col3"])
-    with pytest.raises(Exception):
-        PipelineModel(stages=stages).transform(test).collect()
-    keep = vocab.indexer_models(labels, ["col1"], ["int_col1"], handle_invalid="keep")[0]
-    got = [r["int_col1"] for r in keep.transform(test).collect()]
-    assert got == [2.0, 2.0, 1.0]
+def months(spark):
+    return tuple(spark.createDataFrame(rows, "shift string, drill string") for rows in (JULY, AUGUST))
+
+
+def test_fitting_again_leaves_fitted_indexers_alone(months):
+    july, august = months
+    stages = vocab.indexer_models(vocab.fit_labels(july, ["shift"]), ["shift"], ["shift_no"], "keep")
+    refitted = Pipeline(stages=stages).fit(august)
+    assert refitted.stages[0].labels == ["night", "day"]
+    assert [r["shift_no"] for r in refitted.transform(august).collect()] == [2.0, 1.0, 1.0]
+
+
+def test_vocabulary_of_all_rows_knows_every_side(months):
+    july, august = months
+    columns, outputs = ["shift", "drill"], ["shift_no", "drill_no"]
+    labels = vocab.fit_labels(july.unionByName(august), columns)
+    assert labels == {"shift": ["day", "night", "relief"], "drill": ["DR-9", "TX-1", "QQ-4"]}
+    together = PipelineModel(stages=vocab.indexer_models(labels, columns, outputs)).transform(august)
+    assert [(r["shift_no"], r["drill_no"]) for r in together.collect()] == [(2.0, 1.0), (0.0, 2.0), (0.0, 1.0)]
+    with pytest.raises(Exception, match="relief"):
+        only_july = vocab.indexer_models(vocab.fit_labels(july, columns), columns, outputs)
+        PipelineModel(stages=only_july).transform(august).collect()
+
+
+def test_joined_vocabulary_gives_the_indices_of_fitted_stages(months):
+    july, august = months
+    columns, outputs = ["shift", "drill"], ["shift_no", "drill_no"]
+    rows = august.unionByName(july.limit(0)).union(august.sparkSession.createDataFrame([("", None)], august.schema))
+    joined = vocab.index_by_vocabulary(rows, vocab.category_vocabulary(july, columns), columns, outputs)
+    assert sorted((r["shift_no"], r["drill_no"]) for r in joined.collect()) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_too_large_vocabulary_is_refused(months):
+    with pytest.raises(ValueError, match="more than 1 values"):
+        vocab.fit_labels(months[0], ["shift"], max_labels=1)
+
+
+def test_spellings_merge_into_the_most_frequent(spark):
+    rows = [("Nord",)] * 2 + [(" nord ",)] * 3 + [("NORD",), ("n ord",), ("",), (None,)]
+    counts = vocab.category_counts(spark.createDataFrame(rows, "c string"), ["c"])
+    merged = {r["value"]: r["merged_value"] for r in vocab.merge_spellings(counts).collect()}
+    assert merged == {"Nord": " nord ", " nord ": " nord ", "NORD": " nord ", "n ord": "n ord", "": ""}
 
 
 def test_frequency_ties_use_binary_order(spark):
@@ -81,18 +75,15 @@ def test_driver_ordering_equals_distributed_ranking(spark, data_root):
     assert vocab.fit_labels(df, cols) == by_rank
 
 
-def test_cap_categorical_moves_wide_slots_to_numeric(spark):
-    from tabml.operators.encode import cap_categorical, categorical_arities
-
+def test_more_categories_than_training_rows_names_the_slot(spark):
     rows = [(f"v{i % 7}", f"w{i % 2}", float(i)) for i in range(30)]
     df = spark.createDataFrame(rows, "a string, b string, x double")
-    labels = vocab.fit_labels(df, ["a", "b"])
-    stages = vocab.indexer_models(labels, ["a", "b"], ["ia", "ib"])
+    stages = vocab.indexer_models(vocab.fit_labels(df, ["a", "b"]), ["a", "b"], ["ia", "ib"])
     out = VectorAssembler(inputCols=["ia", "ib", "x"], outputCol="f").transform(PipelineModel(stages=stages).transform(df))
     assert categorical_arities(out, "f") == {0: 7, 1: 2}
-    capped = cap_categorical(out, "f", 5)
-    assert categorical_arities(capped, "f") == {1: 2}
-    assert capped.collect() == out.collect()
+    require_rows_for_categories(out, "f", 7)
+    with pytest.raises(ValueError, match="slot 0 .* 7 categories but only 6"):
+        require_rows_for_categories(out, "f", 6)
 
 
 def test_missing_columns_are_named(spark):

@@ -45,3 +45,11 @@ def test_quarantine_lists_only_lines_not_loaded_as_written(lines):
            for r in reading_export.validate_reading_lines(lines).collect()}
     assert got == {3: ("bad_number", 9), 4: ("field_count", 5), 5: ("field_count", 10),
                    8: ("bad_number", 9)}
+
+
+def test_long_quoted_field_is_one_field(spark):
+    long = "x, " * 14_000
+    line = f'7,1,1006,"{long}",can0,label3,,1,9'
+    lines = spark.createDataFrame([("b.csv", 1, HEADER), ("b.csv", 2, line)], "file_name string, line_no bigint, value string")
+    assert reading_export.validate_reading_lines(lines).count() == 0
+    assert reading_export.load_reading_lines(lines).first()["event_type"] == long

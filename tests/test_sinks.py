@@ -38,3 +38,13 @@ def test_single_file(spark):
     data_files = [f for f in list_files(spark, path) if not f.startswith(("_", "."))]
     assert len(data_files) == 1
     assert sinks.read_csv(spark, path, "id long, s string").count() == 1000
+
+
+def test_any_text_comes_back_unchanged(spark):
+    # Made-up awkward texts.
+    texts = [" warning", "late ", "", None, 'say "hi", then', "two\nlines", "a\\b", '"', "tab\t", "\r\n"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    path = new_path(spark, "test_texts")
+    sinks.write_csv(df, path, single_file=True)
+    back = {r["i"]: r["t"] for r in sinks.read_csv(spark, path, "i int, t string").collect()}
+    assert [back[i] for i in range(len(texts))] == texts
