@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tabml.llm.arrow import text_bytes, text_slices
 from tabml.llm.hashing import Runs, byte_units, gram_hashes, least_in_window, run_hashes, word_hashes
-from tabml.llm.tables import stored
+from tabml.llm.tables import discard, stored
 
 # Texts are worked on in parts of about this many bytes.
 PART_BYTES = 1 << 20
@@ -135,26 +135,33 @@ def repeated_spans(docs: DataFrame, repeat: Repeat) -> DataFrame:
     seen = (F.min("doc") < F.max("doc")) if repeat.later_only else (F.count("*") > 1)
     common = regions.groupBy("near").agg(seen.alias("_common")).where("_common").select("near")
     alive = stored(regions.join(common, "near"), "repeated-regions")
+    discard(regions)
 
     # Regions with the same text form a kind; several kinds may share only some of their windows.
     kinds = alive.groupBy("near", "full", "check").agg(F.min(place).alias("origin"), F.count("*").alias("copies"))
     kinds = stored(kinds, "region-kinds")
     mixed = kinds.groupBy("near").agg(F.count("*").alias("kinds")).where("kinds > 1").select("near", F.lit(True).alias("mixed"))
+    labelled = stored(kinds.join(mixed, "near", "left"), "mixed-kinds")
     sorted_out = stored(
-        alive.join(stored(kinds.join(mixed, "near", "left"), "mixed-kinds"), ["near", "full", "check"])
+        alive.join(labelled, ["near", "full", "check"])
         .withColumns({
             "gone": (F.col("doc") > F.col("origin.doc")) if repeat.later_only else (F.col("copies") > 1),
             "open": F.coalesce("mixed", F.lit(False)) & (
                 (F.col("doc") == F.col("origin.doc")) if repeat.later_only else (place == F.col("origin")))})
         .where("gone OR open").select("doc", "copy", "low", "span", "gone", "open"), "sorted-regions")
+    discard(alive, kinds, labelled)
 
     wanted = sorted_out.where("open").groupBy("doc", "copy").agg(F.collect_set(F.struct("low", "span")).alias("wanted"))
     windows = stored(texts.join(wanted, ["doc", "copy"]).select("doc", "copy", "text", "wanted").mapInArrow(
         find_windows, "doc long, copy long, low long, full long, check long"), "windows")
-    repeated = windows.groupBy("full", "check").agg(seen.alias("_common"), F.min("doc").alias("first")).where("_common")
-    again = windows.join(repeated.drop("_common"), ["full", "check"])
+    first = [F.min("doc").alias("first")] if repeat.later_only else []
+    repeated = stored(windows.groupBy("full", "check").agg(seen.alias("_common"), *first)
+                      .where("_common").drop("_common"), "repeated-windows")
+    again = windows.join(repeated, ["full", "check"])
     if repeat.later_only:
         again = again.where("doc > first")
+    again = stored(again.select("doc", "copy", "low"), "windows-to-remove")
+    discard(windows, repeated)
 
     gone = sorted_out.where("gone").select("doc", "copy", "low", (F.col("low") + F.col("span") + repeat.length).alias("high"))
     single = again.select("doc", "copy", "low", (F.col("low") + repeat.length).alias("high"))
