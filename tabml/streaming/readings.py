@@ -21,8 +21,6 @@ from tabml.sources.tables import READING_COLUMNS, READING_FIELDS
 
 LINE_SCHEMA = "file_name string, line_no bigint, value string"
 READING_SCHEMA = ", ".join(f"{n} {t}" for n, t in READING_FIELDS)
-# The header a telemetry export starts with: the declared column names.
-DECLARED_HEADER = ",".join(READING_COLUMNS)
 
 
 def _source(spark: SparkSession, source_dir: str, schema: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -40,18 +38,32 @@ def _sink(df: DataFrame, out_path: str, checkpoint: str, available_now: bool) ->
     return writer.start(out_path)
 
 
-def stream_data_lines(lines: DataFrame) -> DataFrame:
-    """Lines that hold data: not a file's line 1, not a repeated header, not empty."""
-    return lines.where((F.col("line_no") != 1) & (F.col("value") != F.lit(DECLARED_HEADER))
-                       & (F.col("value") != F.lit("")))
+def landed_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each line 1 in the landing folder, with the first file that has it.  One short row per header text."""
+    lines = spark.read.schema(LINE_SCHEMA).parquet(source_dir)
+    return lines.where("line_no = 1").groupBy(F.col("value").alias("_header")).agg(F.min("file_name").alias("_first_file"))
+
+
+def stream_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Lines that hold data: not empty, not a file's line 1, and not a copy of a header.
+
+    A header is line 1 of the file itself or of one that comes before it in name order.  A line that
+    equals only a later file's line 1 is data.
+    """
+    known = lines.where("line_no != 1 AND value != ''").join(headers, F.col("value") == F.col("_header"), "left")
+    return known.where("_first_file IS NULL OR _first_file > file_name").drop("_header", "_first_file")
 
 
 def start_reading_ingest(spark: SparkSession, source_dir: str, readings_path: str, quarantine_path: str,
                          checkpoint_dir: str, available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Two queries over the same landing folder: typed readings, and flagged lines (quarantine)."""
-    parsed = reading_export.parse_fields(
-        stream_data_lines(_source(spark, source_dir, LINE_SCHEMA, max_files_per_trigger)))
+    """Two queries over the same landing folder: typed readings, and flagged lines (quarantine).
+
+    Header texts are looked up once, when the queries start.  A query that keeps running skips line 1
+    of every later file too, but knows a new header text's copies only after a restart.
+    """
+    lines = _source(spark, source_dir, LINE_SCHEMA, max_files_per_trigger)
+    parsed = reading_export.parse_fields(stream_data_lines(lines, landed_headers(spark, source_dir)))
     return [
         _sink(reading_export.typed_readings(parsed), readings_path, f"{checkpoint_dir}/readings",
               available_now),

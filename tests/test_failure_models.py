@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabml.operators import classification as clf
 from tabml.plans import failure
 from tabml.session import new_path, path_exists
+from tabml.sources import sinks
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +68,9 @@ def test_classification_job_exports_and_refuses_existing_path(spark, data_dir):
     path = new_path(spark, "test_failure_export")
     out = failure.failure_classification_job(spark, data_dir, export_path=path)
     rows = out.collect()
+    assert all(sum(r["probability"]) == pytest.approx(1) for r in rows)
+    common = max(sum(r["failure_class"] == c for r in rows) for c in {r["failure_class"] for r in rows})
+    assert sum(r["predicted_label"] == r["failure_class"] for r in rows) > common
     assert path_exists(spark, path)
     exported = spark.read.option("header", "true").csv(path)
     assert "probability" in exported.columns and "features" in exported.columns
@@ -73,3 +78,40 @@ def test_classification_job_exports_and_refuses_existing_path(spark, data_dir):
     assert exported.where(~F.col("features").startswith("[")).count() == 0
     with pytest.raises(FileExistsError):
         failure.failure_classification_job(spark, data_dir, export_path=path)
+
+
+def test_columns_importance(spark, data_dir):
+    rows = {r["column_name"]: r for r in failure.failure_feature_importance(spark, data_dir).collect()}
+    assert list(rows) == ["record_id", "failed", "acq_time", "fail_time", "reading", "event_type", "channel", "component"]
+    assert sum(r["importance"] for r in rows.values()) == pytest.approx(1)
+    assert min(r["importance"] for r in rows.values()) >= 0 and rows["failed"]["importance"] == 0
+
+
+def test_watchlist_rates_running_units_by_their_latest_reading(spark, data_dir):
+    readings = failure.readings(spark, data_dir).toPandas()
+    got = failure.unit_failure_watchlist(spark, data_dir).toPandas().set_index("unit_id")
+    running = readings[~readings.unit_id.isin(readings[readings.failed == 1].unit_id)]
+    usable = running[running.acq_time.notna() & running.component.isin(["label1", "label3", "label6"])]
+    latest = usable.sort_values(["acq_time", "record_id"]).groupby("unit_id").tail(1).set_index("unit_id")
+    assert got.record_id.to_dict() == latest.record_id.to_dict()
+    assert got.risk.between(0, 1).all() and (got.risk[got.predicted_label != "all_good"] > 0.25).all()
+
+
+def test_backtest_of_unseen_units(spark, data_dir, sides):
+    got = failure.failure_warning_backtest(spark, data_dir).toPandas()
+    assert (got.n_due + got.n_early).sum() == len(sides)
+    assert (got.n_caught <= got.n_due).all() and (got.n_false <= got.n_early).all()
+    assert got.lead_seconds.dropna().between(0, 86400).all()
+    right = (got.n_caught + got.n_early - got.n_false).sum() / len(sides)
+    assert right > sides.failure_class.value_counts(normalize=True).max()
+
+
+def test_blank_text_is_a_category_like_any_other(spark, data_dir):
+    table = failure.failure_training_table(spark, data_dir).limit(400).withColumn(
+        "event_type", F.when(F.col("record_id") % 3 == 0, "").otherwise(F.col("event_type")))
+    encoding = clf.fit_failure_encoding(table)
+    forest = clf.forest_classifier(num_trees=2, max_depth=3).fit(encoding.model.transform(table))
+    path = new_path(spark, "blank_model")
+    sinks.save_model(clf.scoring_model(encoding, forest), path)
+    assert "" in encoding.category_labels["event_type"]
+    assert sinks.load_model(path).transform(table).where("predicted_label IS NOT NULL").count() == 400

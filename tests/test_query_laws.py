@@ -9,8 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabml.operators.encode import categorical_arities
+from tabml.operators.layout import cache_for_training
 from tabml.plans import failure, jobs
 from tabml.session import new_path
+from tabml.sources import job_export
+from tabml.sources.tables import JOB_COLUMNS
 from tests.test_text import murmur3_32
 
 
@@ -95,3 +99,44 @@ def test_model_summary(spark, data_dir):
     assert s["num_features"] == 5 + sum(v - 1 for v in k.values())
     assert s["num_classes"] == table.select("failure_class").distinct().count()
     assert s["total_nodes"] >= s["num_trees"]
+
+
+def test_indexed_jobs_record_the_arity_of_each_category(spark, data_dir):
+    out = jobs.encode_jobs_indexed(spark, data_dir)
+    sizes = Counter(r["column_name"] for r in jobs.job_category_index(spark, data_dir).collect())
+    assert categorical_arities(out, "features") == {i: sizes[c] for i, c in enumerate(["c1", "c2", "c3", "c4", "c5"])}
+
+
+def test_only_new_export_rows_are_appended(spark, data_dir):
+    records = jobs.job_records(spark, data_dir).select(*JOB_COLUMNS)
+    table = new_path(spark, "job_table")
+    records.write.parquet(table)
+    before = records.count()
+    added = jobs.append_new_export_jobs(spark, data_dir, table)
+    assert 0 < added.count() == spark.read.parquet(table).count() - before
+    assert added.select(*JOB_COLUMNS).intersect(records).count() == 0
+    assert jobs.append_new_export_jobs(spark, data_dir, table).count() == 0
+    assert spark.read.parquet(table).count() == before + added.count()
+
+
+def test_bad_number_words_go_to_the_quarantine(spark):
+    # A made-up export with one good and one bad job.
+    names = "job_ref,c1,c2,c3,c4,c5,site_code,Tool Days,crew_size,x1,x2,x3,x4,start_date,end_date,supervisor,status,remarks"
+    good = "JR-1,a,b,c,d,e,s,3,2,1.5,0.1,2.0,9.5,2024-01-01,2024-01-04,v,closed,fine"
+    lines = spark.createDataFrame([("f", 1, names), ("f", 2, good), ("f", 3, good.replace("1.5", "nan")), ("f", 4, good.replace("9.5", "-inf"))],
+                                  "file_name string, line_no bigint, value string")
+    assert [r["line_no"] for r in job_export.validate_job_lines(lines).where("reason = 'bad_number'").orderBy("line_no").collect()] == [3, 4]
+    assert jobs.export_training_rows(lines).count() == 1
+
+
+def test_cached_tables_leave_out_remarks(spark, data_dir, monkeypatch):
+    cached = []
+
+    def note(df):
+        cached.append(df.columns)
+        return cache_for_training(df)
+
+    monkeypatch.setattr(jobs, "cache_for_training", note)
+    for job in (jobs.tool_days_forest_job, jobs.tool_days_encoding_comparison, jobs.score_open_jobs, jobs.save_and_reload_job_model):
+        job(spark, data_dir)
+    assert len(cached) == 4 and not any("remarks" in columns for columns in cached)

@@ -12,7 +12,7 @@ from tabml.sources import reading_export, sinks
 from tabml.sources.tables import READING_COLUMNS
 from tabml.streaming import readings as streams
 
-HEADER = streams.DECLARED_HEADER
+HEADER = ",".join(READING_COLUMNS)
 LINE_SCHEMA = "file_name string, line_no bigint, value string"
 # Made-up export files: headers, a blank line, a quoted comma, a short line and a bad number.
 FILES = {
@@ -53,6 +53,17 @@ def test_ingest_resumes_and_matches_batch(spark):
     assert sorted(spark.read.parquet(f"{out}/q").select(*flagged.columns).collect()) == sorted(flagged.collect())
 
 
+def test_a_later_header_is_data_in_earlier_files(spark):
+    # Made-up files whose headers differ.
+    other = HEADER.replace("reading", "value")
+    files = {"a.csv": [HEADER, other, HEADER], "b.csv": [other, HEADER, other, "1,1,1000,status,can0,label1,,1,9"]}
+    landing, out = new_path(spark, "t_headers"), new_path(spark, "t_ingest")
+    rows = [(name, i + 1, v) for name, lines in files.items() for i, v in enumerate(lines)]
+    spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(landing)
+    finish(streams.start_reading_ingest(spark, landing, f"{out}/r", f"{out}/q", f"{out}/cp"))
+    assert sorted((r["file_name"], r["line_no"]) for r in spark.read.parquet(f"{out}/r").collect()) == [("a.csv", 2), ("b.csv", 4)]
+
+
 def test_labels_resume_and_match_batch(spark, data_root):
     readings = spark.read.parquet(f"{data_root}/odd/unit_readings.parquet").select(*READING_COLUMNS)
     # Checkpointed so every write below sees the same range boundaries.
