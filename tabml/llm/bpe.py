@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabml.llm.arrow import FLUSH_BYTES, open_store, text_bytes, text_slices
+from tabml.llm.encoding import byte_symbols
 
 NONE = np.int64(1) << 62
 # Pieces longer than this get a tree of their own.
@@ -32,14 +33,6 @@ WORD_SPACE = re.compile(rb" (?!$|[\s\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 
 
-def byte_symbols() -> list[str]:
-    """The character that stands for each byte in byte-level vocabularies: itself if it is printable
-    Latin-1, otherwise the next one from U+0100 on."""
-    printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
-    others = iter(range(256, 512))
-    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
-
-
 class SegmentTreeBPE:
     """Encoder and decoder for a byte-level BPE file of the tokenizers library."""
 

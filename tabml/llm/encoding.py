@@ -16,8 +16,17 @@ from tokenizers import Tokenizer
 
 # Chunks remembered per Python worker (about 200 bytes each).
 REMEMBERED_CHUNKS = 1_200_000
-# How the vocabulary splits lower-cased ASCII text.
-ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+# Printable ASCII and accented Latin letters, and how the vocabulary splits such text in lower case.
+LATIN = re.compile(r"[ -~À-ÖØ-öø-ÿ]*")
+LATIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+
+
+def byte_symbols() -> list[str]:
+    """The character that stands for each byte in byte-level vocabularies: itself if it is printable
+    Latin-1, otherwise the next one from U+0100 on."""
+    printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
+    others = iter(range(256, 512))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
 class ChunkIds(dict):
@@ -31,6 +40,7 @@ class ChunkIds(dict):
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.limit = limit
         self.pieces: dict[str, bytes] = {}
+        self.symbols = byte_symbols()
         self.specials = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
 
     def __missing__(self, chunk: bytes) -> bytes:
@@ -43,16 +53,16 @@ class ChunkIds(dict):
         return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
 
     def encode(self, chunk: str) -> bytes:
-        plain = chunk.isascii() and chunk.isprintable() and not any(s in chunk for s in self.specials)
-        if not plain:
+        if not LATIN.fullmatch(chunk) or any(s in chunk for s in self.specials):
             return self.packed(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
         ids = []
-        for piece in ASCII_PIECES.findall(chunk.lower()):
+        for piece in LATIN_PIECES.findall(chunk.lower()):
             known = self.pieces.get(piece)
             if known is None:
                 if len(self.pieces) >= self.limit // 2:
                     self.pieces.clear()
-                known = self.pieces[piece] = self.packed([t.id for t in self.tokenizer.model.tokenize(piece)])
+                symbols = piece if piece.isascii() else "".join([self.symbols[b] for b in piece.encode()])
+                known = self.pieces[piece] = self.packed([t.id for t in self.tokenizer.model.tokenize(symbols)])
             ids.append(known)
         return ids[0] if len(ids) == 1 else b"".join(ids)
 

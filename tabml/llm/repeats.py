@@ -3,10 +3,10 @@ every position.
 
 A *window* is a run of ``length`` units (words or bytes).  Each window has an *anchor*: the place in
 its first part where a hash is least.  Equal windows have equal anchors, and neighbouring windows
-mostly share one, so a text falls into *regions* of windows with the same anchor, about one for every
-``length / 4`` units.  Repeats are then looked for at growing lengths:
+mostly share one, so a text falls into *regions* of windows with the same anchor, a few for every
+window length.  Repeats are then looked for at growing lengths:
 
-1. the run of half a window that follows the anchor: regions whose run occurs once are dropped;
+1. the run of half a window or more that follows the anchor: regions whose run occurs once are dropped;
 2. the whole region: if it occurs elsewhere, all its windows repeat;
 3. the single windows of the regions left, one region for each different text.
 
@@ -48,7 +48,9 @@ class Repeat:
 
     @property
     def near(self) -> int:
-        return self.length // 2
+        """Length of the run after the anchor.  A longer one gives more regions, but fewer single windows,
+        of which a region of bytes has many."""
+        return self.length // 2 if self.words else 2 * self.length // 3
 
     def parts(self, text: bytes) -> Iterator[tuple[int, bytes]]:
         """The text in parts of bounded size, each with the number of units before it.  Parts

@@ -21,7 +21,7 @@ from tests.llm.conftest import prose
 END = 2
 TEXTS = [None, "", "  \n", "Hello, World!", "It's 12,345 <|endoftext|> of　ÄÖ  \x1c x", "word " * 9000, "a" * 5000,
          prose(3000, 1), "日本語 テキスト 🙂", "Hello, World!"]
-PARTS = st.sampled_from([" ", "  ", "\n", "a", "The", "ß", "'s", "12", "*", "　", "\t", "<|endoftext|>", "é", "\x1c", "\xa0", "🙂"])
+PARTS = st.sampled_from([" ", "  ", "\n", "a", "The", "ß", "'s", "12", "*", "　", "\t", "<|endoftext|>", "é", "\x1c", "\xa0", "🙂", "ÀÉ", "ö", "×", "ª", "e\u0301", "İ"])
 
 
 @pytest.fixture(scope="module")
