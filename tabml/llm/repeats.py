@@ -135,14 +135,16 @@ def repeated_spans(docs: DataFrame, repeat: Repeat) -> DataFrame:
         find_regions, "doc long, copy long, low long, span int, near long, full long, check long"), "regions")
     place = F.struct("doc", "copy", "low")
     seen = (F.min("doc") < F.max("doc")) if repeat.later_only else (F.count("*") > 1)
-    common = regions.groupBy("near").agg(seen.alias("_common")).where("_common").select("near")
+    # Keys are written before they are joined: a join of two plain tables can split a very common key.
+    common = stored(regions.groupBy("near").agg(seen.alias("_common")).where("_common").select("near"), "common-runs")
     alive = stored(regions.join(common, "near"), "repeated-regions")
-    discard(regions)
+    discard(regions, common)
 
     # Regions with the same text form a kind; several kinds may share only some of their windows.
     kinds = alive.groupBy("near", "full", "check").agg(F.min(place).alias("origin"), F.count("*").alias("copies"))
     kinds = stored(kinds, "region-kinds")
-    mixed = kinds.groupBy("near").agg(F.count("*").alias("kinds")).where("kinds > 1").select("near", F.lit(True).alias("mixed"))
+    mixed = stored(kinds.groupBy("near").agg(F.count("*").alias("kinds")).where("kinds > 1")
+                   .select("near", F.lit(True).alias("mixed")), "mixed-runs")
     labelled = stored(kinds.join(mixed, "near", "left"), "mixed-kinds")
     sorted_out = stored(
         alive.join(labelled, ["near", "full", "check"])
@@ -151,7 +153,7 @@ def repeated_spans(docs: DataFrame, repeat: Repeat) -> DataFrame:
             "open": F.coalesce("mixed", F.lit(False)) & (
                 (F.col("doc") == F.col("origin.doc")) if repeat.later_only else (place == F.col("origin")))})
         .where("gone OR open").select("doc", "copy", "low", "span", "gone", "open"), "sorted-regions")
-    discard(alive, kinds, labelled)
+    discard(alive, kinds, mixed, labelled)
 
     wanted = sorted_out.where("open").groupBy("doc", "copy").agg(F.collect_set(F.struct("low", "span")).alias("wanted"))
     windows = stored(texts.join(wanted, ["doc", "copy"]).select("doc", "copy", "text", "wanted").mapInArrow(
