@@ -109,7 +109,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     components = connected_components(links)
 
     named = sets.select("node", "doc").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = named.groupBy("component").agg(F.min("doc").alias("least"))
+    least = stored(named.groupBy("component").agg(F.min("doc").alias("least")), "group-names")
     named = stored(named.join(least, "component").select("node", "least"), "components")
     discard(sets)
     whole = signed.select("doc", "size", "node").join(named, "node", "left").withColumn(
@@ -137,15 +137,17 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80)
 def _links(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between nodes (different shingle sets), ``a`` and ``b``, enough to connect every group."""
     banded = sets.select("node", F.explode("bands").alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    # What is joined to buckets or groups is written first: a join of two plain tables can split a large one.
+    sizes = stored(banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "bucket-sizes")
     shared = stored(banded.join(sizes, "bucket"), "shared-buckets")
 
     # The document whose bands agree with most others is the likely origin of its group.
     central = shared.groupBy("node").agg(F.sum("members").alias("weight"))
     ranked = stored(shared.join(central, "node"), "ranked-buckets")
     large = ranked.where(F.col("members") > SMALL_BUCKET)
-    leaders = (large.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(LEADERS))).agg(F.max(F.struct("weight", "node")).alias("leader"))
-               .select("bucket", F.col("leader.node").alias("other"), F.col("leader.weight").alias("other_weight")))
+    leaders = stored(
+        large.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(LEADERS))).agg(F.max(F.struct("weight", "node")).alias("leader"))
+        .select("bucket", F.col("leader.node").alias("other"), F.col("leader.weight").alias("other_weight")), "central-documents")
     small = ranked.where(F.col("members") <= SMALL_BUCKET)
     members = small.select("bucket", F.col("node").alias("other"), F.col("weight").alias("other_weight"))
     met = large.join(leaders, "bucket").select("node", "other", "other_weight").unionByName(
@@ -166,7 +168,7 @@ def _links(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataF
         others = others.join(label, side, "left")
     apart = others.where("coalesce(node_group, node) != coalesce(other_group, other)").select("node", "other")
     rest = _verified(apart, full, percent)
-    discard(shared, ranked, pairs, full)
+    discard(sizes, shared, ranked, leaders, pairs, full)
     return first.unionByName(rest)
 
 
