@@ -97,6 +97,10 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     least ``percent`` / 100, checked on the full sets.  ``component_id`` is the smallest ``doc_id`` that
     links lead to, and ``kept`` marks the document that bears it.
 
+    Links are looked for where signatures agree.  A pair can be missed if no band of the two agrees (about
+    1 in 20,000 pairs at a similarity of 0.8), or if they meet only in buckets of over ``SMALL_BUCKET``
+    different texts and no chain through central documents joins them.
+
     NULL, empty and blank texts have no shingles and are linked with nothing.  A NULL ``doc_id`` counts
     as the largest.  Repeated rows are linked with each other.  Other columns are ignored.
     """

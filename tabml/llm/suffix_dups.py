@@ -18,7 +18,15 @@ KEPT_BYTES = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_rem
 
 
 def drop_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``."""
+    """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``.
+
+    A byte of the UTF-8 text goes if it lies in a string of ``length`` bytes that also starts anywhere
+    else, in the same document or another.  Strings are judged on the input and may overlap; ``n_spans``
+    counts the separate stretches removed.  What is kept may begin or end inside a character.
+
+    NULL texts are empty.  Repeated rows lose all text that is ``length`` bytes or longer, whatever
+    their ``doc_id``, which may be NULL.  Other columns are ignored; no rows give no rows.
+    """
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for batch in text_slices(batches):
