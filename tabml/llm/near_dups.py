@@ -6,8 +6,9 @@ later turns cannot win and are skipped.  The turns of one shingle are correlated
 estimate of similarity less noisy than with independent hashes.
 
 Documents with equal shingle sets are handled as one.  The others are compared where bands of their
-signatures agree: in small buckets all of them, in large ones each with the most central documents, so
-that the number of comparisons follows the number of documents whatever the size of a group.
+signatures agree: in small buckets all of them, in large ones first each with the most central documents,
+which joins most of a large group without comparing all its pairs.  Links that are still missing there can
+only lead from one group to another.  They are found by the rarest shingles that groups have in common.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from tabml.llm.tables import discard, stored
 SLOTS = 127  # prime, so that any step visits every slot
 BANDS, ROWS = 25, 5
 # In buckets of up to this many different shingle sets, all pairs are compared.  In larger ones every
-# set is compared with so many central ones.
+# set is first compared with so many central ones.
 SMALL_BUCKET = 16
 LEADERS = 16
 SLICE = 1 << 20
@@ -97,9 +98,8 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     least ``percent`` / 100, checked on the full sets.  ``component_id`` is the smallest ``doc_id`` that
     links lead to, and ``kept`` marks the document that bears it.
 
-    Links are looked for where signatures agree.  A pair can be missed if no band of the two agrees (about
-    1 in 20,000 pairs at a similarity of 0.8), or if they meet only in buckets of over ``SMALL_BUCKET``
-    different texts and no chain through central documents joins them.
+    Links are looked for where signatures agree.  A pair can be missed only if no band of the two agrees
+    (about 1 in 20,000 pairs at a similarity of 0.8).
 
     NULL, empty and blank texts have no shingles and are linked with nothing.  A NULL ``doc_id`` counts
     as the largest.  Repeated rows are linked with each other.  Other columns are ignored.
@@ -171,9 +171,54 @@ def _links(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataF
         label = groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
         others = others.join(label, side, "left")
     apart = others.where("coalesce(node_group, node) != coalesce(other_group, other)").select("node", "other")
-    rest = _verified(apart, full, percent)
-    discard(sizes, shared, ranked, leaders, pairs, full)
-    return first.unionByName(rest)
+    found = first.unionByName(_verified(apart, full, percent))
+    discard(pairs, leaders)
+    last = _links_between_groups(large.select("bucket", "node"), connected_components(found), full, percent)
+    discard(sizes, shared, ranked, full)
+    return found.unionByName(last)
+
+
+def _links_between_groups(buckets: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """All links between nodes of different groups among those that share a bucket, and perhaps some others.
+
+    Shingles are put in one order for all sets: first those that a single group has, then the others from
+    rare to common.  Sets of different groups that are similar enough share a shingle so early in this order
+    that enough shingles follow it in both.  Only pairs for which that holds are compared.
+    """
+    grouped = stored(buckets.join(groups, "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("group")), "grouped-buckets")
+    mixed = stored(grouped.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed"))
+                   .where("mixed").select("bucket"), "mixed-buckets")
+    nodes = stored(grouped.join(mixed, "bucket").select("node", "group").distinct(), "nodes-of-mixed-buckets")
+    shingles = stored(full.join(nodes, "node").select(
+        "node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "shingles-of-groups")
+    common = stored(shingles.groupBy("shingle").agg(
+        F.count("*").alias("uses"), (F.min("group") < F.max("group")).alias("common")).where("common").drop("common"), "common-shingles")
+    used = stored(shingles.join(common, "shingle"), "uses-of-common-shingles")
+
+    # ``left`` counts the common shingles of a set from this one on.
+    ordered = used.groupBy("node", "group", "size").agg(F.array_sort(F.collect_list(F.struct("uses", "shingle"))).alias("order"))
+    early = stored(
+        ordered.select("node", "group", "size", F.size("order").alias("total"), F.posexplode("order").alias("place", "use"))
+        .select("node", "group", "size", (F.col("total") - F.col("place")).alias("left"), "use.shingle")
+        .where(100 * F.col("left") >= percent * F.col("size")), "early-shingles")
+
+    def enough(left: Column, size: Column) -> Column:
+        return (100 + percent) * left >= percent * size
+
+    def other(table: DataFrame) -> DataFrame:
+        return table.select("shingle", *(F.col(c).alias(f"other_{c}") for c in table.columns if c != "shingle"))
+
+    possible = enough(F.least("left", "other_left"), F.col("size") + F.col("other_size"))
+    # Whole groups first, so that the pairs inside a large group are never formed.
+    summary = stored(early.groupBy("shingle", "group").agg(F.max("left").alias("left"), F.min("size").alias("size")), "early-groups")
+    meeting = stored(summary.join(other(summary), "shingle").where("group < other_group").where(possible)
+                     .select("shingle", "group", "other_group"), "meeting-groups")
+    pairs = stored(meeting.join(early, ["shingle", "group"]).join(other(early), ["shingle", "other_group"])
+                   .where(possible).select("node", F.col("other_node").alias("other")).distinct(), "pairs-between-groups")
+    links = _verified(pairs, full, percent)
+    discard(grouped, mixed, nodes, shingles, common, used, early, summary, meeting, pairs)
+    return links
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:

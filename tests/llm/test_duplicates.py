@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -113,6 +115,17 @@ def test_near_duplicates_equal_exact_links(make_docs):
     assert got == {ids[i]: (len(sets[i]), ids[find(i)], find(i) == i) for i in range(len(texts))}
 
 
+def test_links_far_from_central_texts_are_found(make_docs):
+    """Two copies each are edited at the same four places, with different words.  They are similar enough to
+    each other but to no other copy, while all copies have much in common."""
+    base, texts = prose(150, 32).split(), []
+    for places in random.Random(5).sample(list(combinations(range(4, 145, 5), 4)), 300):
+        for _ in range(2):
+            texts.append(" ".join(f"new{len(texts)}x{k}" if k in places else word for k, word in enumerate(base)))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(make_docs(texts)).collect()}
+    assert got == {i: i // 2 * 2 for i in range(len(texts))}
+
+
 def test_one_row_of_each_group_stays(make_docs):
     texts = [prose(90, 40), prose(90, 40), prose(90, 41), None, "", prose(90, 41)]
     out = without_near_duplicates(make_docs(texts, [5, 2, 7, 1, None, 7]))
