@@ -1,7 +1,7 @@
 """Find licence statements with ordered signatures, using Spark's own string functions only.
 
-A text is reduced to its words.  Texts without any licence keyword stop there.  For the others the
-signatures whose keyword occurs are tried in order of priority, most explicit wording first.  A match
+A text is reduced to its words.  Texts that no signature matches stop there.  For the others the
+signatures of the licences named there are tried in order of priority, most explicit wording first.  A match
 claims its stretch of the text, so a weaker signature that lies inside it is not counted again.
 """
 
@@ -17,54 +17,54 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Label, keyword that the text must hold, and pattern of the licence's name; words are lower-case
-# and separated by single spaces, so "GPL-3.0+" reads "gpl 3 0".
+# Label and pattern of the licence's name; words are lower-case and
+# separated by single spaces, so "GPL-3.0+" reads "gpl 3 0".
 LICENSES = (
-    ("cc-by-nc-nd", "nd", "cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
-    ("cc-by-nc-sa", "sa", "cc by nc sa|creative commons attribution non ?commercial share ?alike"),
-    ("cc-by-nc", "by", "cc by nc|creative commons attribution non ?commercial"),
-    ("cc-by-nd", "nd", "cc by nd|creative commons attribution no ?deriv(?:ative)?s"),
-    ("cc-by-sa", "sa", "cc by sa|creative commons attribution share ?alike"),
-    ("cc-by", "by", "cc by|creative commons attribution"),
-    ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
-    ("agpl-3", "3", "a ?gpl ?v?3|(?:gnu )?affero (?:gnu )?general public licen[sc]e (?:version |v )?3"),
-    ("agpl", "agpl", "agpl"),
-    ("lgpl-3", "3", "lgpl ?v?3|(?:gnu )?lesser general public licen[sc]e (?:version |v )?3"),
-    ("lgpl-2-1", "2", "lgpl ?v?2 1|(?:gnu )?lesser general public licen[sc]e (?:version |v )?2 1"),
-    ("lgpl", "lgpl", "lgpl"),
-    ("gpl-3", "3", "gpl ?v?3|(?:gnu )?general public licen[sc]e (?:version |v )?3"),
-    ("gpl-2", "2", "gpl ?v?2|(?:gnu )?general public licen[sc]e (?:version |v )?2"),
-    ("gpl", "gpl", "(?:gnu )?gpl"),
-    ("apache-2", "apache", "apache(?: software)?(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
-    ("apache-1-1", "apache", "apache(?: software)? licen[sc]e (?:version )?1 1"),
-    ("mit", "mit", "mit(?: x11)?|expat"),
-    ("bsd-2", "bsd", "(?:2|two) clause bsd|bsd 2(?: clause)?|simplified bsd"),
-    ("bsd-3", "bsd", "(?:3|three) clause bsd|bsd 3(?: clause)?|(?:new|modified) bsd"),
-    ("bsd-4", "bsd", "(?:4|four) clause bsd|bsd 4(?: clause)?|original bsd"),
-    ("0bsd", "bsd", "0bsd|zero clause bsd"),
-    ("isc", "isc", "isc"),
-    ("mpl-1-1", "1", "mpl 1 1|mozilla public licen[sc]e (?:version )?1 1"),
-    ("mpl-2", "2", "mpl 2(?: 0)?|mozilla public licen[sc]e (?:version |v )?2(?: 0)?"),
-    ("epl-1", "1", "epl 1(?: 0)?|eclipse public licen[sc]e (?:version |v )?1(?: 0)?"),
-    ("epl-2", "2", "epl 2(?: 0)?|eclipse public licen[sc]e (?:version |v )?2(?: 0)?"),
-    ("cddl", "cddl", "cddl(?: 1 [01])?"),
-    ("cddl", "common", "common development and distribution licen[sc]e"),
-    ("eupl", "eupl", "eupl(?: 1 [12])?"),
-    ("eupl", "union", "european union public licen[sc]e"),
-    ("artistic-2", "artistic", "artistic(?: licen[sc]e)? 2(?: 0)?"),
-    ("artistic-1", "artistic", "artistic(?: licen[sc]e)? 1(?: 0)?"),
-    ("boost-1", "boost", "boost software(?: licen[sc]e)?(?: 1 0)?"),
-    ("zlib", "zlib", "zlib(?: libpng)?"),
-    ("unlicense", "unlicense", "unlicense"),
-    ("wtfpl", "wtfpl", "wtfpl"),
-    ("openssl", "openssl", "openssl"),
-    ("python-2", "python", "python software foundation"),
-    ("ofl-1-1", "font", "sil open font"),
-    ("odbl", "odbl", "odbl(?: 1 0)?"),
-    ("odc-by", "odc", "odc by"),
-    ("gfdl", "documentation", "(?:gnu )?free documentation"),
-    ("postgresql", "postgresql", "postgresql"),
-    ("ms-pl", "microsoft", "microsoft public"),
+    ("cc-by-nc-nd", "cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
+    ("cc-by-nc-sa", "cc by nc sa|creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nc", "cc by nc|creative commons attribution non ?commercial"),
+    ("cc-by-nd", "cc by nd|creative commons attribution no ?deriv(?:ative)?s"),
+    ("cc-by-sa", "cc by sa|creative commons attribution share ?alike"),
+    ("cc-by", "cc by|creative commons attribution"),
+    ("cc0", "cc0(?: 1 0)?(?: universal)?"),
+    ("agpl-3", "a ?gpl ?v?3|(?:gnu )?affero (?:gnu )?general public licen[sc]e (?:version |v )?3"),
+    ("agpl", "agpl"),
+    ("lgpl-3", "lgpl ?v?3|(?:gnu )?lesser general public licen[sc]e (?:version |v )?3"),
+    ("lgpl-2-1", "lgpl ?v?2 1|(?:gnu )?lesser general public licen[sc]e (?:version |v )?2 1"),
+    ("lgpl", "lgpl"),
+    ("gpl-3", "gpl ?v?3|(?:gnu )?general public licen[sc]e (?:version |v )?3"),
+    ("gpl-2", "gpl ?v?2|(?:gnu )?general public licen[sc]e (?:version |v )?2"),
+    ("gpl", "(?:gnu )?gpl"),
+    ("apache-2", "apache(?: software)?(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
+    ("apache-1-1", "apache(?: software)? licen[sc]e (?:version )?1 1"),
+    ("mit", "mit(?: x11)?|expat"),
+    ("bsd-2", "(?:2|two) clause bsd|bsd 2(?: clause)?|simplified bsd"),
+    ("bsd-3", "(?:3|three) clause bsd|bsd 3(?: clause)?|(?:new|modified) bsd"),
+    ("bsd-4", "(?:4|four) clause bsd|bsd 4(?: clause)?|original bsd"),
+    ("0bsd", "0bsd|zero clause bsd"),
+    ("isc", "isc"),
+    ("mpl-1-1", "mpl 1 1|mozilla public licen[sc]e (?:version )?1 1"),
+    ("mpl-2", "mpl 2(?: 0)?|mozilla public licen[sc]e (?:version |v )?2(?: 0)?"),
+    ("epl-1", "epl 1(?: 0)?|eclipse public licen[sc]e (?:version |v )?1(?: 0)?"),
+    ("epl-2", "epl 2(?: 0)?|eclipse public licen[sc]e (?:version |v )?2(?: 0)?"),
+    ("cddl", "cddl(?: 1 [01])?"),
+    ("cddl", "common development and distribution licen[sc]e"),
+    ("eupl", "eupl(?: 1 [12])?"),
+    ("eupl", "european union public licen[sc]e"),
+    ("artistic-2", "artistic(?: licen[sc]e)? 2(?: 0)?"),
+    ("artistic-1", "artistic(?: licen[sc]e)? 1(?: 0)?"),
+    ("boost-1", "boost software(?: licen[sc]e)?(?: 1 0)?"),
+    ("zlib", "zlib(?: libpng)?"),
+    ("unlicense", "unlicense"),
+    ("wtfpl", "wtfpl"),
+    ("openssl", "openssl"),
+    ("python-2", "python software foundation"),
+    ("ofl-1-1", "sil open font"),
+    ("odbl", "odbl(?: 1 0)?"),
+    ("odc-by", "odc by"),
+    ("gfdl", "(?:gnu )?free documentation"),
+    ("postgresql", "postgresql"),
+    ("ms-pl", "microsoft public"),
 )
 
 # Ways to state a licence, most explicit first, with the trust each deserves.
@@ -76,14 +76,19 @@ WORDINGS = (
     ("licen[sc]e (?:is )?(?:{name})", 0.7),
     ("(?:{name}) licen[sc]e", 0.6),
 )
-KEYWORDS = "licen[sc]e|unlicense|cc by|cc0|gpl|mozilla public|apache 2"
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def signatures() -> list[tuple[str, str, str, float]]:
-    """Keyword, pattern, label and trust of every signature, in order of priority."""
-    return [(keyword, f" {wording.replace('{name}', name)}(?= )", label, trust)
-            for wording, trust in WORDINGS for label, keyword, name in LICENSES]
+    """Pattern of the name, whole pattern, label and trust of every signature, in order of priority."""
+    return [(f" (?:{name})(?= )", f" {wording.replace('{name}', name)}(?= )", label, trust)
+            for wording, trust in WORDINGS for label, name in LICENSES]
+
+
+def any_statement() -> str:
+    """A pattern that matches wherever a phrase or a signature does."""
+    names = "|".join(name for _, name in LICENSES)
+    return f" (?:{'|'.join([*PHRASES, *(wording.replace('{name}', names) for wording, _ in WORDINGS)])})(?= )"
 
 
 def _spaces(text: Column) -> Column:
@@ -106,8 +111,8 @@ def license_scan(docs: DataFrame) -> DataFrame:
     table = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.concat(F.lit(" "), words, F.lit(" ")).alias("words"))
     table = table.withColumns({
         "n_words": F.when(F.length("words") > 2, _spaces(F.col("words")) - 1).otherwise(0).cast("long"),
-        # Only texts with a keyword are looked at again.
-        "suspect": F.when(F.col("words").rlike(KEYWORDS), F.col("words"))})
+        # Only texts with a statement are looked at again.
+        "suspect": F.when(F.col("words").rlike(any_statement()), F.col("words"))})
 
     places = F.array(*(F.struct(
         F.regexp_count("suspect", F.lit(f" {phrase}(?= )")).alias("n"),
@@ -118,13 +123,17 @@ def license_scan(docs: DataFrame) -> DataFrame:
     found = F.filter(places, lambda p: p["n"] > 0)
     table = table.withColumn("base", F.when(F.col("suspect").isNotNull(), found))
 
-    rules = F.array(*(F.struct(F.lit(k).alias("keyword"), F.lit(p).alias("pattern"), F.lit(n).alias("label"),
-                               F.lit(t).alias("trust")) for k, p, n, t in signatures()))
+    by_name: dict[str, list[Column]] = {}
+    for priority, (name, pattern, label, trust) in enumerate(signatures()):
+        by_name.setdefault(name, []).append(F.struct(
+            F.lit(priority).alias("priority"), F.lit(pattern).alias("pattern"), F.lit(label).alias("label"), F.lit(trust).alias("trust")))
+    named = F.filter(F.array(*(F.struct(F.lit(name).alias("name"), F.array(*rules).alias("rules")) for name, rules in by_name.items())),
+                     lambda entry: F.regexp_like("suspect", entry["name"]))
+    rules = F.array_sort(F.flatten(F.transform(named, lambda entry: entry["rules"])))
     start = F.struct(F.col("suspect").alias("rest"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("trust"))
 
     def claim(state: Column, rule: Column) -> Column:
-        hit = F.contains(state["rest"], rule["keyword"]) & F.regexp_like(state["rest"], rule["pattern"])
-        return F.when(hit, F.struct(
+        return F.when(F.regexp_like(state["rest"], rule["pattern"]), F.struct(
             F.regexp_replace(state["rest"], rule["pattern"], F.lit(" .")).alias("rest"),
             F.array_append(state["labels"], rule["label"]).alias("labels"),
             F.greatest(state["trust"], rule["trust"]).alias("trust"))).otherwise(state)

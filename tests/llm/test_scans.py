@@ -69,6 +69,16 @@ def test_license_phrases(make_docs):
     assert len(signatures()) > 200 and license_scan(make_docs([])).count() == 0
 
 
+def test_every_statement_is_looked_at(make_docs):
+    """Statements that name a licence without the word itself."""
+    names = {"MIT": "mit", "Expat": "mit", "BSD 3-Clause": "bsd-3", "ISC": "isc", "MPL 2.0": "mpl-2", "EPL 2.0": "epl-2", "EUPL 1.2": "eupl",
+             "zlib": "zlib", "ODbL": "odbl", "CC0": "cc0", "Artistic 2.0": "artistic-2", "PostgreSQL": "postgresql", "CDDL": "cddl",
+             "Creative Commons Attribution": "cc-by", "Creative Commons Attribution-ShareAlike": "cc-by-sa",
+             "Creative Commons Attribution-NonCommercial-NoDerivs": "cc-by-nc-nd"}
+    rows = license_scan(make_docs([f"Some code, released under {name}." for name in names])).collect()
+    assert {r["doc_id"]: (r["labels"], r["score"]) for r in rows} == {i: (label, 0.9) for i, label in enumerate(names.values())}
+
+
 def test_stronger_signature_hides_weaker_ones_inside_it(make_docs):
     rows = license_scan(make_docs(["Released under the BSD 3-Clause license", "SPDX-License-Identifier: LGPL-2.1"])).collect()
     assert {r["doc_id"]: r["labels"] for r in rows} == {0: "bsd-3", 1: "lgpl-2-1"}
