@@ -2,7 +2,7 @@
 
 A text is reduced to its words.  Texts that no signature matches stop there.  For the others the
 signatures of the licences named there are tried in order of priority, most explicit wording first.  A match
-claims its stretch of the text, so a weaker signature that lies inside it is not counted again.
+claims its stretch of the text, and a later one counts unless it lies wholly inside a claimed stretch.
 """
 
 from __future__ import annotations
@@ -17,24 +17,57 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Label and pattern of the licence's name; words are lower-case and
-# separated by single spaces, so "GPL-3.0+" reads "gpl 3 0".
+# Version and edition after a Creative Commons name, and what stands between a GNU licence and its version.
+EDITION = "(?: [1-4] [0-9])?(?: international| unported| generic)?(?: public)?"
+VERSION = "(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?"
+GNU = "(?:gnu )?"
+
+# Label and pattern of official titles, which count even without a wording around them; words are
+# lower-case and separated by single spaces, so "GPL-3.0+" reads "gpl 3 0".
+TITLES = (
+    ("cc-by-nc-nd", f"creative commons attribution non ?commercial no ?deriv(?:ative)?s{EDITION}"),
+    ("cc-by-nc-sa", f"creative commons attribution non ?commercial share ?alike{EDITION}"),
+    ("cc-by-nc", f"creative commons attribution non ?commercial{EDITION}"),
+    ("cc-by-nd", f"creative commons attribution no ?deriv(?:ative)?s{EDITION}"),
+    ("cc-by-sa", f"creative commons attribution share ?alike{EDITION}"),
+    ("cc-by", f"creative commons attribution{EDITION}"),
+    ("agpl-3", f"{GNU}affero (?:gnu )?general public licen[sc]e{VERSION}3(?: 0)?"),
+    ("agpl", f"{GNU}affero (?:gnu )?general public licen[sc]e"),
+    ("lgpl-3", f"{GNU}lesser general public licen[sc]e{VERSION}3(?: 0)?"),
+    ("lgpl-2-1", f"{GNU}lesser general public licen[sc]e{VERSION}2 1"),
+    ("lgpl", f"{GNU}(?:lesser|library) general public licen[sc]e"),
+    ("gpl-3", f"{GNU}general public licen[sc]e{VERSION}3(?: 0)?"),
+    ("gpl-2", f"{GNU}general public licen[sc]e{VERSION}2(?: 0)?"),
+    ("gpl", "gnu general public licen[sc]e"),
+    ("apache-2", "apache(?: software)? licen[sc]e(?: version| v)? ?2(?: 0)?"),
+    ("mpl-1-1", "mozilla public licen[sc]e(?: version| v)? ?1 1"),
+    ("mpl-2", "mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?"),
+    ("epl-1", "eclipse public licen[sc]e(?: version| v)? ?1(?: 0)?"),
+    ("epl-2", "eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?"),
+    ("cddl", "common development and distribution licen[sc]e"),
+    ("eupl", "european union public licen[sc]e"),
+    ("boost-1", "boost software licen[sc]e(?: version)?(?: 1 0)?"),
+    ("ofl-1-1", "sil open font licen[sc]e(?: version)?(?: 1 1)?"),
+)
+
+# Label and pattern of all names that count within a wording.
 LICENSES = (
-    ("cc-by-nc-nd", "cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
-    ("cc-by-nc-sa", "cc by nc sa|creative commons attribution non ?commercial share ?alike"),
-    ("cc-by-nc", "cc by nc|creative commons attribution non ?commercial"),
-    ("cc-by-nd", "cc by nd|creative commons attribution no ?deriv(?:ative)?s"),
-    ("cc-by-sa", "cc by sa|creative commons attribution share ?alike"),
-    ("cc-by", "cc by|creative commons attribution"),
+    *TITLES,
+    ("cc-by-nc-nd", f"cc by nc nd{EDITION}"),
+    ("cc-by-nc-sa", f"cc by nc sa{EDITION}"),
+    ("cc-by-nc", f"cc by nc{EDITION}"),
+    ("cc-by-nd", f"cc by nd{EDITION}"),
+    ("cc-by-sa", f"cc by sa{EDITION}"),
+    ("cc-by", f"cc by{EDITION}"),
     ("cc0", "cc0(?: 1 0)?(?: universal)?"),
-    ("agpl-3", "a ?gpl ?v?3|(?:gnu )?affero (?:gnu )?general public licen[sc]e (?:version |v )?3"),
-    ("agpl", "agpl"),
-    ("lgpl-3", "lgpl ?v?3|(?:gnu )?lesser general public licen[sc]e (?:version |v )?3"),
-    ("lgpl-2-1", "lgpl ?v?2 1|(?:gnu )?lesser general public licen[sc]e (?:version |v )?2 1"),
-    ("lgpl", "lgpl"),
-    ("gpl-3", "gpl ?v?3|(?:gnu )?general public licen[sc]e (?:version |v )?3"),
-    ("gpl-2", "gpl ?v?2|(?:gnu )?general public licen[sc]e (?:version |v )?2"),
-    ("gpl", "(?:gnu )?gpl"),
+    ("agpl-3", f"{GNU}a ?gpl(?: version| v)? ?3(?: 0)?"),
+    ("agpl", f"{GNU}agpl"),
+    ("lgpl-3", f"{GNU}lgpl(?: version| v)? ?3(?: 0)?"),
+    ("lgpl-2-1", f"{GNU}lgpl(?: version| v)? ?2 1"),
+    ("lgpl", f"{GNU}lgpl"),
+    ("gpl-3", f"{GNU}gpl(?: version| v)? ?3(?: 0)?"),
+    ("gpl-2", f"{GNU}gpl(?: version| v)? ?2(?: 0)?"),
+    ("gpl", f"{GNU}gpl"),
     ("apache-2", "apache(?: software)?(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?"),
     ("apache-1-1", "apache(?: software)? licen[sc]e (?:version )?1 1"),
     ("mit", "mit(?: x11)?|expat"),
@@ -67,28 +100,53 @@ LICENSES = (
     ("ms-pl", "microsoft public"),
 )
 
+# Label and pattern of sentences from the licences themselves.
+BSD = "redistributions? and use in source and binary forms with or without modification (?:are|is) permitted"
+NO_NAMES = "(?:neither the names?|the names? of the author may not)"
+PERMISSION = "permission is hereby granted free of charge"
+BODIES = (
+    ("bsd-4", f"{BSD}(?: [^ ]+){{0,150}}? all advertising materials(?: [^ ]+){{0,80}}? {NO_NAMES}"),
+    ("bsd-3", f"{BSD}(?: [^ ]+){{0,150}}? {NO_NAMES}"),
+    ("bsd-2", BSD),
+    ("boost-1", f"{PERMISSION} to any person or organization obtaining a copy of the software"),
+    ("ofl-1-1", f"{PERMISSION} to any person obtaining a copy of the font software"),
+    ("mit", PERMISSION),
+    ("isc", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("0bsd", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("wtfpl", "do what the fuck you want to public licen[sc]e"),
+)
+
 # Ways to state a licence, most explicit first, with the trust each deserves.
 WORDINGS = (
     ("spdx license identifier (?:{name})", 1.0),
     ("(?:licen[sc]ed|released|distributed|published|available|provided|covered|redistributed) under"
-     "(?: the)?(?: terms of(?: the)?)?(?: conditions of(?: the)?)? (?:{name})(?: licen[sc]e)?", 0.9),
-    ("(?:subject to|governed by|terms of|under)(?: the)? (?:{name}) licen[sc]e", 0.8),
+     "(?: the)?(?: terms(?: and conditions)? of(?: the)?)?(?: conditions of(?: the)?)?(?: an?)? (?:{name})(?: licen[sc]e)?", 0.9),
+    ("(?:subject to|under) the terms(?: and conditions)? of(?: the| an?)? (?:{name})(?: licen[sc]e)?", 0.8),
+    ("(?:subject to|governed by|terms of|under)(?: the| an?)? (?:{name}) licen[sc]e", 0.8),
     ("licen[sc]e (?:is )?(?:{name})", 0.7),
     ("(?:{name}) licen[sc]e", 0.6),
 )
+BODY_TRUST, TITLE_TRUST = 0.9, 0.5
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def signatures() -> list[tuple[str, str, str, float]]:
     """Pattern of the name, whole pattern, label and trust of every signature, in order of priority."""
-    return [(f" (?:{name})(?= )", f" {wording.replace('{name}', name)}(?= )", label, trust)
-            for wording, trust in WORDINGS for label, name in LICENSES]
+    def alone(entries: tuple[tuple[str, str], ...], trust: float) -> list[tuple[str, str, str, float]]:
+        return [(f" (?:{text})(?= )", f" (?:{text})(?= )", label, trust) for label, text in entries]
+
+    worded = [(f" (?:{name})(?= )", f" {wording.replace('{name}', name)}(?= )", label, trust)
+              for wording, trust in WORDINGS for label, name in LICENSES]
+    return [*alone(BODIES, BODY_TRUST), *worded, *alone(TITLES, TITLE_TRUST)]
 
 
 def any_statement() -> str:
     """A pattern that matches wherever a phrase or a signature does."""
     names = "|".join(name for _, name in LICENSES)
-    return f" (?:{'|'.join([*PHRASES, *(wording.replace('{name}', names) for wording, _ in WORDINGS)])})(?= )"
+    alone = [text for _, text in (*TITLES, *BODIES)]
+    return f" (?:{'|'.join([*PHRASES, *alone, *(wording.replace('{name}', names) for wording, _ in WORDINGS)])})(?= )"
 
 
 def _spaces(text: Column) -> Column:
@@ -130,11 +188,24 @@ def license_scan(docs: DataFrame) -> DataFrame:
     named = F.filter(F.array(*(F.struct(F.lit(name).alias("name"), F.array(*rules).alias("rules")) for name, rules in by_name.items())),
                      lambda entry: F.regexp_like("suspect", entry["name"]))
     rules = F.array_sort(F.flatten(F.transform(named, lambda entry: entry["rules"])))
-    start = F.struct(F.col("suspect").alias("rest"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("trust"))
+    stretches = F.array().cast("array<struct<low:int,high:int>>")
+    start = F.struct(stretches.alias("claimed"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("trust"))
+
+    def matches(pattern: Column) -> Column:
+        """Start and end of each match, from the lengths of the matches and of the text between them."""
+        found = F.regexp_extract_all("suspect", pattern, F.lit(0))
+        sizes = F.zip_with(F.slice(F.split("suspect", pattern, -1), 1, F.size(found)), found, lambda gap, match: F.struct(
+            F.length(gap).alias("gap"), F.length(match).alias("match")))
+        return F.aggregate(sizes, F.struct(F.lit(0).alias("at"), stretches.alias("all")), lambda done, size: F.struct(
+            (done["at"] + size["gap"] + size["match"]).alias("at"),
+            F.array_append(done["all"], F.struct((done["at"] + size["gap"]).alias("low"), (done["at"] + size["gap"] + size["match"]).alias("high")))
+            .alias("all")), lambda done: done["all"])
 
     def claim(state: Column, rule: Column) -> Column:
-        return F.when(F.regexp_like(state["rest"], rule["pattern"]), F.struct(
-            F.regexp_replace(state["rest"], rule["pattern"], F.lit(" .")).alias("rest"),
+        new = F.filter(matches(rule["pattern"]), lambda m: ~F.exists(
+            state["claimed"], lambda c: (c["low"] <= m["low"]) & (m["high"] <= c["high"])))
+        return F.when(F.regexp_like("suspect", rule["pattern"]) & (F.size(new) > 0), F.struct(
+            F.concat(state["claimed"], new).alias("claimed"),
             F.array_append(state["labels"], rule["label"]).alias("labels"),
             F.greatest(state["trust"], rule["trust"]).alias("trust"))).otherwise(state)
 

@@ -79,6 +79,20 @@ def test_every_statement_is_looked_at(make_docs):
     assert {r["doc_id"]: (r["labels"], r["score"]) for r in rows} == {i: (label, 0.9) for i, label in enumerate(names.values())}
 
 
+def test_notices_and_licence_texts(make_docs):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    header = "modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License"
+    texts = {header.format("", 3): "gpl-3", header.format("", 2): "gpl-2", header.format("Lesser ", 2.1): "lgpl-2-1",
+             header.format("Affero ", 3): "agpl-3", "GNU General Public License v3.0": "gpl-3",
+             "distributed under the terms of the " + header.format("", 3)[29:]: "gpl-3",
+             "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+             "Permission is hereby granted, free of charge, to any person": "mit", f"{bsd} you keep this.": "bsd-2",
+             f"{bsd} you keep this. Neither the name of the owner": "bsd-3",
+             "released under MIT. License CC0 for images": "cc0,mit"}
+    rows = license_scan(make_docs(list(texts))).collect()
+    assert {r["doc_id"]: r["labels"] for r in rows} == dict(enumerate(texts.values()))
+
+
 def test_stronger_signature_hides_weaker_ones_inside_it(make_docs):
     rows = license_scan(make_docs(["Released under the BSD 3-Clause license", "SPDX-License-Identifier: LGPL-2.1"])).collect()
     assert {r["doc_id"]: r["labels"] for r in rows} == {0: "bsd-3", 1: "lgpl-2-1"}
