@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm.bpe import encode_and_decode
+from tabml.llm.clustering import cluster_vectors
 from tabml.llm.licenses import license_scan
 from tabml.llm.near_dups import near_duplicates
 from tabml.llm.neighbours import nearest_neighbours
@@ -16,11 +17,13 @@ from tabml.llm.quality import quality_table
 from tabml.llm.substring_dups import drop_repeated_passages
 from tabml.llm.suffix_dups import drop_repeated_bytes
 from tabml.llm.token_files import read_token_files, write_token_files
+from tabml.llm.url_filter import judge_urls
 from tabml.session import new_path
 
 WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
 END_ID = 2
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -89,3 +92,16 @@ def round_trip_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster of 40, after five rounds of k-means on whole numbers."""
+    members = cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return members.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                          F.sha2(centroid, 256).alias("centroid_sha256"))
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL may be used, by rules for hosts or by the characters of the URL."""
+    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), URL_RULES)
