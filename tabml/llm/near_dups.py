@@ -5,10 +5,13 @@ there its turn plus a random fraction; the least value stays.  As soon as every
 later turns cannot win and are skipped.  The turns of one shingle are correlated, which makes the
 estimate of similarity less noisy than with independent hashes.
 
-Documents with equal shingle sets are handled as one.  The others are compared where bands of their
-signatures agree: in small buckets all of them, in large ones first each with the most central documents,
-which joins most of a large group without comparing all its pairs.  Links that are still missing there can
-only lead from one group to another.  They are found by the rarest shingles that groups have in common.
+Documents with equal shingle sets are handled as one.  The others are candidates where bands of their
+signatures agree: in small buckets all of them, in large ones each with the most central documents.  Candidates
+are compared in rounds, in which every group tries a few documents of other groups and joins those that are
+similar enough, so pairs inside a group are never compared.
+
+Links that are still missing lead from one group of a large bucket to another.  There, most texts are edited
+copies of a central one, so they are compared by how they differ from it: similar texts differ in the same way.
 """
 
 from __future__ import annotations
@@ -30,7 +33,9 @@ BANDS, ROWS = 25, 5
 # In buckets of up to this many different shingle sets, all pairs are compared.  In larger ones every
 # set is first compared with so many central ones.
 SMALL_BUCKET = 16
-LEADERS = 16
+LEADERS = 4
+# Each round of comparisons tries so many times more candidates for each group than the one before.
+MORE = 32
 SLICE = 1 << 20
 
 SIGNED = pa.schema([("size", pa.int64()), ("node", pa.int64()), ("bands", pa.list_(pa.int64()))])
@@ -109,10 +114,8 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     signed = stored(add_signatures(texts, width), "signatures")
     sets = stored(signed.where("size > 0").groupBy("node").agg(
         F.min("doc").alias("doc"), F.first("size").alias("size"), F.first("bands").alias("bands")), "shingle-sets")
-    links = _links(texts, sets, width, percent)
-    components = connected_components(links)
-
-    named = sets.select("node", "doc").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = _groups(texts, sets, width, percent)
+    named = sets.select("node", "doc").join(groups, "node", "left").withColumn("component", F.coalesce("group", "node"))
     least = stored(named.groupBy("component").agg(F.min("doc").alias("least")), "group-names")
     named = stored(named.join(least, "component").select("node", "least"), "components")
     discard(sets)
@@ -138,8 +141,8 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80)
     return rows.join(kept, "kept_id", "left_semi").dropDuplicates(["kept_id", "copy"]).select("row.*")
 
 
-def _links(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between nodes (different shingle sets), ``a`` and ``b``, enough to connect every group."""
+def _groups(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node`` and ``group`` of the nodes (different shingle sets) that share a bucket with others."""
     banded = sets.select("node", F.explode("bands").alias("bucket"))
     # What is joined to buckets or groups is written first: a join of two plain tables can split a large one.
     sizes = stored(banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "bucket-sizes")
@@ -157,68 +160,101 @@ def _links(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataF
     met = large.join(leaders, "bucket").select("node", "other", "other_weight").unionByName(
         small.join(members, "bucket").select("node", "other", "other_weight"))
     pairs = stored(met.where("node != other").groupBy("node", "other").agg(
-        F.count("*").alias("bands"), F.first("other_weight").alias("weight")), "candidate-pairs")
-
-    wanted = sets.join(shared.select("node").distinct(), "node", "left_semi").select("node", "doc")
-    full = _full_sets(texts, wanted, width)
-
-    # First each set with the one it resembles most; after that only pairs in different groups matter.
-    best = pairs.groupBy("node").agg(F.max_by("other", F.struct("bands", "weight", "other")).alias("other"))
-    first = _verified(best, full, percent)
-    groups = connected_components(first)
-    others = pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
-    for side in ("node", "other"):
-        label = groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
-        others = others.join(label, side, "left")
-    apart = others.where("coalesce(node_group, node) != coalesce(other_group, other)").select("node", "other")
-    found = first.unionByName(_verified(apart, full, percent))
-    discard(pairs, leaders)
-    last = _links_between_groups(large.select("bucket", "node"), connected_components(found), full, percent)
-    discard(sizes, shared, ranked, full)
-    return found.unionByName(last)
-
-
-def _links_between_groups(buckets: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """All links between nodes of different groups among those that share a bucket, and perhaps some others.
-
-    Shingles are put in one order for all sets: first those that a single group has, then the others from
-    rare to common.  Sets of different groups that are similar enough share a shingle so early in this order
-    that enough shingles follow it in both.  Only pairs for which that holds are compared.
+        F.struct(F.count("*").alias("bands"), F.first("other_weight").alias("weight")).alias("promise")), "candidate-pairs")
+
+    single = stored(shared.select("node", F.col("node").alias("group")).distinct(), "groups")
+    full = _full_sets(texts, sets.join(single, "node", "left_semi").select("node", "doc"), width)
+    groups = _joined(pairs, single, full, percent)
+    discard(leaders, sizes, shared)
+    groups = _joined_across(large.select("bucket", "node", "weight"), groups, full, percent)
+    discard(ranked, full)
+    return groups
+
+
+def _joined(pairs: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """``groups`` after joining those between which one of ``pairs`` is similar enough.
+
+    In each round every group tries its most promising pairs; the more rounds it takes, the more at once.
+    Links are kept between groups only, so there are never more of them than groups.  Deletes both inputs.
     """
-    grouped = stored(buckets.join(groups, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("group")), "grouped-buckets")
-    mixed = stored(grouped.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed"))
-                   .where("mixed").select("bucket"), "mixed-buckets")
-    nodes = stored(grouped.join(mixed, "bucket").select("node", "group").distinct(), "nodes-of-mixed-buckets")
-    shingles = stored(full.join(nodes, "node").select(
-        "node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "shingles-of-groups")
-    common = stored(shingles.groupBy("shingle").agg(
-        F.count("*").alias("uses"), (F.min("group") < F.max("group")).alias("common")).where("common").drop("common"), "common-shingles")
-    used = stored(shingles.join(common, "shingle"), "uses-of-common-shingles")
-
-    # ``left`` counts the common shingles of a set from this one on.
-    ordered = used.groupBy("node", "group", "size").agg(F.array_sort(F.collect_list(F.struct("uses", "shingle"))).alias("order"))
+    def apart(table: DataFrame) -> DataFrame:
+        ends = groups.withColumnsRenamed({"node": "other", "group": "other_group"})
+        return table.join(groups, "node").join(ends, "other").where("group != other_group").select(
+            "node", "other", "promise", "group", "other_group")
+
+    tries, left = 1, stored(apart(pairs), "pairs-between-groups")
+    discard(pairs)
+    while not left.isEmpty():
+        offered = left.select(
+            F.explode(F.array("group", "other_group")).alias("taker"), F.pmod(F.xxhash64("node", "other"), F.lit(tries)).alias("part"),
+            "promise", F.struct("node", "other", "group", "other_group").alias("pair"))
+        chosen = stored(offered.groupBy("taker", "part").agg(F.max_by("pair", F.struct("promise", "pair")).alias("pair"))
+                        .select("pair.*").distinct(), "chosen-pairs")
+        links = _verified(chosen, full, percent)
+        merged = stored(connected_components(links).select(F.col("node").alias("group"), "component"), "merged-groups")
+        before, groups = groups, stored(groups.join(merged, "group", "left").select(
+            "node", F.coalesce("component", "group").alias("group")), "groups")
+        rest, left = left, stored(apart(left.join(chosen, ["node", "other"], "left_anti").select("node", "other", "promise")),
+                                  "pairs-between-groups")
+        discard(before, rest, chosen, links, merged)
+        tries *= MORE
+    discard(left)
+    return groups
+
+
+def _joined_across(buckets: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """``groups`` after joining those that share one of ``buckets`` and hold two texts that are similar enough.
+
+    Buckets with more than one group form families, each with its most central text.  A text's *difference* holds
+    the shingles that only it or only the central one has.  Two texts differ in exactly those shingles that one of
+    their differences has and the other lacks.  So if they are similar, either both resemble the central text,
+    or their differences share many shingles, and then one that comes early in an order from rare to common.
+    """
+    grouped = stored(buckets.join(groups, "node"), "grouped-buckets")
+    top = stored(grouped.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed"), F.max(F.struct("weight", "node")).alias("top"))
+                 .where("mixed").select("bucket", F.col("top.node").alias("b")), "mixed-buckets")
+    met = stored(grouped.join(top, "bucket").select(F.col("node").alias("a"), "b", "weight").distinct(), "bucket-families")
+    families = stored(met.join(connected_components(met), F.col("a") == F.col("node")).select("node", "component", "weight").distinct(), "families")
+    centres = stored(families.groupBy("component").agg(F.max(F.struct("weight", "node")).alias("top"))
+                     .select("component", F.col("top.node").alias("other")), "family-centres")
+    placed = stored(families.join(centres, "component").select("node", "other"), "texts-of-families")
+    promise = F.struct(F.lit(0).alias("bands"), F.lit(0).alias("weight")).alias("promise")
+    groups = _joined(stored(placed.select("node", "other", promise), "pairs-with-centres"), groups, full, percent)
+
+    centre = stored(full.join(centres.select("other").distinct(), full["node"] == F.col("other")).select(
+        "other", F.col("shingles").alias("central")), "central-shingles")
+    different = F.concat(F.array_except("shingles", "central"), F.array_except("central", "shingles"))
+    shingles = stored(
+        placed.join(full, "node").join(centre, "other").join(groups, "node")
+        .select("node", "group", F.col("other").alias("centre"), F.size("shingles").alias("size"), different.alias("different"))
+        .select("node", "group", "centre", "size", F.size("different").alias("width"), F.explode("different").alias("shingle")), "differences")
+    common = stored(shingles.groupBy("centre", "shingle").agg(
+        F.count("*").alias("uses"), (F.min("group") < F.max("group")).alias("common")).where("common").drop("common"), "common-differences")
+    used = stored(shingles.join(common, ["centre", "shingle"]), "uses-of-common-differences")
+
+    # ``left`` counts the common shingles of a difference from this one on.  The sizes of similar texts differ by
+    # at most ``percent``, and their differences by a share of both sizes.
+    ordered = used.groupBy("node", "group", "centre", "size", "width").agg(
+        F.array_sort(F.collect_list(F.struct("uses", "shingle"))).alias("order"))
     early = stored(
-        ordered.select("node", "group", "size", F.size("order").alias("total"), F.posexplode("order").alias("place", "use"))
-        .select("node", "group", "size", (F.col("total") - F.col("place")).alias("left"), "use.shingle")
-        .where(100 * F.col("left") >= percent * F.col("size")), "early-shingles")
-
-    def enough(left: Column, size: Column) -> Column:
-        return (100 + percent) * left >= percent * size
+        ordered.select("*", F.size("order").alias("total"), F.posexplode("order").alias("place", "use"))
+        .select("node", "group", "centre", "size", "width", (F.col("total") - F.col("place")).alias("left"), "use.shingle")
+        .where(percent * F.col("left") >= percent * F.col("width") - (100 - percent) * F.col("size")), "early-differences")
 
     def other(table: DataFrame) -> DataFrame:
-        return table.select("shingle", *(F.col(c).alias(f"other_{c}") for c in table.columns if c != "shingle"))
+        return table.select("centre", "shingle", *(F.col(c).alias(f"other_{c}") for c in table.columns if c not in ("centre", "shingle")))
 
-    possible = enough(F.least("left", "other_left"), F.col("size") + F.col("other_size"))
+    possible = (2 * (100 + percent) * F.least("left", "other_left") >= (100 + percent) * (F.col("width") + F.col("other_width"))
+                - (100 - percent) * (F.col("size") + F.col("other_size")))
     # Whole groups first, so that the pairs inside a large group are never formed.
-    summary = stored(early.groupBy("shingle", "group").agg(F.max("left").alias("left"), F.min("size").alias("size")), "early-groups")
-    meeting = stored(summary.join(other(summary), "shingle").where("group < other_group").where(possible)
-                     .select("shingle", "group", "other_group"), "meeting-groups")
-    pairs = stored(meeting.join(early, ["shingle", "group"]).join(other(early), ["shingle", "other_group"])
-                   .where(possible).select("node", F.col("other_node").alias("other")).distinct(), "pairs-between-groups")
-    links = _verified(pairs, full, percent)
-    discard(grouped, mixed, nodes, shingles, common, used, early, summary, meeting, pairs)
-    return links
+    summary = stored(early.groupBy("centre", "shingle", "group").agg(
+        F.max("left").alias("left"), F.min("width").alias("width"), F.max("size").alias("size")), "early-groups")
+    meeting = stored(summary.join(other(summary), ["centre", "shingle"]).where("group < other_group").where(possible)
+                     .select("centre", "shingle", "group", "other_group"), "meeting-groups")
+    pairs = stored(meeting.join(early, ["centre", "shingle", "group"]).join(other(early), ["centre", "shingle", "other_group"])
+                   .where(possible).select("node", F.col("other_node").alias("other"), promise).distinct(), "pairs-across-groups")
+    discard(grouped, top, met, families, centres, placed, centre, shingles, common, used, early, summary, meeting)
+    return _joined(pairs, groups, full, percent)
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -237,9 +273,10 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+    """Links ``a``, ``b`` between the groups of pairs whose full shingle sets are similar enough."""
     common = F.size(F.array_intersect("shingles", "other_shingles"))
     union = F.size("shingles") + F.size("other_shingles") - common
     return stored(
         pairs.join(full, "node").join(full.select(F.col("node").alias("other"), F.col("shingles").alias("other_shingles")), "other")
-        .where(100 * common >= percent * union).select(F.col("node").alias("a"), F.col("other").alias("b")), "verified-links")
+        .where(100 * common >= percent * union)
+        .select(F.least("group", "other_group").alias("a"), F.greatest("group", "other_group").alias("b")).distinct(), "verified-links")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabml.llm.arrow import flushed, text_bytes, text_slices
+from tabml.llm.hashing import WHITE_SPACE
 from tabml.llm.repeats import Repeat, covered, keyed, repeated_spans
+from tabml.llm.tables import stored
 
 KEPT_BYTES = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                         ("n_spans", pa.int64()), ("kept", pa.binary())])
@@ -50,16 +52,43 @@ def without_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     Characters that were cut in the middle are dropped, and texts that lose nothing stay unchanged,
     NULL included.
     """
+    return _without(docs, Repeat(length, words=False, later_only=False))
+
+
+def without_later_copies(docs: DataFrame, words: int = 50, length: int = 400) -> DataFrame:
+    """``docs`` without text that a document with a smaller ``doc_id`` holds: runs of ``words`` words, then
+    strings of ``length`` bytes, which also finds copies in text without spaces.
+
+    The first copy stays whole.  What is left of a text keeps its spacing, and all other columns stay as they
+    are.  NULL and empty texts stay unchanged.  A NULL ``doc_id`` counts as larger than any other; rows with the
+    same ``doc_id`` never remove each other's text.  No rows give no rows.
+    """
+    passages_cut = stored(_without(docs, Repeat(words, words=True, later_only=True)), "texts-without-passages")
+    return _without(passages_cut, Repeat(length, words=False, later_only=True))
+
+
+def _without(docs: DataFrame, repeat: Repeat) -> DataFrame:
+    def cut(text: bytes, spans: pa.Scalar) -> str | None:
+        if not spans.is_valid:
+            return None
+        data = np.frombuffer(text, np.uint8)
+        if repeat.words:
+            inside = ~np.isin(data, np.frombuffer(WHITE_SPACE, np.uint8))
+            starts = inside & ~np.concatenate([[False], inside[:-1]])
+            # A word goes together with the space behind it.
+            gone = np.concatenate([[False], covered(spans, int(starts.sum()))])[np.cumsum(starts)]
+        else:
+            gone = covered(spans, len(text))
+        return data[~gone].tobytes().decode("utf-8", "ignore")
+
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            texts, spans = text_bytes(batch), batch.column("spans")
-            kept = [np.frombuffer(text, np.uint8)[~covered(spans[i], len(text))].tobytes().decode("utf-8", "ignore")
-                    if spans[i].is_valid else None for i, text in enumerate(texts)]
+            spans = batch.column("spans")
+            kept = [cut(text, spans[i]) for i, text in enumerate(text_bytes(batch))]
             yield pa.record_batch([batch.column("row"), pa.array(kept, pa.string())], names=["row", "kept"])
 
     packed = keyed(docs.select(F.struct("*").alias("row"), "doc_id", "text")).select("row", "doc", "copy", "text")
-    spans = repeated_spans(docs, Repeat(length, words=False, later_only=False))
-    rows = packed.join(spans, ["doc", "copy"], "left").select("row", "text", "spans")
+    rows = packed.join(repeated_spans(docs, repeat), ["doc", "copy"], "left").select("row", "text", "spans")
     schema = T.StructType([rows.schema["row"], T.StructField("kept", T.StringType())])
     text = F.coalesce("kept", F.col("row.text"))
     return rows.mapInArrow(keep, schema).select(F.col("row").withField("text", text).alias("row")).select("row.*")

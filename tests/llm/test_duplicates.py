@@ -12,7 +12,7 @@ from tabml.llm import repeats
 from tabml.llm.components import connected_components
 from tabml.llm.near_dups import near_duplicates, without_near_duplicates
 from tabml.llm.substring_dups import drop_repeated_passages
-from tabml.llm.suffix_dups import drop_repeated_bytes, without_repeated_bytes
+from tabml.llm.suffix_dups import drop_repeated_bytes, without_later_copies, without_repeated_bytes
 from tests.llm.conftest import prose
 
 PASSAGE, LINE = prose(80, 50), prose(14, 51)
@@ -88,6 +88,17 @@ def test_texts_keep_their_columns(make_docs):
     assert drop_repeated_passages(make_docs([])).count() == 0
 
 
+def test_first_copies_stay(make_docs):
+    """Passages and long strings without spaces leave the later documents only, with spacing kept."""
+    token, long = "x" * 20, "".join(prose(90, 60).split())
+    texts = [f"{prose(20, 61)}\n{PASSAGE}", f"a  {token}\n{PASSAGE} \tb", f"{long} c", f"d {long}", None, "", PASSAGE]
+    docs = make_docs(texts, [1, 2, 3, 4, 5, 6, None])
+    out = {r["doc_id"]: r["text"] for r in without_later_copies(docs).collect()}
+    assert out == {1: texts[0], 2: f"a  {token}\nb", 3: texts[2], 4: "d ", 5: None, 6: "", None: ""}
+    assert without_later_copies(docs).columns == docs.columns
+    assert without_later_copies(make_docs([])).count() == 0
+
+
 def shingles(text, width=4):
     w = (text or "").lower().encode().split()
     return {tuple(w[k:k + width]) for k in range(max(1, len(w) - width + 1))} if w else set()
