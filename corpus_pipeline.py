@@ -2,6 +2,9 @@
 
 Each stage gets the documents that the one before it left, and its result is written as Parquet in the
 shared folder before the next one starts, so that a run can lose executors at any time.
+
+NULL, empty and very short texts fail the quality rules.  Of repeated rows one stays.  No documents give no
+sequences.  Columns other than ``doc_id``, ``text``, ``source`` and ``n_chars`` are passed on up to the last stage.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ from tabml.llm.near_dups import without_near_duplicates
 from tabml.llm.packing import pack_documents
 from tabml.llm.quality import quality_table
 from tabml.llm.queries import END_ID, WORD_BPE, documents, vocabulary
-from tabml.llm.suffix_dups import without_repeated_bytes
-from tabml.llm.tables import stored
+from tabml.llm.suffix_dups import without_later_copies
+from tabml.llm.tables import discard, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,8 +31,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that still occur more than once out of the texts."""
-    cut = without_repeated_bytes(docs)
+    """Cut passages of 50 words and strings of 400 bytes that an earlier document holds out of the texts."""
+    cut = without_later_copies(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
@@ -48,7 +51,9 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``; returns the packed pieces."""
-    docs = documents(spark, data_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), f"corpus-{name}")
+    docs = before = documents(spark, data_dir)
+    for number, (name, stage) in enumerate(STAGES):
+        docs, before = stored(stage(spark, docs, data_dir), f"corpus-{name}"), docs
+        if number:
+            discard(before)
     return docs
