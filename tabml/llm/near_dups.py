@@ -250,9 +250,12 @@ def _joined_across(buckets: DataFrame, groups: DataFrame, full: DataFrame, perce
     summary = stored(early.groupBy("centre", "shingle", "group").agg(
         F.max("left").alias("left"), F.min("width").alias("width"), F.max("size").alias("size")), "early-groups")
     meeting = stored(summary.join(other(summary), ["centre", "shingle"]).where("group < other_group").where(possible)
-                     .select("centre", "shingle", "group", "other_group"), "meeting-groups")
-    pairs = stored(meeting.join(early, ["centre", "shingle", "group"]).join(other(early), ["centre", "shingle", "other_group"])
-                   .where(possible).select("node", F.col("other_node").alias("other"), promise).distinct(), "pairs-across-groups")
+                     .select("centre", "shingle", "group", *(f"other_{c}" for c in ("group", "left", "width", "size"))), "meeting-groups")
+    # Of a large group, only texts that may be similar to one of the other group are looked at one by one.
+    near = (meeting.join(early, ["centre", "shingle", "group"]).where(possible)
+            .select("centre", "shingle", "other_group", "node", "left", "width", "size"))
+    pairs = stored(near.join(other(early), ["centre", "shingle", "other_group"]).where(possible)
+                   .select("node", F.col("other_node").alias("other"), promise).distinct(), "pairs-across-groups")
     discard(grouped, top, met, families, centres, placed, centre, shingles, common, used, early, summary, meeting)
     return _joined(pairs, groups, full, percent)
 
