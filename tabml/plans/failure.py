@@ -10,7 +10,8 @@ labelled rows before the split.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import keyed_bucket, trunc_seconds
@@ -18,6 +19,7 @@ from tabml.operators import classification as clf
 from tabml.operators import metrics, prepare, profile, split, vocab
 from tabml.operators.encode import features_array, require_rows_for_categories, vector_indexer
 from tabml.operators.layout import cache_for_training
+from tabml.operators.timeline import add_running
 from tabml.session import new_path, path_exists
 from tabml.sources import reading_export, sinks
 from tabml.sources.tables import READING_COLUMNS, READING_FIELDS, reading_lines, unit_readings
@@ -254,23 +256,40 @@ def failure_warning_backtest(spark: SparkSession, data_dir: str, groups: int = 3
 def reading_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled reading with what its unit reported in the 24 hours up to it.
 
-    Readings are windowed per unit and day, each day together with the day before, so that a unit that
-    reports a lot is spread over many tasks.
+    A reading adds to its unit's running totals when it is taken and is taken off again just after 24 hours, so
+    the work doesn't depend on how many readings fall into a day.
     """
-    day = prepare.HORIZON_SECONDS
     once = readings(spark, data_dir).where("acq_time IS NOT NULL").dropDuplicates([KEY])
-    own_day = F.floor(F.col("acq_time") / day)
-    rows = once.select(
-        KEY, "unit_id", "acq_time", F.when(prepare.is_pre_failure(), prepare.horizon_label()).alias("failure_class"),
-        F.coalesce(F.col("event_type").isin(*RULE_EVENTS), F.lit(False)).alias("alert"),
-        F.when(F.col("reading") != -1, F.col("reading")).alias("value"), own_day.alias("own_day"),
-        F.explode(F.array(own_day, own_day + 1)).alias("day"))
-    past = Window.partitionBy("unit_id", "day").orderBy("acq_time").rangeBetween(-day, 0)
-    described = rows.withColumns({
-        "n_readings": F.count("*").over(past), "n_alerts": F.count_if("alert").over(past),
-        "mean_reading": F.avg("value").over(past)})
-    return described.where("day = own_day AND failure_class IS NOT NULL").select(
-        KEY, "unit_id", "failure_class", "n_readings", "n_alerts", "mean_reading")
+    value = F.when(F.col("reading") != -1, F.col("reading")).cast("long")
+    changes = once.select(
+        KEY, "unit_id", F.when(prepare.is_pre_failure(), prepare.horizon_label()).alias("failure_class"),
+        F.col("event_type").isin(*RULE_EVENTS).cast("long").alias("alert"), value.alias("value"),
+        F.explode(F.array(F.lit(1), F.lit(-1))).alias("n"), "acq_time").withColumn(
+        "at", F.col("acq_time") + F.when(F.col("n") < 0, prepare.HORIZON_SECONDS + 1).otherwise(0))
+    signed = changes.withColumns({"alert": F.col("alert") * F.col("n"), "has_value": F.when(F.col("value").isNotNull(), F.col("n")),
+                                  "value": F.col("value") * F.col("n")})
+    described = add_running(signed, "unit_id", "at", prepare.HORIZON_SECONDS, {
+        "n_readings": ("sum", "n"), "n_alerts": ("sum", "alert"), "n_values": ("sum", "has_value"), "total": ("sum", "value")})
+    return described.where("n = 1 AND failure_class IS NOT NULL").select(
+        KEY, "unit_id", "failure_class", "n_readings", "n_alerts", F.try_divide("total", "n_values").alias("mean_reading"))
+
+
+def calibrated_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-side readings with the model's risk of failure within 24 hours and the share of readings with such
+    a risk that were in fact followed by a failure.
+
+    The classifier trains on two folds of the training side.  The third shows how often each risk came true;
+    isotonic regression turns these shares into a function that never falls.
+    """
+    train, test = split.train_test(failure_training_table(spark, data_dir), KEY, TRAIN_FRACTION)
+    folds = split.assign_folds(train, KEY, FOLDS)
+    model = clf.WarningModel(folds.where("fold > 0").drop("fold"))
+    due = (F.col("failure_class") != prepare.HEALTHY_CLASS).cast("double").alias("due")
+    seen = model.score(folds.where("fold = 0").drop("fold"), prepare.HEALTHY_CLASS).select("risk", due)
+    shares = seen.groupBy("risk").agg(F.avg("due").alias("due"), F.count("*").cast("double").alias("weight"))
+    curve = IsotonicRegression(featuresCol="risk", labelCol="due", weightCol="weight", predictionCol="calibrated_risk").fit(shares)
+    scored = curve.transform(model.score(test, prepare.HEALTHY_CLASS))
+    return scored.select(KEY, "failure_class", F.col("risk").alias("raw_risk"), "calibrated_risk")
 
 
 # ---------------------------------------------------------------- telemetry CSV and exports

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.operators import metrics, prepare, profile, regression, split, text, vocab
@@ -66,6 +66,45 @@ def merge_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocab.merge_spellings(vocab.category_counts(job_records(spark, data_dir), JOB_CATEGORIES))
 
 
+def job_duration_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job counts and tool days by district, shift and job type, with all subtotals and the grand total.
+
+    Spellings of a category are merged.  Jobs are added up per combination before subtotals are formed.
+    """
+    names = {"district": "c1", "shift": "c2", "job_type": "c3"}
+    once = job_records(spark, data_dir).select(KEY, LABEL, *names.values()).dropDuplicates([KEY])
+    sums = once.groupBy(*names.values()).agg(F.count("*").alias("n_jobs"), F.count(LABEL).alias("n_done"), F.sum(LABEL).alias("total_days"))
+    spellings = merge_category_spellings(spark, data_dir)
+    for name, column in names.items():
+        merged = spellings.where(F.col("column_name") == column).select(F.col("value").alias(column), F.col("merged_value").alias(name))
+        sums = sums.join(merged, column, "left")
+    cube = sums.cube(*names).agg(*((F.grouping(name) == 0).alias(f"by_{name}") for name in names),
+                                 *(F.sum(c).alias(c) for c in ("n_jobs", "n_done", "total_days")))
+    return cube.withColumn("mean_days", F.try_divide("total_days", "n_done"))
+
+
+def concurrent_jobs_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs under way at each site on each day, both end days included; open jobs last through the latest day.
+
+    A job adds one on its first day and takes it off on the day after its last.  Running totals over these
+    changes, of which a site has two a day at most, give the counts.
+    """
+    def day(column: str):
+        return F.when(F.rlike(column, F.lit(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z")), F.try_to_date(column, "yyyy-MM-dd")).alias(column)
+
+    dated = job_records(spark, data_dir).select(KEY, "site_code", day("start_date"), day("end_date"))
+    latest = dated.agg(F.max(F.greatest("start_date", "end_date"))).first()[0]
+    jobs = dated.dropDuplicates([KEY]).withColumn("end_date", F.coalesce("end_date", F.lit(latest))).where(
+        "site_code IS NOT NULL AND start_date <= end_date")
+    changes = jobs.select("site_code", F.col("start_date").alias("day"), F.lit(1).alias("change")).unionByName(
+        jobs.select("site_code", F.date_add("end_date", 1).alias("day"), F.lit(-1).alias("change")))
+    in_order = Window.partitionBy("site_code").orderBy("day")
+    counts = changes.groupBy("site_code", "day").agg(F.sum("change").alias("change")).select(
+        "site_code", F.sum("change").over(in_order).alias("n_jobs"), "day", F.lead("day").over(in_order).alias("next"))
+    days = F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day")
+    return counts.where("n_jobs > 0").select("site_code", days, "n_jobs")
+
+
 def category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct values of c1-c5 over all rows, NULL counted as a value."""
     return profile.category_cardinality(job_records(spark, data_dir), JOB_CATEGORIES)

@@ -8,9 +8,11 @@ one micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +21,10 @@ from tabml.operators.classification import FAILURE_LABEL, probability_array
 from tabml.sources import reading_export
 from tabml.sources.tables import READING_COLUMNS, READING_FIELDS
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SILENCE_SECONDS = 3 * 86400
+
 LINE_SCHEMA = "file_name string, line_no bigint, value string"
 READING_SCHEMA = ", ".join(f"{n} {t}" for n, t in READING_FIELDS)
 
@@ -83,6 +89,55 @@ def start_failure_labels(spark: SparkSession, source_dir: str, out_path: str, ch
     return _sink(prepare.failure_training_table(readings), out_path, checkpoint_dir, available_now)
 
 
+def start_unique_readings(spark: SparkSession, source_dir: str, out_path: str, checkpoint_dir: str,
+                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append the first copy of each ``record_id`` that arrives, however late it is, and drop all others.
+
+    A copy may arrive after any time, so every id is remembered.  RocksDB keeps the ids on the executors' disks
+    and in the checkpoint instead of in memory.
+    """
+    readings = _source(spark, source_dir, READING_SCHEMA, max_files_per_trigger)
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        return _sink(readings.dropDuplicates(["record_id"]), out_path, checkpoint_dir, available_now)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def start_silence_alerts(spark: SparkSession, source_dir: str, activity_path: str, checkpoint_dir: str,
+                         alert: Callable[[DataFrame], None] | None = None, available_now: bool = True,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Record when units report, and after each batch hand the current ``silences`` to ``alert``.
+
+    Of each unit and stretch of three days only the first and last time in a batch are appended to
+    ``activity_path``.  A batch that is repeated after a stop appends the same times again, which changes no
+    silence.  ``alert`` gets all silences each time, so late readings correct earlier alerts.
+    """
+    def record(batch: DataFrame, _: int) -> None:
+        times = batch.where("acq_time IS NOT NULL").groupBy("unit_id", F.floor(F.col("acq_time") / SILENCE_SECONDS).alias("stretch"))
+        times.agg(F.min("acq_time").alias("first"), F.max("acq_time").alias("last")).write.mode("append").parquet(activity_path)
+        if alert is not None:
+            alert(silences(batch.sparkSession.read.parquet(activity_path)))
+
+    writer = (_source(spark, source_dir, READING_SCHEMA, max_files_per_trigger).writeStream
+              .option("checkpointLocation", checkpoint_dir).foreachBatch(record))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
+def silences(activity: DataFrame) -> DataFrame:
+    """``unit_id``, ``silent_since`` and ``resumed_at`` of all silences of more than three days so far.
+
+    A unit that is silent now has no ``resumed_at``; the latest reading of any unit tells what time it is.
+    Two readings within a stretch of ``activity`` are never that far apart.
+    """
+    stretches = activity.groupBy("unit_id", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    now = activity.agg(F.max("last")).first()[0]
+    following = F.lead("first").over(Window.partitionBy("unit_id").orderBy("stretch"))
+    return stretches.select("unit_id", F.col("last").alias("silent_since"), following.alias("resumed_at")).where(
+        F.coalesce("resumed_at", F.lit(now)) - F.col("silent_since") > SILENCE_SECONDS)
+
+
 def tolerant(model: PipelineModel) -> tuple[PipelineModel, dict[str, list[str]]]:
     """A copy of a fitted failure model that scores categories it never saw instead of failing.
 

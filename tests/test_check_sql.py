@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tabml.plans import failure, jobs
+from tabml.plans import failure, jobs, units
 from tabml.sqlchecks import check_sql
 from tests.compare import assert_same_rows, duck
 
@@ -13,7 +13,7 @@ DATA_SETS = ["sf0.01", "odd"]
 
 
 def query_function(name: str):
-    for module in (jobs, failure):
+    for module in (jobs, failure, units):
         if hasattr(module, name):
             return getattr(module, name)
     raise LookupError(name)

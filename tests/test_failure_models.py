@@ -115,3 +115,18 @@ def test_blank_text_is_a_category_like_any_other(spark, data_dir):
     sinks.save_model(clf.scoring_model(encoding, forest), path)
     assert "" in encoding.category_labels["event_type"]
     assert sinks.load_model(path).transform(table).where("predicted_label IS NOT NULL").count() == 400
+
+
+def test_calibrated_risk_matches_observed_shares(spark, data_root):
+    rows = failure.calibrated_failure_risk(spark, f"{data_root}/sf0.01").collect()
+    due = [float(r["failure_class"] != "all_good") for r in rows]
+    n = len(rows)
+    assert all(0 <= r["raw_risk"] <= 1 and 0 <= r["calibrated_risk"] <= 1 for r in rows)
+    by_raw = sorted((r["raw_risk"], r["calibrated_risk"]) for r in rows)
+    assert all(a[1] <= b[1] and (a[0] < b[0] or a[1] == b[1]) for a, b in zip(by_raw, by_raw[1:]))
+    assert abs(sum(r["calibrated_risk"] for r in rows) - sum(due)) / n < 0.05
+
+    def distance(name):
+        return sum((r[name] - d) ** 2 for r, d in zip(rows, due)) / n
+
+    assert distance("calibrated_risk") <= distance("raw_risk") + 0.005

@@ -79,6 +79,40 @@ def test_labels_resume_and_match_batch(spark, data_root):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def plain_silences(rows):
+    times = {}
+    for r in rows:
+        if r["acq_time"] is not None:
+            times.setdefault(r["unit_id"], set()).add(r["acq_time"])
+    now = max(max(t) for t in times.values())
+    gaps = set()
+    for unit, seen in times.items():
+        order = sorted(seen)
+        gaps |= {(unit, a, b) for a, b in zip(order, order[1:]) if b - a > 259200}
+        if now - order[-1] > 259200:
+            gaps.add((unit, order[-1], None))
+    return gaps
+
+
+def test_unique_readings_and_silences_resume_in_any_order(spark, data_root):
+    readings = spark.read.parquet(f"{data_root}/odd/unit_readings.parquet").select(*READING_COLUMNS)
+    rows = readings.collect()
+    landing, out = new_path(spark, "t_arrivals"), new_path(spark, "t_state")
+    alerts = []
+    for part in (2, 0, 1):
+        # Copies of a reading arrive in different parts.
+        arrived = [r for i, r in enumerate(rows) if i % 3 == part]
+        spark.createDataFrame(arrived, readings.schema).write.mode("append").parquet(landing)
+        for _ in range(2):
+            finish([streams.start_unique_readings(spark, landing, f"{out}/r", f"{out}/cp"),
+                    streams.start_silence_alerts(spark, landing, f"{out}/a", f"{out}/cpa", lambda df: alerts.append(df.collect()))])
+        if part == 2:
+            assert {tuple(r) for r in alerts[-1]} == plain_silences(arrived)
+    assert len(alerts) == 3 and sorted(map(tuple, alerts[-1]), key=str) == sorted(plain_silences(rows), key=str)
+    unique = spark.read.parquet(f"{out}/r").select(*READING_COLUMNS)
+    assert unique.count() == len({r["record_id"] for r in rows}) and unique.exceptAll(readings.distinct()).isEmpty()
+
+
 def test_scoring_survives_unseen_categories(spark):
     schema = ", ".join(f"{n} {t}" for n, t in [
         ("record_id", "bigint"), ("failed", "int"), ("acq_time", "bigint"), ("event_type", "string"),
