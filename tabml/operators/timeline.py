@@ -6,18 +6,18 @@ A slice aggregates its own rows, and what came before it is carried over from th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 AGGREGATES = {"sum": F.sum, "max": F.max}
 
 
-def add_running(rows: DataFrame, key: str, at: str, width: int, aggregates: dict[str, tuple[str, str]],
+def add_running(rows: DataFrame, key: str, at: str, width: int | Column, aggregates: dict[str, tuple[str, str]],
                 up_to: int = 0) -> DataFrame:
     """``rows`` with one column per entry of ``aggregates`` (name -> ``sum`` or ``max``, and a column).
 
-    It covers all rows of the same ``key`` whose time ``at`` (a whole number) is at most the row's own plus
-    ``up_to``, which is 0 or less.  ``width`` is the length of a slice.  Rows without a time get NULL or 0 and
+    It covers all rows of the same ``key`` whose time ``at`` (or another number) is at most the row's own plus
+    ``up_to``, which is 0 or less.  ``width`` is the length of a slice, the same for all rows of a key.  Rows without a time get NULL or 0 and
     count nowhere, provided that their columns are NULL.
     """
     sliced = rows.withColumn("_slice", F.floor(F.col(at) / width))

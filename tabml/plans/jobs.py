@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabml.operators import metrics, prepare, profile, regression, split, text, vocab
 from tabml.operators.encode import encode_frame, features_array, index_col, index_stages
 from tabml.operators.layout import cache_for_training
+from tabml.operators.timeline import add_running
 from tabml.session import new_path
 from tabml.sources import job_export, sinks
 from tabml.sources.tables import JOB_CATEGORIES, JOB_COLUMNS, JOB_NUMERICS, job_lines, job_records
@@ -232,11 +233,15 @@ def _fit_forest_pipeline(train: DataFrame, labels: dict[str, list[str]]) -> Pipe
     return Pipeline(stages=stages + [rf]).fit(train)
 
 
+def _jobs_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job rows that a model can score: c1-c5 and x1-x4 are there, the label may be missing."""
+    records = job_records(spark, data_dir).withColumn("_any", F.lit(1))
+    return prepare.usable_jobs(records, "_any", JOB_CATEGORIES, JOB_NUMERICS).select(*MODEL_COLUMNS, "status")
+
+
 def score_open_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted tool days of open jobs (no label yet), from a forest trained on all labelled jobs."""
-    records = job_records(spark, data_dir)
-    candidates = prepare.usable_jobs(records.withColumn("_any", F.lit(1)), "_any", JOB_CATEGORIES,
-                                     JOB_NUMERICS).select(*MODEL_COLUMNS, "status")
+    candidates = _jobs_with_features(spark, data_dir)
     labels = _job_labels(candidates)
     train = cache_for_training(candidates.where(F.col(LABEL).isNotNull()))
     try:
@@ -247,6 +252,33 @@ def score_open_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(KEY, "status", F.col("prediction").alias("predicted_days"))
 
 
+def tool_days_ranges(spark: SparkSession, data_dir: str, share: float = 0.9) -> DataFrame:
+    """A range of tool days for each test-side and open job that holds its true duration in ``share`` of cases.
+
+    A forest trains on two folds of the training side.  How far it is off on the third fold, separately for jobs
+    of short to long predicted duration, gives the width to both sides of a prediction.
+    """
+    candidates = _jobs_with_features(spark, data_dir)
+    is_open = F.col(LABEL).isNull()
+    closed_train, closed_test = split.train_test(candidates.where(~is_open), KEY, TRAIN_FRACTION)
+    folds = split.assign_folds(closed_train, KEY)
+    train = cache_for_training(folds.where("fold > 0"))
+    try:
+        model = _fit_forest_pipeline(train, _job_labels(candidates))
+    finally:
+        train.unpersist()
+    seen = model.transform(folds.where("fold = 0")).select("prediction", (F.col(LABEL) - F.col("prediction")).alias("error"))
+    edges = seen.approxQuantile("prediction", [0.25, 0.5, 0.75], 0.001)
+    tier = sum(((F.col("prediction") >= edge).cast("int") for edge in edges), F.lit(0)).alias("tier")
+    tail = (1 - share) / 2
+    widths = seen.groupBy(tier).agg(F.percentile_approx("error", [tail, 1 - tail], 10_000).alias("errors"))
+    scored = model.transform(closed_test.unionByName(candidates.where(is_open))).select(KEY, LABEL, "prediction", tier)
+    # One row for each tier.
+    return scored.join(F.broadcast(widths), "tier").select(
+        KEY, LABEL, (F.col("prediction") + F.col("errors")[0]).alias("low_days"),
+        (F.col("prediction") + F.col("errors")[1]).alias("high_days"))
+
+
 def save_and_reload_job_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Fit the forest with its encoding, save it, load it back and score the test side with both."""
     usable = usable_job_rows(spark, data_dir).select(*MODEL_COLUMNS)
@@ -356,6 +388,37 @@ def union_job_sources(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(export.select(F.lit("export").alias("source"), *JOB_COLUMNS)))
 
 
+def export_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the export's values of each column are from those of the job table, from 0 (alike) to 1.
+
+    Categories are compared by the shares of their values (total variation), numbers by the shares of values up
+    to any point (Kolmogorov-Smirnov).  Both start from counts per value.
+    """
+    both = union_job_sources(spark, data_dir)
+    is_record = F.col("source") == "records"
+    sides = [F.count_if(is_record).alias("records"), F.count_if(~is_record).alias("export")]
+    totals = [F.sum("records").alias("n_records"), F.sum("export").alias("n_export")]
+    gap = F.abs(F.try_divide("records", "n_records") - F.try_divide("export", "n_export"))
+
+    texts = both.unpivot("source", JOB_CATEGORIES, "column_name", "value").where("value != ''").groupBy("column_name", "value").agg(*sides)
+    columns = [F.col(c).cast("double").alias(c) for c in (*JOB_NUMERICS, LABEL)]
+    numbers = (both.select("source", *columns).unpivot("source", [*JOB_NUMERICS, LABEL], "column_name", "value")
+               .where("value IS NOT NULL AND NOT isnan(value)").groupBy("column_name", "value").agg(*sides))
+    # Running counts are kept in slices of a thousandth of a column's range.
+    finite = F.when(F.abs("value") < float("inf"), F.col("value"))
+    steps = numbers.groupBy("column_name").agg(
+        *totals, F.coalesce(F.nullif(F.max(finite) - F.min(finite), F.lit(0.0)) / 1000, F.lit(1.0)).alias("step"))
+    running = add_running(numbers.join(F.broadcast(steps), "column_name"), "column_name", "value", F.col("step"),
+                          {"records_up_to": ("sum", "records"), "export_up_to": ("sum", "export")})
+    up_to = running.select("column_name", "n_records", "n_export", F.col("records_up_to").alias("records"), F.col("export_up_to").alias("export"))
+    shares = texts.join(F.broadcast(texts.groupBy("column_name").agg(*totals)), "column_name")
+    found = (shares.groupBy("column_name", "n_records", "n_export").agg((F.sum(gap) / 2).alias("distance"))
+             .unionByName(up_to.groupBy("column_name", "n_records", "n_export").agg(F.max(gap).alias("distance"))))
+    # Columns without any value have a row too.
+    names = spark.createDataFrame([(c,) for c in (*JOB_CATEGORIES, *JOB_NUMERICS, LABEL)], "column_name string")
+    return names.join(found, "column_name", "left").fillna(0, ["n_records", "n_export"])
+
+
 def append_new_export_jobs(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Append the export's rows that the job table does not hold yet; returns them with their lines.
 

@@ -169,3 +169,14 @@ def test_export_indexing_laws(spark, data_dir):
     got = {(r["file_name"], r["line_no"]): r for r in jobs.index_export_with_records_vocab(spark, data_dir).collect()}
     for r in a[:200]:
         assert tuple(got[(r[0], r[1])])[2:] == tuple(int(v) for v in r[2:])
+
+
+def test_ranges_hold_most_durations(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    rows = jobs.tool_days_ranges(spark, data_dir).collect()
+    assert all(r["low_days"] <= r["high_days"] for r in rows)
+    closed = [r for r in rows if r["tool_days"] is not None]
+    assert len(closed) >= 1000 and len(closed) < len(rows)
+    assert sum(r["low_days"] <= r["tool_days"] <= r["high_days"] for r in closed) >= 0.88 * len(closed)
+    low, high = jobs.usable_job_rows(spark, data_dir).approxQuantile("tool_days", [0.05, 0.95], 0.0)
+    assert sum(r["high_days"] - r["low_days"] for r in closed) / len(closed) < high - low
