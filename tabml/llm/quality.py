@@ -1,7 +1,7 @@
 """Rule-based quality filter that takes a document's host into account.
 
 Some rules reject a document outright.  The softer ones also hit a few good documents, so a single
-hit counts only on hosts where hits are common.  A host's rate is shrunk towards the corpus by a beta
+hit counts only on hosts where hits are more common than elsewhere.  A host's rate is shrunk towards the corpus by a beta
 prior fitted to all hosts, so that hosts with few documents are not judged on chance.
 """
 
@@ -29,8 +29,8 @@ SOFT_RULES = {
     "repeated_lines": "n_dup_lines > 0.5 * n_lines",
     "odd_word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
 }
-# The shrunk failure rate from which a host's documents must pass every soft rule.
-HOST_LIMIT = 0.05
+# From this multiple of the corpus's failure rate on, a host's documents must pass every soft rule.
+HOST_LIMIT = 1.5
 
 
 def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
@@ -69,7 +69,7 @@ def quality_table(docs: DataFrame, host: str = "source", soft_rules: dict[str, s
     half of them repeated), ``soft_failures``, ``host_rate`` and ``kept``.
 
     A document is kept if it passes the base rules and either passes all soft rules, or fails just one
-    on a host whose rate is below ``host_limit``.  NULL and empty texts fail.  Documents with a NULL
+    on a host whose rate is below ``host_limit`` times the rate of all documents.  NULL and empty texts fail.  Documents with a NULL
     host form one host.  A column named ``quality`` is replaced; all others are passed on.
     """
     docs = docs.drop("quality")
@@ -93,7 +93,8 @@ def quality_table(docs: DataFrame, host: str = "source", soft_rules: dict[str, s
         F.col("quality.base_failed") | (F.col("quality.soft_failures") > 0)).alias("failed")))
     joined = judged.select(F.struct("*").alias("row")).join(
         rates.select("host", "rate"), F.col(f"row.{host}").eqNullSafe(F.col("host")), "left")
-    allowed = F.when(F.col("rate") < host_limit, 1).otherwise(0)
+    corpus_rate = rates.agg(F.try_divide(F.sum("failures"), F.sum("n"))).first()[0] or 0.0
+    allowed = F.when(F.col("rate") < host_limit * corpus_rate, 1).otherwise(0)
     kept = ~F.col("row.quality.base_failed") & (F.col("row.quality.soft_failures") <= allowed)
     quality = F.struct("row.quality.*", F.col("rate").alias("host_rate"), kept.alias("kept"))
     return joined.select(F.col("row").withField("quality", quality).alias("row")).select("row.*")

@@ -48,6 +48,14 @@ def test_one_soft_failure_counts_only_on_bad_hosts(spark):
     assert kept[500] and not kept[501] and not any(kept[600 + i] for i in range(1, 40, 2))
 
 
+def test_hosts_decide_where_failures_are_common(spark):
+    """Hosts fail about as often as the whole corpus (0.18), but for one that fails twice as often."""
+    good, odd = prose(80, 6), "$$$ " * 20 + prose(80, 7)
+    rows = [(1000 * h + i, odd if i % 100 < (36 if h == 9 else 16) else good, f"host{h}") for h in range(10) for i in range(100)]
+    kept = {r["doc_id"]: r["quality"]["kept"] for r in quality_table(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {i for i, _, _ in rows if not kept[i]} == {9000 + i for i in range(36)}
+
+
 def test_host_rates_shrink_small_hosts_most(spark):
     rows = [("big", k < 500) for k in range(1000)] + [("small", True)] + [(f"h{j}", k < j) for j in range(5) for k in range(50)]
     rates = {r["host"]: r["rate"] for r in host_rates(spark.createDataFrame(rows, "host string, failed boolean")).collect()}
