@@ -191,12 +191,14 @@ def _joined(pairs: DataFrame, groups: DataFrame, full: DataFrame, percent: int)
         chosen = stored(offered.groupBy("taker", "part").agg(F.max_by("pair", F.struct("promise", "pair")).alias("pair"))
                         .select("pair.*").distinct(), "chosen-pairs")
         links = _verified(chosen, full, percent)
-        merged = stored(connected_components(links).select(F.col("node").alias("group"), "component"), "merged-groups")
-        before, groups = groups, stored(groups.join(merged, "group", "left").select(
-            "node", F.coalesce("component", "group").alias("group")), "groups")
+        if not links.isEmpty():
+            merged = stored(connected_components(links).select(F.col("node").alias("group"), "component"), "merged-groups")
+            before, groups = groups, stored(groups.join(merged, "group", "left").select(
+                "node", F.coalesce("component", "group").alias("group")), "groups")
+            discard(before, merged)
         rest, left = left, stored(apart(left.join(chosen, ["node", "other"], "left_anti").select("node", "other", "promise")),
                                   "pairs-between-groups")
-        discard(before, rest, chosen, links, merged)
+        discard(rest, chosen, links)
         tries *= MORE
     discard(left)
     return groups
