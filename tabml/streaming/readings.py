@@ -8,13 +8,14 @@ one micro-batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tabml.operators import prepare
 from tabml.operators.classification import FAILURE_LABEL, probability_array
@@ -38,10 +39,13 @@ def _source(spark: SparkSession, source_dir: str, schema: str, max_files_per_tri
 
 
 def _sink(df: DataFrame, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(out_path)
+    return _started(df.writeStream.format("parquet").outputMode("append").option("path", out_path)
+                    .option("checkpointLocation", checkpoint), available_now)
+
+
+def _started(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start a stream that ends after the files that have landed, or looks for new ones every 10 seconds."""
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 def landed_headers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,22 +64,43 @@ def stream_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return known.where("_first_file IS NULL OR _first_file > file_name").drop("_header", "_first_file")
 
 
+def _append_once(batch: DataFrame, batch_id: int, out_path: str) -> None:
+    """Add a batch to the table at ``out_path`` as its partition ``batch``, unless it is there already.
+
+    Rows are written beside the table and moved into it in one step, so a batch that is repeated
+    after a stop is neither doubled nor half there.  The file system must rename folders at once.
+    """
+    spark = batch.sparkSession
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    table, written = hadoop_path(out_path), hadoop_path(f"{out_path}/_arriving/{uuid.uuid4().hex}")
+    target = hadoop_path(table, f"batch={batch_id}")
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    batch.write.parquet(written.toString())
+    if not files.rename(written, target):
+        raise OSError(f"could not move {written} to {target}")
+
+
 def start_reading_ingest(spark: SparkSession, source_dir: str, readings_path: str, quarantine_path: str,
                          checkpoint_dir: str, available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Two queries over the same landing folder: typed readings, and flagged lines (quarantine).
 
-    Header texts are looked up once, when the queries start.  A query that keeps running skips line 1
-    of every later file too, but knows a new header text's copies only after a restart.
+    Headers are looked up again for each batch, after its files have landed, so a query that keeps running
+    knows the header of every file it reads.  Both tables have a further column ``batch``.
     """
-    lines = _source(spark, source_dir, LINE_SCHEMA, max_files_per_trigger)
-    parsed = reading_export.parse_fields(stream_data_lines(lines, landed_headers(spark, source_dir)))
-    return [
-        _sink(reading_export.typed_readings(parsed), readings_path, f"{checkpoint_dir}/readings",
-              available_now),
-        _sink(reading_export.flagged_lines(parsed), quarantine_path, f"{checkpoint_dir}/quarantine",
-              available_now),
-    ]
+    def ingest(keep: Callable[[DataFrame], DataFrame], out_path: str, name: str) -> StreamingQuery:
+        def load(lines: DataFrame, batch_id: int) -> None:
+            headers = landed_headers(lines.sparkSession, source_dir)
+            _append_once(keep(reading_export.parse_fields(stream_data_lines(lines, headers))), batch_id, out_path)
+
+        writer = (_source(spark, source_dir, LINE_SCHEMA, max_files_per_trigger).writeStream
+                  .option("checkpointLocation", f"{checkpoint_dir}/{name}").foreachBatch(load))
+        return _started(writer, available_now)
+
+    return [ingest(reading_export.typed_readings, readings_path, "readings"),
+            ingest(reading_export.flagged_lines, quarantine_path, "quarantine")]
 
 
 def start_failure_labels(spark: SparkSession, source_dir: str, out_path: str, checkpoint_dir: str,
@@ -122,7 +147,7 @@ def start_silence_alerts(spark: SparkSession, source_dir: str, activity_path: st
 
     writer = (_source(spark, source_dir, READING_SCHEMA, max_files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint_dir).foreachBatch(record))
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+    return _started(writer, available_now)
 
 
 def silences(activity: DataFrame) -> DataFrame:

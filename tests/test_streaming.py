@@ -64,6 +64,42 @@ def test_a_later_header_is_data_in_earlier_files(spark):
     assert sorted((r["file_name"], r["line_no"]) for r in spark.read.parquet(f"{out}/r").collect()) == [("a.csv", 2), ("b.csv", 4)]
 
 
+def test_a_running_ingest_learns_new_headers(spark):
+    # Made-up files; the second has a header of its own, which it repeats.
+    other = HEADER.replace("reading", "value")
+    files = {"a.csv": [HEADER, "1,1,1000,status,can0,label1,,1,9"], "b.csv": [other, other, "2,1,1000,status,can0,label1,,1,9", HEADER, "3,1"]}
+    landing, out = new_path(spark, "t_headers"), new_path(spark, "t_ingest")
+
+    def land(name):
+        spark.createDataFrame([(name, i + 1, v) for i, v in enumerate(files[name])], LINE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+    def places(table):
+        return sorted((r["file_name"], r["line_no"]) for r in spark.read.parquet(f"{out}/{table}").collect())
+
+    land("a.csv")
+    running = streams.start_reading_ingest(spark, landing, f"{out}/r", f"{out}/q", f"{out}/cp", available_now=False)
+    try:
+        for q in running:
+            q.processAllAvailable()
+        land("b.csv")
+        for q in running:
+            q.processAllAvailable()
+    finally:
+        for q in running:
+            q.stop()
+    finish(streams.start_reading_ingest(spark, landing, f"{out}/new_r", f"{out}/new_q", f"{out}/new_cp"))
+    assert places("r") == places("new_r") == [("a.csv", 2), ("b.csv", 3), ("b.csv", 5)]
+    assert places("q") == places("new_q") == [("b.csv", 5)]
+
+
+def test_a_repeated_batch_is_not_doubled(spark):
+    path = new_path(spark, "t_once")
+    for rows in (3, 3):
+        streams._append_once(spark.range(rows), 0, path)
+    streams._append_once(spark.range(2), 1, path)
+    assert spark.read.parquet(path).count() == 5
+
+
 def test_labels_resume_and_match_batch(spark, data_root):
     readings = spark.read.parquet(f"{data_root}/odd/unit_readings.parquet").select(*READING_COLUMNS)
     # Checkpointed so every write below sees the same range boundaries.
