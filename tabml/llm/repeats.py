@@ -4,9 +4,10 @@ every position.
 A *window* is a run of ``length`` units (words or bytes).  Each window has an *anchor*: the place in
 its first part where a hash is least.  Equal windows have equal anchors, and neighbouring windows
 mostly share one, so a text falls into *regions* of windows with the same anchor, a few for every
-window length.  Repeats are then looked for at growing lengths:
+window length.  Repeats are then looked for level by level, at growing lengths:
 
-1. the run of half a window or more that follows the anchor: regions whose run occurs once are dropped;
+1. the run that follows the anchor, at doubling lengths up to half a window (bytes: two thirds of one, at
+   once): regions whose run occurs only once at one length are not looked at at the next;
 2. the whole region: if it occurs elsewhere, all its windows repeat;
 3. the single windows of the regions left, one region for each different text.
 
@@ -31,8 +32,8 @@ from tabml.llm.tables import discard, stored
 PART_BYTES = 1 << 20
 NO_ID = (1 << 63) - 1
 
-REGION = pa.schema([("doc", pa.int64()), ("copy", pa.int64()), ("low", pa.int64()), ("span", pa.int32()),
-                    ("near", pa.int64()), ("full", pa.int64()), ("check", pa.int64())])
+REGION = [("doc", pa.int64()), ("copy", pa.int64()), ("low", pa.int64()), ("span", pa.int32()),
+          ("full", pa.int64()), ("check", pa.int64())]
 WINDOW = pa.schema([("doc", pa.int64()), ("copy", pa.int64()), ("low", pa.int64()),
                     ("full", pa.int64()), ("check", pa.int64())])
 
@@ -47,10 +48,10 @@ class Repeat:
     later_only: bool
 
     @property
-    def near(self) -> int:
-        """Length of the run after the anchor.  A longer one gives more regions, but fewer single windows,
-        of which a region of bytes has many."""
-        return self.length // 2 if self.words else 2 * self.length // 3
+    def levels(self) -> list[int]:
+        """Lengths of the runs after the anchor that are compared one after another.  A longer last one gives
+        more regions, but fewer single windows, of which a region of bytes has many."""
+        return [max(1, self.length // 4), self.length // 2] if self.words else [2 * self.length // 3]
 
     def parts(self, text: bytes) -> Iterator[tuple[int, bytes]]:
         """The text in parts of bounded size, each with the number of units before it.  Parts
@@ -73,20 +74,21 @@ class Repeat:
         return byte_units(data), np.cumsum([0, *map(len, texts)]), gram_hashes(data)
 
     def regions(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """Text index, first window, number of further windows, and three hashes of each region."""
+        """Text index, first window, number of further windows, two hashes of each region, and one of its run
+        at each level."""
         units, first, grams = self.units(texts)
-        width = self.length - self.near + 1 - (len(units) - len(grams))
+        width = self.length - self.levels[-1] + 1 - (len(units) - len(grams))
         anchor = least_in_window(grams, width)[:max(0, len(units) - self.length + 1)]
         if not len(anchor):
-            return tuple(np.empty(0, np.int64) for _ in range(6))
+            return tuple(np.empty(0, np.int64) for _ in range(5 + len(self.levels)))
         start = np.arange(len(anchor))
         text = np.searchsorted(first, start, "right") - 1
         inside = start + self.length <= first[text + 1]
         change = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | ~inside[:-1] | ~inside[1:], [True]])
         low, high = np.flatnonzero(inside & change[:-1]), np.flatnonzero(inside & change[1:])
         runs, size = Runs(units), high - low + self.length
-        return (text[low], low - first[text[low]], high - low, runs.hash(anchor[low], self.near).view(np.int64),
-                runs.hash(low, size).view(np.int64), runs.hash(low, size, 1).view(np.int64))
+        return (text[low], low - first[text[low]], high - low, runs.hash(low, size).view(np.int64),
+                runs.hash(low, size, 1).view(np.int64), *(runs.hash(anchor[low], n).view(np.int64) for n in self.levels))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -100,6 +102,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, repeat: Repeat) -> DataFrame:
     """``doc``, ``copy`` and ``spans`` (an array of ``low``, ``high``) of the text that repeats."""
     texts = keyed(docs).select("doc", "copy", "text")
+    runs = [*(f"run_of_{n}" for n in repeat.levels[:-1]), "near"]
+    schema = pa.schema([*REGION, *((name, pa.int64()) for name in runs)])
 
     def find_regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=PART_BYTES):
@@ -107,11 +111,11 @@ def repeated_spans(docs: DataFrame, repeat: Repeat) -> DataFrame:
             # A long text has parts of its own; short ones are worked on together.
             groups = [parts] if len(parts) == batch.num_rows else [[p] for p in parts]
             for group in groups:
-                where, low, span, near, full, check = repeat.regions([part for _, _, part in group])
+                where, low, span, *hashes = repeat.regions([part for _, _, part in group])
                 rows = np.array([i for i, _, _ in group])[where]
                 low = low + np.array([at for _, at, _ in group])[where]
                 yield pa.record_batch([batch.column("doc").take(pa.array(rows)), batch.column("copy").take(pa.array(rows)),
-                                       low, span.astype(np.int32), near, full, check], schema=REGION)
+                                       low, span.astype(np.int32), *hashes], schema=schema)
 
     def find_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=PART_BYTES):
@@ -126,19 +130,21 @@ def repeated_spans(docs: DataFrame, repeat: Repeat) -> DataFrame:
                     if not len(ends):
                         continue
                     start = np.repeat(low[mine] - at - ends + sizes, sizes) + np.arange(ends[-1])
-                    runs = Runs(units)
+                    hashes = Runs(units)
                     same = [pa.array(np.full(len(start), batch.column(name)[row].as_py())) for name in ("doc", "copy")]
-                    yield pa.record_batch([*same, start + at, runs.hash(start, repeat.length).view(np.int64),
-                                           runs.hash(start, repeat.length, 1).view(np.int64)], schema=WINDOW)
+                    yield pa.record_batch([*same, start + at, hashes.hash(start, repeat.length).view(np.int64),
+                                           hashes.hash(start, repeat.length, 1).view(np.int64)], schema=WINDOW)
 
-    regions = stored(texts.mapInArrow(
-        find_regions, "doc long, copy long, low long, span int, near long, full long, check long"), "regions")
+    alive = stored(texts.mapInArrow(find_regions, ", ".join(
+        ["doc long, copy long, low long, span int, full long, check long", *(f"{name} long" for name in runs)])), "regions")
     place = F.struct("doc", "copy", "low")
     seen = (F.min("doc") < F.max("doc")) if repeat.later_only else (F.count("*") > 1)
-    # Keys are written before they are joined: a join of two plain tables can split a very common key.
-    common = stored(regions.groupBy("near").agg(seen.alias("_common")).where("_common").select("near"), "common-runs")
-    alive = stored(regions.join(common, "near"), "repeated-regions")
-    discard(regions, common)
+    for run in runs:
+        # Keys are written before they are joined: a join of two plain tables can split a very common key.
+        common = stored(alive.groupBy(run).agg(seen.alias("_common")).where("_common").select(run), "common-runs")
+        longer = alive.join(common, run)
+        before, alive = alive, stored(longer if run == "near" else longer.drop(run), "repeated-regions")
+        discard(before, common)
 
     # Regions with the same text form a kind; several kinds may share only some of their windows.
     kinds = alive.groupBy("near", "full", "check").agg(F.min(place).alias("origin"), F.count("*").alias("copies"))

@@ -21,8 +21,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A word goes if it lies in a run of ``window`` words that also starts in a document with a smaller
     ``doc_id``.  Runs are judged on the input; words are separated by ASCII white space, and the kept
-    ones are joined by single spaces.  Runs of half the length are compared first, and only those
-    that repeat are compared at full length.
+    ones are joined by single spaces.  Runs of a quarter of the length are compared first, then only those that
+    repeat at half of it, and what still repeats at full length.
 
     NULL texts have no words.  A NULL ``doc_id`` counts as larger than any other; rows with the same
     ``doc_id`` never remove each other's words.  Other columns are ignored.
