@@ -23,10 +23,9 @@ ARCHIVE_RECORDS = 1000
 
 
 def warc_records(pages: DataFrame, date: str, archive_records: int = ARCHIVE_RECORDS) -> DataFrame:
-    """Pages as WARC response records: ``archive``, ``offset``, ``record_id`` and ``record``.
+    """Pages as WARC resource records: ``archive``, ``record_id`` and ``record``.
 
-    An archive holds the pages whose ``page_id`` falls into the same ``archive_records`` numbers, in
-    that order.  Pages without a ``page_id`` are left out, since nothing places them.  NULL addresses
+    An archive holds the pages whose ``page_id`` falls into the same ``archive_records`` numbers.  Pages without a ``page_id`` are left out, since nothing places them.  NULL addresses
     and bodies are empty.  ``date`` is the capture date to state.
     """
     body = F.coalesce(F.col("html").cast("string"), F.lit(""))
@@ -37,17 +36,21 @@ def warc_records(pages: DataFrame, date: str, archive_records: int = ARCHIVE_REC
         F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:"), number, F.lit(">\r\nWARC-Date: "), F.lit(date),
         F.lit("\r\nWARC-Target-URI: "), address, F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
-    records = pages.where("page_id IS NOT NULL").select(
+    return pages.where("page_id IS NOT NULL").select(
         F.floor(F.col("page_id") / archive_records).alias("archive"), F.col("page_id").cast("long").alias("record_id"),
         F.encode(F.concat(head, body, F.lit("\r\n\r\n")), "UTF-8").alias("record"))
-    before = Window.partitionBy("archive").orderBy("record_id", "record").rowsBetween(Window.unboundedPreceding, -1)
-    return records.withColumn("offset", F.coalesce(F.sum(F.octet_length("record")).over(before), F.lit(0)))
 
 
-def record_digests(records: DataFrame) -> DataFrame:
-    """``archive``, ``offset``, ``record_id``, ``length`` and ``digest`` of each record."""
-    return stored(records.select("archive", "offset", "record_id", F.octet_length("record").cast("long").alias("length"),
-                                 F.sha2("record", 256).alias("digest")), "record-digests")
+def record_index(records: DataFrame) -> DataFrame:
+    """``records`` with ``length``, ``digest`` and ``offset`` in place of ``record``; other columns stay.
+
+    The records of an archive follow each other in order of ``record_id``, and of their digests where that is
+    equal.  They are hashed first, so whole records are never moved.  NULL records are empty.
+    """
+    content = F.coalesce("record", F.lit(b""))
+    hashed = records.withColumns({"length": F.octet_length(content).cast("long"), "digest": F.sha2(content, 256)}).drop("record")
+    before = Window.partitionBy("archive").orderBy("record_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
+    return stored(hashed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))), "record-index")
 
 
 def _parent(nodes: DataFrame, index: Column, order: str) -> DataFrame:
@@ -75,13 +78,13 @@ def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Where ``replica`` differs from ``original``: ``archive``, ``offset``, ``record_id``, ``damage``,
     ``expected`` and ``found`` digests.
 
-    Both tables have ``archive``, ``offset``, ``record_id`` and ``record`` (binary); other columns are
-    ignored.  ``damage`` is ``changed``, ``missing`` or ``extra``.  A NULL record has no digest and is
+    Both tables have ``archive``, ``offset``, ``record_id`` and ``digest``, as ``record_index`` gives them; other
+    columns are ignored.  ``damage`` is ``changed``, ``missing`` or ``extra``.  A record without a digest is
     the same as a missing one.  A record listed more than once at an offset counts once.  Equal or
     empty tables give no rows.
     """
-    sides = [record_digests(side).where("digest IS NOT NULL").dropDuplicates(["archive", "offset", "digest"])
-             for side in (original, replica)]
+    sides = [side.select("archive", "offset", "record_id", "digest").where("digest IS NOT NULL")
+             .dropDuplicates(["archive", "offset", "digest"]) for side in (original, replica)]
     last = max(side.agg(F.max("offset")).first()[0] or 0 for side in sides)
     levels, reach = 0, STRETCH
     while reach <= last:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabml.llm.fixity import damaged_records, warc_records
+from tabml.llm.fixity import damaged_records, record_index, warc_records
 from tabml.llm.licenses import PHRASES, license_scan, signatures
 from tabml.llm.neighbours import nearest_neighbours
 from tabml.llm.quality import host_rates, quality_table
@@ -139,15 +139,17 @@ def test_audit_finds_exactly_the_damage(spark):
     pages = [(i, f"https://example.org/{i}", prose(300, i)) for i in range(400)] + [(None, "u", "h"), (400, None, None)]
     records = warc_records(spark.createDataFrame(pages, "page_id long, url string, html string"), "2024-01-01T00:00:00Z", 150)
     kept = records.collect()
+    index = record_index(records)
+    offsets = {r["record_id"]: r["offset"] for r in index.collect()}
     for archive in {r["archive"] for r in kept}:
         place = 0
         for r in sorted((r for r in kept if r["archive"] == archive), key=lambda r: r["record_id"]):
             head, body = bytes(r["record"]).split(b"\r\n\r\n", 1)
-            assert r["offset"] == place and int(re.search(rb"Content-Length: (\d+)", head)[1]) == len(body) - 4
+            assert offsets[r["record_id"]] == place and int(re.search(rb"Content-Length: (\d+)", head)[1]) == len(body) - 4
             place += len(r["record"])
-    replica = records.where("record_id NOT IN (3, 149)").withColumn(
-        "record", F.when(F.col("record_id") == 310, F.lit(b"broken")).otherwise(F.col("record")))
-    found = {(r["record_id"], r["damage"]) for r in damaged_records(records, replica).collect()}
+    replica = index.where("record_id NOT IN (3, 149)").withColumn(
+        "digest", F.when(F.col("record_id") == 310, F.sha2(F.lit(b"broken"), 256)).otherwise(F.col("digest")))
+    found = {(r["record_id"], r["damage"]) for r in damaged_records(index, replica).collect()}
     assert found == {(3, "missing"), (149, "missing"), (310, "changed")}
-    assert {r["damage"] for r in damaged_records(replica, records).collect()} == {"extra", "changed"}
-    assert damaged_records(records, records).count() == 0 and damaged_records(records.limit(0), records.limit(0)).count() == 0
+    assert {r["damage"] for r in damaged_records(replica, index).collect()} == {"extra", "changed"}
+    assert damaged_records(index, index).count() == 0 and damaged_records(index.limit(0), index.limit(0)).count() == 0
