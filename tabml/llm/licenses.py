@@ -76,14 +76,12 @@ LICENSES = (
     ("bsd-4", "(?:4|four) clause bsd|bsd 4(?: clause)?|original bsd"),
     ("0bsd", "0bsd|zero clause bsd"),
     ("isc", "isc"),
-    ("mpl-1-1", "mpl 1 1|mozilla public licen[sc]e (?:version )?1 1"),
-    ("mpl-2", "mpl 2(?: 0)?|mozilla public licen[sc]e (?:version |v )?2(?: 0)?"),
-    ("epl-1", "epl 1(?: 0)?|eclipse public licen[sc]e (?:version |v )?1(?: 0)?"),
-    ("epl-2", "epl 2(?: 0)?|eclipse public licen[sc]e (?:version |v )?2(?: 0)?"),
+    ("mpl-1-1", "mpl 1 1"),
+    ("mpl-2", "mpl 2(?: 0)?"),
+    ("epl-1", "epl 1(?: 0)?"),
+    ("epl-2", "epl 2(?: 0)?"),
     ("cddl", "cddl(?: 1 [01])?"),
-    ("cddl", "common development and distribution licen[sc]e"),
     ("eupl", "eupl(?: 1 [12])?"),
-    ("eupl", "european union public licen[sc]e"),
     ("artistic-2", "artistic(?: licen[sc]e)? 2(?: 0)?"),
     ("artistic-1", "artistic(?: licen[sc]e)? 1(?: 0)?"),
     ("boost-1", "boost software(?: licen[sc]e)?(?: 1 0)?"),
@@ -118,6 +116,125 @@ BODIES = (
     ("wtfpl", "do what the fuck you want to public licen[sc]e"),
 )
 
+# Label and words of notices, licence texts and addresses, each as its authors publish it.
+NOTICES = (
+    ("gpl-3", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("gpl-2", "by contrast the gnu general public license is intended to guarantee your freedom to share and change free software"),
+    ("agpl-3", "the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("lgpl-2-1", "this license the lesser general public license applies to some specially designated software packages"),
+    ("lgpl-2", "this license the library general public license applies to some specially designated free software foundation software"),
+    ("lgpl-3", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3"),
+    ("classpath", "linking this library statically or dynamically with other modules is making a combined work based on this library"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("gfdl", "the purpose of this license is to make a manual textbook or other functional and useful document free in the sense of freedom"),
+    ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0"),
+    ("apache-2", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("apache-1-1", "the names apache and apache software foundation must not be used to endorse or promote products derived from this software"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-1-1", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("epl", "the accompanying program is provided under the terms of this eclipse public license"),
+    ("epl-2", "the accompanying materials are made available under the terms of the eclipse public license 2 0"),
+    ("epl-1", "the accompanying materials are made available under the terms of the eclipse public license v1 0"),
+    ("cpl-1", "the accompanying program is provided under the terms of this common public license"),
+    ("ipl-1", "the accompanying program is provided under the terms of this ibm public license"),
+    ("cddl", "the contents of this file are subject to the terms of the common development and distribution license"),
+    ("cpal-1", "common public attribution license version 1 0"),
+    ("osl-3", "licensed under the open software license version 3 0"),
+    ("afl-3", "licensed under the academic free license version 3 0"),
+    ("ecl-2", "licensed under the educational community license version 2 0"),
+    ("eupl", "this european union public licence the eupl applies to the work"),
+    ("cecill", "governed by the cecill license under french law"),
+    ("cecill-b", "governed by the cecill b license under french law"),
+    ("cecill-c", "governed by the cecill c license under french law"),
+    ("mulan-2", "you can use this software according to the terms and conditions of the mulan psl v2"),
+    ("lppl", "may be distributed and or modified under the conditions of the latex project public license"),
+    ("nasa-1-3", "nasa open source agreement version 1 3"),
+    ("qpl-1", "the q public license version 1 0"),
+    ("zpl-2-1", "zope public license zpl version 2 1"),
+    ("ms-pl", "microsoft public license ms pl"),
+    ("ms-rl", "microsoft reciprocal license ms rl"),
+    ("bsd-3-clear", "no express or implied licenses to any party s patent rights are granted by this license"),
+    ("bsd-2-patent", "each copyright holder and contributor hereby grants to those receiving rights under this license a perpetual worldwide non exclusive"),
+    ("sleepycat", "redistributions in any form must be accompanied by information on how to obtain complete source code for"),
+    ("ncsa", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
+             "the software to deal with the software without restriction"),
+    ("json", "the software shall be used for good not evil"),
+    ("x11", "except as contained in this notice the name of the x consortium shall not be used in advertising"),
+    ("upl-1", "obtaining a copy of this software associated documentation and or data collectively the software free of charge and under any and all copyright rights"),
+    ("unicode", "permission is hereby granted free of charge to any person obtaining a copy of the unicode data files"),
+    ("bitstream-vera", "permission is hereby granted free of charge to any person obtaining a copy of the fonts accompanying this license"),
+    ("ofl-1-1", "this font software is licensed under the sil open font license version 1 1"),
+    ("ubuntu-font", "this licence allows the licensed fonts to be used studied modified and redistributed freely"),
+    ("hpnd", "permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted"),
+    ("ntp", "permission to use copy modify and distribute this software and its documentation for any purpose with or without fee is hereby granted"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("tcl", "the authors hereby grant permission to use copy modify distribute and license this software and its documentation for any purpose"),
+    ("w3c", "permission to copy modify and distribute this work with or without modification for any purpose and without fee or royalty is hereby granted"),
+    ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("openssl", "this product includes software developed by the openssl project for use in the openssl toolkit"),
+    ("ssleay", "this product includes cryptographic software written by eric young"),
+    ("php-3", "this product includes php software freely available from"),
+    ("python-2", "this license agreement is between the python software foundation psf and the individual or organization"),
+    ("ruby", "you may make and give away verbatim copies of the source form of the software without restriction"),
+    ("perl", "redistribute it and or modify it under the same terms as perl itself"),
+    ("artistic-1", "the copyright holder maintains some semblance of artistic control over the development of the package"),
+    ("artistic-2", "this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed"),
+    ("beerware", "if we meet some day and you think this stuff is worth it you can buy me a beer in return"),
+    ("vim", "vim is charityware you can use and copy it as much as you like"),
+    ("ijg", "this software is based in part on the work of the independent jpeg group"),
+    ("freetype", "the freetype project www freetype org all rights reserved"),
+    ("blueoak-1", "this license gives everyone as much permission to work with this software as possible while protecting contributors from liability"),
+    ("sqlite-blessing", "the author disclaims copyright to this source code in place of a legal notice here is a blessing"),
+    ("bsl-1-1", "the right to copy modify create derivative works redistribute and make non production use of the licensed work"),
+    ("elastic-2", "you may not provide the software to third parties as a hosted or managed service"),
+    ("sspl-1", "you must make the service source code available via network download to everyone at no charge"),
+    ("commons-clause", "the grant of rights under the license will not include and the license does not grant to you the right to sell the software"),
+    ("cc0", "has waived all copyright and related or neighboring rights to"),
+    ("cc0", "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"),
+    ("odbl", "intended to allow users to freely share modify and use this database while maintaining this same freedom for others"),
+    ("odc-by", "intended to allow users to freely share modify and use this database subject only to the attribution requirements"),
+    ("pddl", "intended to allow you to freely share modify and use this work for any purpose and without any restrictions"),
+    ("ogl-uk-3", "contains public sector information licensed under the open government licence v3 0"),
+    ("ogl-uk-2", "contains public sector information licensed under the open government licence v2 0"),
+    ("ogl-canada", "contains information licensed under the open government licence canada"),
+    ("etalab", "licence ouverte open licence"),
+    ("dl-de-by-2", "datenlizenz deutschland namensnennung version 2 0"),
+    ("dl-de-zero-2", "datenlizenz deutschland zero version 2 0"),
+    ("cdla-permissive-2", "community data license agreement permissive version 2 0"),
+    ("cdla-sharing-1", "community data license agreement sharing version 1 0"),
+    ("gutenberg", "you may copy it give it away or re use it under the terms of the project gutenberg license"),
+    ("acm", "permission to make digital or hard copies of all or part of this work for personal or classroom use is granted without fee"),
+    ("ieee", "personal use of this material is permitted permission from ieee must be obtained for all other uses"),
+    ("no-reuse", "no part of this publication may be reproduced distributed or transmitted in any form or by any means"),
+    ("cc-by-nc-nd", "creativecommons org licenses by nc nd"),
+    ("cc-by-nc-sa", "creativecommons org licenses by nc sa"),
+    ("cc-by-nc", "creativecommons org licenses by nc"),
+    ("cc-by-nd", "creativecommons org licenses by nd"),
+    ("cc-by-sa", "creativecommons org licenses by sa"),
+    ("cc-by", "creativecommons org licenses by"),
+    ("cc0", "creativecommons org publicdomain zero"),
+    ("public-domain", "creativecommons org publicdomain mark"),
+    ("gpl-3", "gnu org licenses gpl 3 0"),
+    ("gpl-2", "gnu org licenses old licenses gpl 2 0"),
+    ("lgpl-3", "gnu org licenses lgpl 3 0"),
+    ("lgpl-2-1", "gnu org licenses old licenses lgpl 2 1"),
+    ("agpl-3", "gnu org licenses agpl 3 0"),
+    ("gfdl", "gnu org licenses fdl"),
+    ("apache-2", "apache org licenses license 2 0"),
+    ("mit", "opensource org licenses mit"),
+    ("bsd-2", "opensource org licenses bsd 2 clause"),
+    ("bsd-3", "opensource org licenses bsd 3 clause"),
+    ("isc", "opensource org licenses isc"),
+    ("mpl-2", "mozilla org mpl 2 0"),
+    ("epl-1", "eclipse org legal epl v10"),
+    ("epl-2", "eclipse org legal epl 2 0"),
+    ("boost-1", "boost org license 1 0"),
+    ("ofl-1-1", "scripts sil org ofl"),
+    ("odbl", "opendatacommons org licenses odbl"),
+    ("odc-by", "opendatacommons org licenses by"),
+    ("pddl", "opendatacommons org licenses pddl"),
+)
+
 # Ways to state a licence, most explicit first, with the trust each deserves.
 WORDINGS = (
     ("spdx license identifier (?:{name})", 1.0),
@@ -139,13 +256,16 @@ def signatures() -> list[tuple[str, str, str, float]]:
 
     worded = [(f" (?:{name})(?= )", f" {wording.replace('{name}', name)}(?= )", label, trust)
               for wording, trust in WORDINGS for label, name in LICENSES]
-    return [*alone(BODIES, BODY_TRUST), *worded, *alone(TITLES, TITLE_TRUST)]
+    # Few texts hold a notice, so one pattern for all of them is tried first.
+    any_notice = f" (?:{'|'.join(text for _, text in NOTICES)})(?= )"
+    notices = [(any_notice, f" {text}(?= )", label, BODY_TRUST) for label, text in NOTICES]
+    return [*notices, *alone(BODIES, BODY_TRUST), *worded, *alone(TITLES, TITLE_TRUST)]
 
 
 def any_statement() -> str:
     """A pattern that matches wherever a phrase or a signature does."""
     names = "|".join(name for _, name in LICENSES)
-    alone = [text for _, text in (*TITLES, *BODIES)]
+    alone = [text for _, text in (*TITLES, *BODIES, *NOTICES)]
     return f" (?:{'|'.join([*PHRASES, *alone, *(wording.replace('{name}', names) for wording, _ in WORDINGS)])})(?= )"
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabml.llm import licenses
 from tabml.llm.fixity import damaged_records, record_index, warc_records
 from tabml.llm.licenses import PHRASES, license_scan, signatures
 from tabml.llm.neighbours import nearest_neighbours
@@ -101,6 +102,13 @@ def test_notices_and_licence_texts(make_docs):
     assert {r["doc_id"]: r["labels"] for r in rows} == dict(enumerate(texts.values()))
 
 
+def test_every_notice_is_recognised(make_docs):
+    rows = license_scan(make_docs([f"Note: {text.title()}." for _, text in licenses.NOTICES])).orderBy("doc_id").collect()
+    assert [(label, label in r["labels"].split(",")) for (label, _), r in zip(licenses.NOTICES, rows, strict=True)] == [
+        (label, True) for label, _ in licenses.NOTICES]
+    assert len({text for _, text in licenses.NOTICES}) == len(licenses.NOTICES)
+
+
 def test_stronger_signature_hides_weaker_ones_inside_it(make_docs):
     rows = license_scan(make_docs(["Released under the BSD 3-Clause license", "SPDX-License-Identifier: LGPL-2.1"])).collect()
     assert {r["doc_id"]: r["labels"] for r in rows} == {0: "bsd-3", 1: "lgpl-2-1"}
