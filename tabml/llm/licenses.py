@@ -249,6 +249,14 @@ BODY_TRUST, TITLE_TRUST = 0.9, 0.5
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def any_notice() -> str:
+    """A pattern for all notices.  Those with the same first letter are tried together, since most words start none."""
+    rest: dict[str, list[str]] = {}
+    for _, text in NOTICES:
+        rest.setdefault(text[0], []).append(text[1:])
+    return "|".join(f"{letter}(?:{'|'.join(texts)})" for letter, texts in rest.items())
+
+
 def signatures() -> list[tuple[str, str, str, float]]:
     """Pattern of the name, whole pattern, label and trust of every signature, in order of priority."""
     def alone(entries: tuple[tuple[str, str], ...], trust: float) -> list[tuple[str, str, str, float]]:
@@ -257,16 +265,15 @@ def signatures() -> list[tuple[str, str, str, float]]:
     worded = [(f" (?:{name})(?= )", f" {wording.replace('{name}', name)}(?= )", label, trust)
               for wording, trust in WORDINGS for label, name in LICENSES]
     # Few texts hold a notice, so one pattern for all of them is tried first.
-    any_notice = f" (?:{'|'.join(text for _, text in NOTICES)})(?= )"
-    notices = [(any_notice, f" {text}(?= )", label, BODY_TRUST) for label, text in NOTICES]
+    notices = [(f" (?:{any_notice()})(?= )", f" {text}(?= )", label, BODY_TRUST) for label, text in NOTICES]
     return [*notices, *alone(BODIES, BODY_TRUST), *worded, *alone(TITLES, TITLE_TRUST)]
 
 
 def any_statement() -> str:
     """A pattern that matches wherever a phrase or a signature does."""
     names = "|".join(name for _, name in LICENSES)
-    alone = [text for _, text in (*TITLES, *BODIES, *NOTICES)]
-    return f" (?:{'|'.join([*PHRASES, *alone, *(wording.replace('{name}', names) for wording, _ in WORDINGS)])})(?= )"
+    alone = [text for _, text in (*TITLES, *BODIES)]
+    return f" (?:{'|'.join([any_notice(), *PHRASES, *alone, *(wording.replace('{name}', names) for wording, _ in WORDINGS)])})(?= )"
 
 
 def _spaces(text: Column) -> Column:
