@@ -4,6 +4,8 @@ The tree is fitted to a bounded sample; every vector of the table is then assign
 walks the tree with a priority queue, always opening the nearest branch not yet opened, so that leaves
 come out nearest first.  How many leaves are visited is measured, not guessed: some queries are
 answered exactly over the whole table, and visits are widened until the wanted recall is reached.
+The sample also tells each query a score that its neighbours must reach, so that a leaf returns only
+vectors that can still be among them.
 
 Inner products are turned into distances by one more coordinate that gives all vectors equal length.
 """
@@ -27,6 +29,7 @@ BRANCHES = 8
 LEAF_SAMPLE = 64  # a cluster with no more sampled vectors than this is a leaf
 CALIBRATION_QUERIES = 200
 BLOCK = 4096  # vectors or queries of a leaf that are compared at a time
+QUERIES = 256  # queries that are compared with the sample at a time
 
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 FOUND_SQL = "query_id long, vec_id long, score double"
@@ -111,15 +114,31 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple]:
+def least_scores(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """A score for each query that ``k`` of the vectors reach, its own left out; -inf if there are fewer."""
+    scores = queries @ vectors.T
+    scores[query_ids[:, None] == ids] = -np.inf
+    if len(ids) < k:
+        return np.full(len(queries), -np.inf)
+    return np.partition(scores, len(ids) - k)[:, len(ids) - k] - 1e-9 * (1 + np.abs(queries).sum(axis=1) * np.abs(vectors).max())
+
+
+def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
+         least: np.ndarray | None = None) -> list[tuple]:
     """The ``k`` largest inner products of each query, ties to the smaller id, without its own id.
 
+    With ``least``, scores below the query's value there are left out.
+
     A matrix product finds who can be among them; their scores are then summed row by row, so that
     equal vectors get equal scores wherever they lie.
     """
     rows = []
     rough = queries @ vectors.T
     slack = 1e-9 * (1 + np.abs(rough).max(initial=0))
+    if least is not None:
+        some = (rough >= least[:, None]).any(axis=1)
+        rough[rough < least[:, None]] = -np.inf
+        query_ids, queries, rough = query_ids[some], queries[some], rough[some]
     for name, query, scores in zip(query_ids.tolist(), queries, rough, strict=True):
         scores[ids == name] = -np.inf
         limit = np.partition(scores, len(scores) - k)[len(scores) - k] - slack if len(scores) > k else -np.inf
@@ -173,13 +192,23 @@ def nearest_neighbours(table: DataFrame, query_condition: str, k: int = 20, reca
     indexed = stored(vectors.mapInArrow(assign, "vec_id long, embedding array<double>, leaf long"), "indexed-vectors")
     counts = {r["leaf"]: r["count"] for r in indexed.groupBy("leaf").count().collect()}
     visits = _calibrate(tree, indexed, sample.slice(0, CALIBRATION_QUERIES), k, recall)
+    known_ids, first = np.unique(sample["vec_id"].to_numpy(), return_index=True)
+    known = _matrix(sample["embedding"])[first]
+
+    def search_sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, asked = batch.column("vec_id").to_numpy(), _matrix(batch.column("embedding")) if batch.num_rows else []
+            for i in range(0, len(asked), QUERIES):
+                yield pa.record_batch(_found(best(names[i:i + QUERIES], asked[i:i + QUERIES], known_ids, known, k)), schema=FOUND)
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows, leaves = [], []
-            for row, query in enumerate(_matrix(batch.column("embedding"))):
+            rows, leaves, names, asked = [], [], batch.column("vec_id").to_numpy(), _matrix(batch.column("embedding"))
+            least = np.concatenate([least_scores(names[i:i + QUERIES], asked[i:i + QUERIES], known_ids, known, k)
+                                    for i in range(0, len(asked), QUERIES)])
+            for row, query in enumerate(asked):
                 seen = 0
                 for turn, leaf in enumerate(tree.nearest_leaves(query)):
                     if turn >= visits and seen > k:
@@ -189,10 +218,10 @@ def nearest_neighbours(table: DataFrame, query_condition: str, k: int = 20, reca
                         rows.append(row)
                         leaves.append(leaf)
             chosen = batch.take(pa.array(rows, pa.int64()))
-            yield pa.record_batch([chosen.column("vec_id"), chosen.column("embedding"), pa.array(leaves, pa.int64())],
-                                  names=["query_id", "query", "leaf"])
+            yield pa.record_batch([chosen.column("vec_id"), chosen.column("embedding"), pa.array(least[rows], pa.float64()),
+                                   pa.array(leaves, pa.int64())], names=["query_id", "query", "least", "leaf"])
 
-    queries = stored(vectors.where(query_condition).mapInArrow(visit, "query_id long, query array<double>, leaf long"), "leaf-visits")
+    queries = stored(vectors.where(query_condition).mapInArrow(visit, "query_id long, query array<double>, least double, leaf long"), "leaf-visits")
     # A leaf is compared in blocks of bounded size, however many vectors or queries meet in it.
     blocks = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("parts")).join(
         queries.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("query_parts")), "leaf")
@@ -202,13 +231,14 @@ def nearest_neighbours(table: DataFrame, query_condition: str, k: int = 20, reca
         "query_part": F.pmod(F.xxhash64("query_id"), "query_parts"), "part": F.explode(F.sequence(F.lit(0), F.col("parts") - 1))})
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = best(left["query_id"].to_numpy(), _matrix(left["query"]), right["vec_id"].to_numpy(), _matrix(right["embedding"]), k
-                    ) if left.num_rows and right.num_rows else []
+        rows = best(left["query_id"].to_numpy(), _matrix(left["query"]), right["vec_id"].to_numpy(), _matrix(right["embedding"]), k,
+                    left["least"].to_numpy()) if left.num_rows and right.num_rows else []
         return pa.table(_found(rows), schema=FOUND)
 
     block = ["leaf", "part", "query_part"]
-    found = (asked.select(*block, "query_id", "query").groupBy(*block)
+    found = (asked.select(*block, "query_id", "query", "least").groupBy(*block)
              .cogroup(dealt.select(*block, "vec_id", "embedding").groupBy(*block)).applyInArrow(compare, FOUND_SQL))
+    found = found.unionByName(vectors.where(query_condition).mapInArrow(search_sample, FOUND_SQL))
     return _top(found.distinct(), k).select("query_id", "rank", "vec_id", "score")
 
 
