@@ -175,6 +175,7 @@ def _joined(pairs: DataFrame, groups: DataFrame, full: DataFrame, percent: int)
     """``groups`` after joining those between which one of ``pairs`` is similar enough.
 
     In each round every group tries its most promising pairs; the more rounds it takes, the more at once.
+    As soon as there are no more pairs than texts, one last round tries them all.
     Links are kept between groups only, so there are never more of them than groups.  Deletes both inputs.
     """
     def apart(table: DataFrame) -> DataFrame:
@@ -182,20 +183,21 @@ def _joined(pairs: DataFrame, groups: DataFrame, full: DataFrame, percent: int)
         return table.join(groups, "node").join(ends, "other").where("group != other_group").select(
             "node", "other", "promise", "group", "other_group")
 
-    tries, left = 1, stored(apart(pairs), "pairs-between-groups")
+    tries, left, texts = 1, stored(apart(pairs), "pairs-between-groups"), full.count()
     discard(pairs)
-    while not left.isEmpty():
+    while count := left.count():
+        if count <= texts:
+            links = _verified(left, full, percent)
+            groups = _regrouped(groups, links)
+            discard(links)
+            break
         offered = left.select(
             F.explode(F.array("group", "other_group")).alias("taker"), F.pmod(F.xxhash64("node", "other"), F.lit(tries)).alias("part"),
             "promise", F.struct("node", "other", "group", "other_group").alias("pair"))
         chosen = stored(offered.groupBy("taker", "part").agg(F.max_by("pair", F.struct("promise", "pair")).alias("pair"))
                         .select("pair.*").distinct(), "chosen-pairs")
         links = _verified(chosen, full, percent)
-        if not links.isEmpty():
-            merged = stored(connected_components(links).select(F.col("node").alias("group"), "component"), "merged-groups")
-            before, groups = groups, stored(groups.join(merged, "group", "left").select(
-                "node", F.coalesce("component", "group").alias("group")), "groups")
-            discard(before, merged)
+        groups = _regrouped(groups, links)
         rest, left = left, stored(apart(left.join(chosen, ["node", "other"], "left_anti").select("node", "other", "promise")),
                                   "pairs-between-groups")
         discard(rest, chosen, links)
@@ -204,6 +206,16 @@ def _joined(pairs: DataFrame, groups: DataFrame, full: DataFrame, percent: int)
     return groups
 
 
+def _regrouped(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after joining those that ``links`` connect.  Deletes ``groups`` if anything changes."""
+    if links.isEmpty():
+        return groups
+    merged = connected_components(links).select(F.col("node").alias("group"), "component")
+    joined = stored(groups.join(merged, "group", "left").select("node", F.coalesce("component", "group").alias("group")), "groups")
+    discard(groups)
+    return joined
+
+
 def _joined_across(buckets: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """``groups`` after joining those that share one of ``buckets`` and hold two texts that are similar enough.
 
