@@ -40,6 +40,16 @@ def test_single_file(spark):
     assert sinks.read_csv(spark, path, "id long, s string").count() == 1000
 
 
+def test_long_tables_become_files_of_bounded_length(spark):
+    n = 2 * sinks.ROWS_PER_FILE + 1
+    path, single = new_path(spark, "test_long"), new_path(spark, "test_long_single")
+    sinks.write_csv(spark.range(n).coalesce(1), path)
+    sinks.write_csv(spark.range(n), single, single_file=True)
+    assert len([f for f in list_files(spark, path) if f.endswith(".csv")]) == 3
+    assert len([f for f in list_files(spark, single) if f.endswith(".csv")]) == 1
+    assert sinks.read_csv(spark, path, "id long").count() == n
+
+
 def test_any_text_comes_back_unchanged(spark):
     # Made-up awkward texts.
     texts = [" warning", "late ", "", None, 'say "hi", then', "two\nlines", "a\\b", '"', "tab\t", "\r\n"]
