@@ -130,3 +130,19 @@ def test_calibrated_risk_matches_observed_shares(spark, data_root):
         return sum((r[name] - d) ** 2 for r, d in zip(rows, due)) / n
 
     assert distance("calibrated_risk") <= distance("raw_risk") + 0.005
+
+
+def test_condensed_training_keeps_the_weight_of_all_rows_and_the_accuracy(spark, data_dir, sides):
+    table = failure.failure_training_table(spark, data_dir)
+    encoding = clf.fit_failure_encoding(table, numerics=["reading"])
+    n = table.count()
+    rows, bins = clf.training_rows(encoding, encoding.model.transform(table), [clf.LABEL_INDEX, "features"], condense_above=1000)
+    assert rows.count() < n / 2 and len(bins) == 2
+    got = rows.agg(F.sum("weight").alias("all"), F.max("weight").alias("most")).first()
+    assert got["all"] == pytest.approx(n) and got["most"] <= n / 100 + 1e-9
+    by_class = {r[0]: r[1] for r in rows.groupBy(clf.LABEL_INDEX).agg(F.sum("weight")).collect()}
+    assert by_class == pytest.approx({float(i): c for i, c in enumerate(sides.failure_class.value_counts())})
+    rows.unpersist()
+    tuned = failure.TunedFailureModel(table, condense_above=1000)
+    test = tuned.scored_with_side().where("side = 'test'")
+    assert test.where("predicted_label = failure_class").count() / test.count() > majority_share(sides, "test")
