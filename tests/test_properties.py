@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -64,4 +66,6 @@ def test_naive_split_matches_python(spark, lines):
     for i, v in enumerate(values):
         if v == "HEADER":
             continue
-        assert got[i + 2] == (v.split(","), len(v.split(",")))
+        # UTF-8 has no lone surrogates; Spark stores each as the replacement character.
+        stored = re.sub("[\ud800-\udfff]", "\ufffd", v)
+        assert got[i + 2] == (stored.split(","), len(stored.split(",")))
