@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabml.operators import classification as clf
+from tabml.operators import split
 from tabml.plans import failure
 from tabml.session import new_path, path_exists
 from tabml.sources import sinks
@@ -146,3 +147,24 @@ def test_condensed_training_keeps_the_weight_of_all_rows_and_the_accuracy(spark,
     tuned = failure.TunedFailureModel(table, condense_above=1000)
     test = tuned.scored_with_side().where("side = 'test'")
     assert test.where("predicted_label = failure_class").count() / test.count() > majority_share(sides, "test")
+
+
+def test_condensed_rows_are_shared_by_folds_and_dealt_to_the_cores(spark, data_dir):
+    table = split.assign_folds(failure.failure_training_table(spark, data_dir), "record_id", 3)
+    encoding = clf.fit_failure_encoding(table, numerics=["reading"])
+    encoded, columns = encoding.model.transform(table), [clf.LABEL_INDEX, "features"]
+    default = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        rows, _ = clf.training_rows(encoding, encoded, columns, condense_above=1000, fold_col="fold")
+        plain, _ = clf.training_rows(encoding, encoded, columns, condense_above=1000)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", default)
+    assert rows.count() == plain.count()
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    counts = {r[0]: r[1] for r in table.groupBy("fold").count().collect()}
+    for fold in range(3):
+        others, held_out = (r.agg(F.sum("weight")).first()[0] for r in clf.without_fold(rows, "fold", fold))
+        assert held_out == pytest.approx(counts[fold]) and others == pytest.approx(table.count() - counts[fold])
+    rows.unpersist()
+    plain.unpersist()
