@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabml.operators import classification as clf
 from tabml.operators import split
+from tabml.operators.layout import cache_for_training, forest_partitions
 from tabml.plans import failure
 from tabml.session import new_path, path_exists
 from tabml.sources import sinks
@@ -168,3 +169,16 @@ def test_condensed_rows_are_shared_by_folds_and_dealt_to_the_cores(spark, data_d
         assert held_out == pytest.approx(counts[fold]) and others == pytest.approx(table.count() - counts[fold])
     rows.unpersist()
     plain.unpersist()
+
+
+def test_large_vector_indexed_forest_trains_on_a_partition_per_core(spark, data_dir, monkeypatch):
+    cached = []
+
+    def note(df, partitions=None):
+        cached.append((df.columns, partitions))
+        return cache_for_training(df, partitions)
+
+    monkeypatch.setattr(failure, "cache_for_training", note)
+    failure.failure_forest_vector_indexed(spark, data_dir, large_above=1000)
+    assert cached == [(["side", clf.LABEL_INDEX, "features"], spark.sparkContext.defaultParallelism)]
+    assert forest_partitions(spark, 75_000_001) == 76
