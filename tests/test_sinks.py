@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from tabml.session import list_files, new_path
@@ -58,3 +59,18 @@ def test_any_text_comes_back_unchanged(spark):
     sinks.write_csv(df, path, single_file=True)
     back = {r["i"]: r["t"] for r in sinks.read_csv(spark, path, "i int, t string").collect()}
     assert [back[i] for i in range(len(texts))] == texts
+
+
+def test_many_tasks_read_one_long_file_unless_text_holds_line_breaks(spark):
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for text, split in (('say "a, b"', True), ("one\ntwo", False), ('"\r"', False)):
+            df = spark.range(5000).select("id", F.when(F.col("id") % 1000 != 7, "plain").otherwise(text).alias("text"))
+            path = new_path(spark, "one_long_file")
+            sinks.write_csv(df, path, single_file=True)
+            back = sinks.read_csv(spark, path, df.schema)
+            assert (back.rdd.getNumPartitions() > 1) == split
+            assert sorted(back.collect()) == sorted(df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
