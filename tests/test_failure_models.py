@@ -182,3 +182,11 @@ def test_large_vector_indexed_forest_trains_on_a_partition_per_core(spark, data_
     failure.failure_forest_vector_indexed(spark, data_dir, large_above=1000)
     assert cached == [(["side", clf.LABEL_INDEX, "features"], spark.sparkContext.defaultParallelism)]
     assert forest_partitions(spark, 75_000_001) == 76
+
+
+def test_forest_splits_bins_of_large_tables_in_order(spark, data_dir):
+    table = failure.failure_training_table(spark, data_dir)
+    encoding = clf.fit_failure_encoding(table)
+    rows, _ = clf.training_rows(encoding, encoding.model.transform(table), [clf.LABEL_INDEX, "features"], condense_above=1000)
+    assert not rows.schema[clf.BINNED_FEATURES].metadata
+    rows.unpersist()
