@@ -190,3 +190,16 @@ def test_forest_splits_bins_of_large_tables_in_order(spark, data_dir):
     rows, _ = clf.training_rows(encoding, encoding.model.transform(table), [clf.LABEL_INDEX, "features"], condense_above=1000)
     assert not rows.schema[clf.BINNED_FEATURES].metadata
     rows.unpersist()
+
+
+def test_rows_that_are_alike_to_the_forest_are_scored_once(spark, data_dir):
+    table = failure.failure_training_table(spark, data_dir)
+    model = clf.WarningModel(table, condense_above=1000)
+    direct = clf.scoring_model(model.encoding, model.forest, model.bins).transform(table)
+    scored = model.score(table, "all_good")
+    assert scored.count() == table.count()
+    healthy = model.class_labels.index("all_good")
+    expected = {r["record_id"]: (r["predicted_label"], 1 - r["probability"][healthy]) for r in direct.collect()}
+    assert {r["record_id"]: (r["predicted_label"], r["risk"]) for r in scored.collect()} == expected
+    kinds = [line for line in scored._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert len(kinds) == 1
