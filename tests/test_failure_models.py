@@ -99,6 +99,21 @@ def test_watchlist_rates_running_units_by_their_latest_reading(spark, data_dir):
     assert got.risk.between(0, 1).all() and (got.risk[got.predicted_label != "all_good"] > 0.25).all()
 
 
+def test_models_read_a_stored_table_instead_of_all_readings(spark, data_dir, monkeypatch):
+    class Trained(Exception):
+        pass
+
+    def train(table):
+        raise Trained(table.inputFiles())
+
+    monkeypatch.setattr(clf, "WarningModel", train)
+    monkeypatch.setattr(failure, "TunedFailureModel", train)
+    for query in (failure.calibrated_failure_risk,):
+        with pytest.raises(Trained) as trained:
+            query(spark, data_dir)
+        assert trained.value.args[0] and not any("unit_readings" in f for f in trained.value.args[0])
+
+
 def test_backtest_of_unseen_units(spark, data_dir, sides):
     got = failure.failure_warning_backtest(spark, data_dir).toPandas()
     assert (got.n_due + got.n_early).sum() == len(sides)
