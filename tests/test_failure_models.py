@@ -99,6 +99,16 @@ def test_watchlist_rates_running_units_by_their_latest_reading(spark, data_dir):
     assert got.risk.between(0, 1).all() and (got.risk[got.predicted_label != "all_good"] > 0.25).all()
 
 
+def test_a_unit_that_failed_once_or_has_no_usable_reading_is_not_running(spark):
+    rows = spark.createDataFrame(
+        [(1, 0, 10, "label1", 7), (2, None, 30, "label1", 7), (3, 0, 30, "label3", 7), (4, 0, 40, "label2", 7), (5, 0, None, "label1", 7),
+         (6, 0, 50, "label1", 8), (7, 1, 5, "label2", 8), (8, 0, 50, "label2", 9), (9, 0, 50, "label1", None), (10, 1, None, None, None)],
+        "record_id bigint, failed int, acq_time bigint, component string, unit_id bigint").selectExpr(
+        "*", "'status' AS event_type", "'lte' AS channel", "CAST(NULL AS double) AS fail_time", "1 AS reading")
+    got = failure.latest_of_running_units(rows)
+    assert [(r["unit_id"], r["record_id"]) for r in got.collect()] == [(7, 3)]
+
+
 def test_models_read_a_stored_table_instead_of_all_readings(spark, data_dir, monkeypatch):
     class Trained(Exception):
         pass
@@ -108,7 +118,7 @@ def test_models_read_a_stored_table_instead_of_all_readings(spark, data_dir, mon
 
     monkeypatch.setattr(clf, "WarningModel", train)
     monkeypatch.setattr(failure, "TunedFailureModel", train)
-    for query in (failure.calibrated_failure_risk,):
+    for query in (failure.calibrated_failure_risk, failure.unit_failure_watchlist):
         with pytest.raises(Trained) as trained:
             query(spark, data_dir)
         assert trained.value.args[0] and not any("unit_readings" in f for f in trained.value.args[0])
