@@ -117,8 +117,7 @@ def test_models_read_a_stored_table_instead_of_all_readings(spark, data_dir, mon
         raise Trained(table.inputFiles())
 
     monkeypatch.setattr(clf, "WarningModel", train)
-    monkeypatch.setattr(failure, "TunedFailureModel", train)
-    for query in (failure.calibrated_failure_risk, failure.unit_failure_watchlist):
+    for query in (failure.calibrated_failure_risk, failure.unit_failure_watchlist, failure.failure_warning_backtest):
         with pytest.raises(Trained) as trained:
             query(spark, data_dir)
         assert trained.value.args[0] and not any("unit_readings" in f for f in trained.value.args[0])
